@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import finished_goods as fg
+from shelfscope.plans import raw_materials as rm
 from shelfscope.sources.tables import Extracts
 
 
@@ -52,3 +53,71 @@ def fg_active(spark: SparkSession, root: str) -> DataFrame:
 def fg_review_scope(spark: SparkSession, root: str) -> DataFrame:
     x = Extracts(spark, root)
     return fg.fg_review_scope(x.inventory_lines, x.open_order_lines, x.demand_forecast, x.exception_report)
+
+
+# ------------------------------------------------------------- raw materials
+
+def rm_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return rm.rm_on_hand(Extracts(spark, root).inventory_lines)
+
+
+def rm_net_stock(spark: SparkSession, root: str) -> DataFrame:
+    return rm.rm_net_stock(Extracts(spark, root).inventory_lines)
+
+
+def rm_label_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.rm_label_on_hand(x.label_onhand, x.site_campus)
+
+
+def rm_stocked(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.rm_stocked(x.inventory_lines, x.label_onhand, x.site_campus)
+
+
+def rm_dependent_demand(spark: SparkSession, root: str) -> DataFrame:
+    return rm.rm_dependent_demand(Extracts(spark, root).component_demand)
+
+
+def rm_dependent_demand_6m(spark: SparkSession, root: str) -> DataFrame:
+    return rm.rm_dependent_demand_6m(Extracts(spark, root).component_demand)
+
+
+def rm_active(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.rm_active(x.exception_report, x.site_campus)
+
+
+def rm_review_scope(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.rm_review_scope(x.inventory_lines, x.label_onhand, x.component_demand, x.exception_report,
+                              x.site_campus)
+
+
+def component_demand_without_stock(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.component_demand_without_stock(x.inventory_lines, x.label_onhand, x.component_demand,
+                                             x.site_campus)
+
+
+def label_stock_campus_rollup(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.label_stock_campus_rollup(x.label_onhand, x.site_campus)
+
+
+def split_composite_refs(spark: SparkSession, root: str) -> DataFrame:
+    return rm.split_composite_refs(Extracts(spark, root).component_demand)
+
+
+def rm_item_spellings(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.rm_item_spellings(x.inventory_lines, x.label_onhand, x.exception_report, x.component_demand)
+
+
+def unmapped_locations(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return rm.unmapped_locations(x.label_onhand, x.exception_report, x.inventory_lines, x.site_campus)
+
+
+def campus_map_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return rm.campus_map_conflicts(Extracts(spark, root).site_campus)
