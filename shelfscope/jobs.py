@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import finished_goods as fg
+from shelfscope.plans import health
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources.tables import Extracts
 
@@ -121,3 +122,65 @@ def unmapped_locations(spark: SparkSession, root: str) -> DataFrame:
 
 def campus_map_conflicts(spark: SparkSession, root: str) -> DataFrame:
     return rm.campus_map_conflicts(Extracts(spark, root).site_campus)
+
+
+# ------------------------------------------------------------ health reports
+
+def fg_health_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return health.fg_health_on_hand(Extracts(spark, root).fg_health_report)
+
+
+def fg_health_open_orders(spark: SparkSession, root: str) -> DataFrame:
+    return health.fg_health_open_orders(Extracts(spark, root).fg_health_report)
+
+
+def fg_health_forecast(spark: SparkSession, root: str) -> DataFrame:
+    return health.fg_health_forecast(Extracts(spark, root).fg_health_report)
+
+
+def fg_master_active(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.fg_master_active(x.fg_health_report, x.fg_item_status)
+
+
+def fg_health_scope(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.fg_health_scope(x.fg_health_report, x.fg_item_status)
+
+
+def rm_health_on_hand(spark: SparkSession, root: str) -> DataFrame:
+    return health.rm_health_on_hand(Extracts(spark, root).rm_health_report)
+
+
+def rm_health_dependent_demand(spark: SparkSession, root: str) -> DataFrame:
+    return health.rm_health_dependent_demand(Extracts(spark, root).rm_health_report)
+
+
+def rm_master_active(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.rm_master_active(x.rm_health_report, x.rm_item_status)
+
+
+def rm_health_scope(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.rm_health_scope(x.rm_health_report, x.rm_item_status)
+
+
+def master_active_missing_from_report(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.master_active_missing_from_report(x.fg_health_report, x.fg_item_status,
+                                                    x.rm_health_report, x.rm_item_status)
+
+
+def report_master_status_lookup(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.report_master_status_lookup(x.fg_health_report, x.fg_item_status)
+
+
+def master_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return health.master_status_conflicts(x.fg_item_status, x.rm_item_status)
+
+
+def health_bucket_totals(spark: SparkSession, root: str) -> DataFrame:
+    return health.health_bucket_totals(Extracts(spark, root).fg_health_report)

@@ -33,3 +33,37 @@ def week_calendar(dated: Sequence[DataFrame], date_col: str = "snapshot_date",
     weeks = weeks.where(F.col("week").isNotNull()).distinct()
     order = Window.partitionBy(*partition_cols).orderBy("week") if partition_cols else Window.orderBy("week")
     return bounded_broadcast(weeks.withColumn("week_index", F.dense_rank().over(order) - 1), MAX_WEEKS)
+
+
+def calendar_row(dated: Sequence[DataFrame], date_col: str) -> DataFrame:
+    """One row holding the sorted array `weeks` of all distinct dates of the frames."""
+    frames = [df.select(F.col(date_col).alias("week")) for df in dated]
+    weeks = frames[0]
+    for df in frames[1:]:
+        weeks = weeks.unionByName(df)
+    distinct = weeks.where(F.col("week").isNotNull()).distinct()
+    return F.broadcast(distinct.agg(F.array_sort(F.collect_list("week")).alias("weeks")))
+
+
+def weeks_without(keys: DataFrame, key_col: str, present: DataFrame, present_week_col: str,
+                  calendar: DataFrame) -> DataFrame:
+    """For every key, each calendar week in which the key is absent from `present`.
+
+    `keys` has one row per key (further columns are carried along); `present`
+    lists (key, week) occurrences.  Each key's present weeks are collected (at
+    most one entry per week) and subtracted from the calendar, so no
+    (week, key) pair is generated only to be removed again.  Keys compare
+    null-safely.  Output: the columns of `keys` plus `week`.
+    """
+    seen = present.groupBy(F.col(key_col).alias("_key")).agg(
+        F.collect_set(present_week_col).alias("_present")
+    )
+    joined = keys.join(seen, keys[key_col].eqNullSafe(seen["_key"]), "left").drop("_key")
+    with_calendar = joined.crossJoin(calendar)
+    missing = F.array_except(F.col("weeks"), F.coalesce(F.col("_present"), F.array().cast("array<date>")))
+    return with_calendar.select(*keys.columns, F.explode(missing).alias("week"))
+
+
+def every_week(keys: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each key in every calendar week (keys times the one-row calendar, exploded)."""
+    return keys.crossJoin(calendar).select(*keys.columns, F.explode("weeks").alias("week"))
