@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import finished_goods as fg
-from shelfscope.plans import health
+from shelfscope.plans import health, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources.tables import Extracts
 
@@ -184,3 +184,36 @@ def master_status_conflicts(spark: SparkSession, root: str) -> DataFrame:
 
 def health_bucket_totals(spark: SparkSession, root: str) -> DataFrame:
     return health.health_bucket_totals(Extracts(spark, root).fg_health_report)
+
+
+# ------------------------------------------------------------ extract quality
+
+def _tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    x = Extracts(spark, root)
+    return {n: x.table(n) for n in names}
+
+
+def quantity_text_audit(spark: SparkSession, root: str) -> DataFrame:
+    return quality.quantity_text_audit(_tables(spark, root, quality.AUDITED_COLUMNS))
+
+
+def duplicate_extract_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.duplicate_extract_rows(_tables(spark, root, quality.WEEK_COLUMNS))
+
+
+def late_arriving_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.late_arriving_lines(
+        _tables(spark, root, ["inventory_lines", "open_order_lines", "demand_forecast", "label_onhand"])
+    )
+
+
+def fg_item_shape_exceptions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fg_item_shape_exceptions(Extracts(spark, root).exception_report)
+
+
+def negative_net_stock(spark: SparkSession, root: str) -> DataFrame:
+    return quality.negative_net_stock(Extracts(spark, root).inventory_lines)
+
+
+def held_stock_by_status(spark: SparkSession, root: str) -> DataFrame:
+    return quality.held_stock_by_status(Extracts(spark, root).inventory_lines)
