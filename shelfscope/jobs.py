@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import finished_goods as fg
-from shelfscope.plans import health, quality
+from shelfscope.plans import analysis, health, history, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources.tables import Extracts
 
@@ -217,3 +217,60 @@ def negative_net_stock(spark: SparkSession, root: str) -> DataFrame:
 
 def held_stock_by_status(spark: SparkSession, root: str) -> DataFrame:
     return quality.held_stock_by_status(Extracts(spark, root).inventory_lines)
+
+
+# ------------------------------------------------------ history and analysis
+
+def scope_reason_summary(spark: SparkSession, root: str) -> DataFrame:
+    return history.scope_reason_summary(history.book_scopes(Extracts(spark, root)))
+
+
+def scope_rule_overlap(spark: SparkSession, root: str) -> DataFrame:
+    return history.scope_rule_overlap(Extracts(spark, root))
+
+
+def scope_week_changes(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return history.scope_week_changes(history.book_scopes(x), history.book_calendar(x))
+
+
+def scope_streaks(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return history.scope_streaks(history.book_scopes(x), history.book_calendar(x))
+
+
+def active_master_without_activity(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.active_master_without_activity(Extracts(spark, root))
+
+
+def inactive_master_with_stock(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.inactive_master_with_stock(Extracts(spark, root))
+
+
+def open_orders_without_forecast(spark: SparkSession, root: str) -> DataFrame:
+    x = Extracts(spark, root)
+    return analysis.open_orders_without_forecast(x.open_order_lines, x.demand_forecast)
+
+
+def forecast_revision_changes(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.forecast_revision_changes(Extracts(spark, root).demand_forecast)
+
+
+def top_order_items(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.top_order_items(Extracts(spark, root).open_order_lines)
+
+
+def v1_v2_scope_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.v1_v2_scope_reconciliation(Extracts(spark, root))
+
+
+def approx_scope_distinct_items(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.approx_scope_distinct_items(fg_review_scope(spark, root))
+
+
+def approx_balance_quartiles(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.approx_balance_quartiles(fg_net_stock(spark, root))
+
+
+def approx_site_item_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return analysis.approx_site_item_pairs(Extracts(spark, root).demand_forecast)
