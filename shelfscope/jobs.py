@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import analysis, health, history, quality
 from shelfscope.plans import raw_materials as rm
+from shelfscope.sources import sheets
 from shelfscope.sources.tables import Extracts
 
 
@@ -274,3 +275,33 @@ def approx_balance_quartiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_site_item_pairs(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_site_item_pairs(Extracts(spark, root).demand_forecast)
+
+
+# ------------------------------------------------------------ workbook grids
+
+def sheet_header_map(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.sheet_header_map(Extracts(spark, root).sheet_rows).drop("_totals_row_no")
+
+
+def clean_column_names(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.clean_column_names(Extracts(spark, root).sheet_rows)
+
+
+def quarantine_bad_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.quarantine_bad_sheets(Extracts(spark, root).sheet_rows)
+
+
+def load_open_order_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.load_open_order_sheets(Extracts(spark, root).sheet_rows)
+
+
+def load_forecast_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.load_forecast_sheets(Extracts(spark, root).sheet_rows)
+
+
+def load_label_stock_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.load_label_stock_sheets(Extracts(spark, root).sheet_rows)
+
+
+def load_inventory_sheets(spark: SparkSession, root: str) -> DataFrame:
+    return sheets.load_inventory_sheets(Extracts(spark, root).sheet_rows)
