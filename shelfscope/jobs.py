@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfscope.plans import finished_goods as fg
-from shelfscope.plans import analysis, health, history, quality
+from shelfscope.plans import analysis, health, history, publish, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources import sheets
+from shelfscope.sources.sinks import safe_name, shared_work_dir
 from shelfscope.sources.tables import Extracts
 
 
@@ -305,3 +306,31 @@ def load_label_stock_sheets(spark: SparkSession, root: str) -> DataFrame:
 
 def load_inventory_sheets(spark: SparkSession, root: str) -> DataFrame:
     return sheets.load_inventory_sheets(Extracts(spark, root).sheet_rows)
+
+
+# ------------------------------------------------------------ published runs
+
+def _output(spark: SparkSession, root: str, name: str) -> str:
+    return f"{shared_work_dir(spark)}/shelfscope/{name}/{safe_name(root)}"
+
+
+def weekly_review_run(spark: SparkSession, root: str) -> DataFrame:
+    """Latest week's four review lists, written under the shared work folder."""
+    return publish.weekly_review_run(spark, root, _output(spark, root, "weekly_review"))
+
+
+def review_scope_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Merge every week's FG and RM lists into the persistent membership history."""
+    scopes = history.book_scopes(Extracts(spark, root))
+    return publish.merge_weeks_into_history(spark, scopes, _output(spark, root, "review_history"))
+
+
+def publish_review_scopes(spark: SparkSession, root: str, output: str) -> None:
+    """Write all four review lists for every week, partitioned by week."""
+    x = Extracts(spark, root)
+    publish.publish_scope(fg_review_scope(spark, root), f"{output}/fg_review_scope")
+    publish.publish_scope(rm_review_scope(spark, root), f"{output}/rm_review_scope")
+    publish.publish_scope(health.fg_health_scope(x.fg_health_report, x.fg_item_status),
+                          f"{output}/fg_health_scope", "report_date")
+    publish.publish_scope(health.rm_health_scope(x.rm_health_report, x.rm_item_status),
+                          f"{output}/rm_health_scope", "report_date")

@@ -3,28 +3,30 @@
 Weekly results are written partitioned by their week.  Writes use dynamic
 partition overwrite, so rerunning a week replaces that week's partition and
 leaves every other week alone; nothing is ever appended twice.
+
+Tables that are rewritten as a whole (a merged history) are kept as
+numbered versions: a new version is written beside the old one and becomes
+current only once it is complete, so a stop mid-write never damages the
+current table.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Replace exactly the partitions present in `df` under `path`."""
     (
-        df.repartition(*partition_cols)
-        .write.mode("overwrite")
+        df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
     )
 
 
-def read_partitions(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
-
-
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written results."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -33,3 +35,56 @@ def shared_work_dir(spark: SparkSession) -> str:
     if not value:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for results")
     return value.rstrip("/")
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def list_children(spark: SparkSession, path: str) -> list[str]:
+    p, fs = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def safe_name(text: str) -> str:
+    """A folder name derived from arbitrary text (such as a source path)."""
+    return re.sub(r"[^A-Za-z0-9._-]+", "_", text).strip("_") or "default"
+
+
+class VersionedTable:
+    """A table rewritten as a whole, kept as complete numbered versions."""
+
+    PREFIX = "version="
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def versions(self) -> list[int]:
+        found = []
+        for name in list_children(self.spark, self.path):
+            if name.startswith(self.PREFIX) and name[len(self.PREFIX):].isdigit():
+                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
+                    found.append(int(name[len(self.PREFIX):]))
+        return sorted(found)
+
+    def current(self) -> DataFrame | None:
+        versions = self.versions()
+        if not versions:
+            return None
+        return self.spark.read.parquet(f"{self.path}/{self.PREFIX}{versions[-1]}")
+
+    def commit(self, df: DataFrame) -> int:
+        versions = self.versions()
+        number = (versions[-1] + 1) if versions else 1
+        df.write.mode("overwrite").parquet(f"{self.path}/{self.PREFIX}{number}")
+        return number
