@@ -85,3 +85,17 @@ SELECT sheet, snapshot_date,
        lot_status_code, CAST(sum({qty('current_inventory_balance')}) AS DOUBLE) AS balance, count(*) AS lines
 FROM inventory_lines GROUP BY ALL
 """
+
+INVENTORY_ON_TIME_BALANCES_SQL = f"""
+SELECT sheet, snapshot_date, site, item,
+       CAST(CASE WHEN count(*) FILTER (WHERE on_time) > 0 AND count(*) FILTER (WHERE on_time AND q IS NULL) = 0
+                 THEN sum(q) FILTER (WHERE on_time) END AS DOUBLE) AS on_time_balance,
+       count(*) FILTER (WHERE NOT on_time) AS late_lines
+FROM (SELECT sheet, snapshot_date,
+             CASE WHEN sheet = 'RM' THEN {cid('campus_no')} ELSE trim(location) END AS site,
+             CASE WHEN sheet = 'RM' THEN {cid('item')} ELSE trim(item) END AS item,
+             loaded_at < (CAST(snapshot_date + 2 AS TIMESTAMP) AT TIME ZONE 'UTC') AS on_time,
+             {qty('current_inventory_balance')} AS q
+      FROM inventory_lines)
+GROUP BY ALL
+"""
