@@ -2,47 +2,54 @@
 
 Week-over-week logic needs each snapshot's position in its book's calendar
 (weeks may be missing, so positions cannot come from date arithmetic).  The
-calendar has one row per week, so it is tiny and bounded by the number of
-weeks, not by the data; it is indexed with a window over those few rows and
-broadcast onto the large side after a size check.
+calendar is a single row (a global aggregate) holding the sorted array of
+weeks, so broadcasting it is bounded by construction: a row finds its week's
+position with `array_position`, with no join on dates and no extra pass to
+measure the calendar.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.operators.lookup import bounded_broadcast
 
-# A calendar is never larger than this many weeks (about two centuries).
-MAX_WEEKS = 10_000
-
-
-def week_calendar(dated: Sequence[DataFrame], date_col: str = "snapshot_date",
-                  partition_cols: Sequence[str] = ()) -> DataFrame:
-    """Distinct dates of the given frames with a 0-based `week_index`.
+def calendar_row(dated: Sequence[DataFrame], date_col: str) -> DataFrame:
+    """One row holding the sorted array `weeks` of all distinct dates of the frames.
 
-    `partition_cols` (such as a book name) give each its own calendar.
+    A global aggregate yields exactly one row, so broadcasting it is bounded.
     """
-    frames = [df.select(*partition_cols, F.col(date_col).alias("week")) for df in dated]
+    frames = [df.select(F.col(date_col).alias("week")) for df in dated]
     weeks = frames[0]
     for df in frames[1:]:
         weeks = weeks.unionByName(df)
-    weeks = weeks.where(F.col("week").isNotNull()).distinct()
-    order = Window.partitionBy(*partition_cols).orderBy("week") if partition_cols else Window.orderBy("week")
-    return bounded_broadcast(weeks.withColumn("week_index", F.dense_rank().over(order) - 1), MAX_WEEKS)
+    distinct = weeks.where(F.col("week").isNotNull()).distinct()
+    return F.broadcast(distinct.agg(F.array_sort(F.collect_list("week")).alias("weeks")))
 
 
-def calendar_row(dated: Sequence[DataFrame], date_col: str) -> DataFrame:
-    """One row holding the sorted array `weeks` of all distinct dates of the frames."""
-    frames = [df.select(F.col(date_col).alias("week")) for df in dated]
+def book_calendar_rows(dated: Sequence[DataFrame], date_col: str = "snapshot_date") -> DataFrame:
+    """One row per book holding its sorted array `weeks`; inputs carry a literal `book` column.
+
+    There are as many rows as books, so the broadcast is bounded.
+    """
+    frames = [df.select("book", F.col(date_col).alias("week")) for df in dated]
     weeks = frames[0]
     for df in frames[1:]:
         weeks = weeks.unionByName(df)
     distinct = weeks.where(F.col("week").isNotNull()).distinct()
-    return F.broadcast(distinct.agg(F.array_sort(F.collect_list("week")).alias("weeks")))
+    return F.broadcast(distinct.groupBy("book").agg(F.array_sort(F.collect_list("week")).alias("weeks")))
+
+
+def week_index(date_col, weeks_col="weeks"):
+    """0-based position of a date in the sorted calendar array (-1 when absent)."""
+    return (F.array_position(F.col(weeks_col), date_col) - 1).cast("int")
+
+
+def week_at(index_col, weeks_col="weeks"):
+    """Date at a 0-based calendar position (null beyond the calendar)."""
+    return F.try_element_at(F.col(weeks_col), (index_col + 1).cast("int"))
 
 
 def weeks_without(keys: DataFrame, key_col: str, present: DataFrame, present_week_col: str,

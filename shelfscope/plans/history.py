@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.text import make_ref
-from shelfscope.operators.weeks import week_calendar
+from shelfscope.operators.weeks import book_calendar_rows, week_at, week_index
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources.tables import Extracts
@@ -42,12 +42,12 @@ def book_scopes(x: Extracts) -> DataFrame:
 
 
 def book_calendar(x: Extracts) -> DataFrame:
-    """(book, week, week_index) over the snapshot dates of each book's sources."""
+    """(book, weeks): each book's sorted snapshot dates, over the dates of its sources."""
     fg_sources = [x.inventory_lines, x.open_order_lines, x.demand_forecast, x.exception_report]
     rm_sources = [x.inventory_lines, x.label_onhand, x.component_demand, x.exception_report]
     dated = [s.select(F.lit("FG").alias("book"), "snapshot_date") for s in fg_sources]
     dated += [s.select(F.lit("RM").alias("book"), "snapshot_date") for s in rm_sources]
-    return week_calendar(dated, "snapshot_date", ["book"])
+    return book_calendar_rows(dated)
 
 
 def scope_reason_summary(scopes: DataFrame) -> DataFrame:
@@ -65,9 +65,10 @@ def scope_rule_overlap(x: Extracts) -> DataFrame:
 
 
 def _indexed(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
-    return scopes.join(
-        calendar, (scopes["book"] == calendar["book"]) & (scopes["snapshot_date"] == calendar["week"]), "inner"
-    ).select(scopes["book"], "site", "item", "reason", "week_index", "snapshot_date")
+    """Scope rows with their week's position in the book calendar (a broadcast of one row per book)."""
+    joined = scopes.join(calendar, "book")
+    return joined.select("book", "site", "item", "reason", week_index(F.col("snapshot_date")).alias("week_index"),
+                         "snapshot_date").where(F.col("week_index") >= 0)
 
 
 def scope_week_changes(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -95,10 +96,10 @@ def scope_week_changes(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
         *BOOK_KEY, "week_index", change.alias("change"),
         F.when(F.col("cur").isNotNull(), F.col("cur_reason")).otherwise(F.col("prev_reason")).alias("reason"),
     ).where(F.col("change").isNotNull())
-    dated = changed.join(
-        calendar, (changed["book"] == calendar["book"]) & (changed["week_index"] == calendar["week_index"]), "inner"
+    dated = changed.join(calendar, "book").select(
+        "book", week_at(F.col("week_index")).alias("snapshot_date"), "site", "item", "change", "reason"
     )
-    return dated.select(changed["book"], F.col("week").alias("snapshot_date"), "site", "item", "change", "reason")
+    return dated.where(F.col("snapshot_date").isNotNull())
 
 
 def scope_streaks(scopes: DataFrame, calendar: DataFrame) -> DataFrame:

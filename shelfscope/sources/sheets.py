@@ -15,7 +15,10 @@ names it misses.
 Only the first few non-empty rows of a sheet decide its header, so the
 ranking window is filtered to them; Spark then keeps just those rows per
 sheet in each task before shuffling (a window group limit), and data rows
-never funnel through one task per sheet.
+never funnel through one task per sheet.  The header map (one row per sheet)
+is joined to the data rows without a broadcast hint: adaptive execution
+broadcasts it when its measured size is small, and otherwise uses a shuffle
+join whose skewed partitions it splits.
 """
 
 from __future__ import annotations
@@ -26,7 +29,6 @@ from pyspark.sql import functions as F
 from shelfscope.functions.months import month_id
 from shelfscope.functions.names import clean_name
 from shelfscope.functions.quantity import as_double, quantity
-from shelfscope.operators.lookup import bounded_broadcast
 
 # Banner rows above the header, per layout (the file-name prefix).
 BANNERS = {"open_orders": 2, "forecast": 2, "label_stock": 6, "inventory": 2}
@@ -46,9 +48,6 @@ INVENTORY_SITE = {"FG": "location", "RM": "campus_no"}
 # Layouts with a totals row directly under the header.
 TOTALS_ROW = {"open_orders"}
 
-# Largest header map, in sheets, that is broadcast onto the data rows.
-HEADER_BROADCAST_SHEETS = 1_000_000
-
 SHEET = ["file_path", "sheet_name"]
 
 
@@ -159,7 +158,7 @@ def quarantine_bad_sheets(grid: DataFrame) -> DataFrame:
 
 def _data_rows(grid: DataFrame, heads: DataFrame) -> DataFrame:
     """Non-empty rows below the header (the totals row excluded), joined to their sheet's header."""
-    heads = bounded_broadcast(heads.where(F.col("header_row_no").isNotNull()), HEADER_BROADCAST_SHEETS)
+    heads = heads.where(F.col("header_row_no").isNotNull())
     body = grid.where(~is_empty_row(F.col("cells")))
     joined = body.join(heads, SHEET, "inner")
     below = (F.col("row_no") > F.col("header_row_no")) & (
