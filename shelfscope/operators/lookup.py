@@ -42,12 +42,17 @@ def campus_lookup(site_campus: DataFrame) -> DataFrame:
     )
 
 
-def roll_up_to_campus(df: DataFrame, site_col: str, site_campus: DataFrame) -> DataFrame:
+def prepared_campus_lookup(site_campus: DataFrame) -> DataFrame:
+    """The campus lookup, size-checked and marked for broadcast when small."""
+    return bounded_broadcast(campus_lookup(site_campus))
+
+
+def roll_up_to_campus(df: DataFrame, site_col: str, lookup: DataFrame) -> DataFrame:
     """Attach every campus of the row's site (null when the site is unmapped).
 
-    A site with several lookup rows yields one row per distinct campus.
+    `lookup` comes from `prepared_campus_lookup`.  A site with several lookup
+    rows yields one row per distinct campus.
     """
-    lookup = bounded_broadcast(campus_lookup(site_campus))
     return df.join(lookup, df[site_col] == lookup["site"], "left").drop(lookup["site"])
 
 

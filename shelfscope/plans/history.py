@@ -67,39 +67,43 @@ def scope_rule_overlap(x: Extracts) -> DataFrame:
 def _indexed(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
     """Scope rows with their week's position in the book calendar (a broadcast of one row per book)."""
     joined = scopes.join(calendar, "book")
-    return joined.select("book", "site", "item", "reason", week_index(F.col("snapshot_date")).alias("week_index"),
-                         "snapshot_date").where(F.col("week_index") >= 0)
+    index = week_index(F.col("snapshot_date"))
+    return joined.select(
+        "book", "site", "item", "reason", index.alias("week_index"), "snapshot_date",
+        week_at(index + 1).alias("next_week"),
+    ).where(F.col("week_index") >= 0)
 
 
 def scope_week_changes(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
     """Pairs that entered ('added') or left ('removed') a list between consecutive weeks.
 
-    Each in-scope row is emitted as present in its own week and as 'previous'
-    in the following week; one grouped aggregation then sees both weeks of a
-    pair side by side, with no self-join.
+    Each in-scope row is emitted twice from one pass (an explode): as present
+    in its own week and as 'previous' in the following week.  One grouped
+    aggregation then sees both weeks of a pair side by side, with no
+    self-join and no second evaluation of the lists.
     """
     rows = _indexed(scopes, calendar)
-    current = rows.select(*BOOK_KEY, "week_index", F.lit(1).alias("cur"), F.lit(None).cast("int").alias("prev"),
-                          F.col("reason").alias("cur_reason"), F.lit(None).cast("string").alias("prev_reason"))
-    following = rows.select(*BOOK_KEY, (F.col("week_index") + 1).alias("week_index"),
-                            F.lit(None).cast("int").alias("cur"), F.lit(1).alias("prev"),
-                            F.lit(None).cast("string").alias("cur_reason"), F.col("reason").alias("prev_reason"))
-    both = current.unionByName(following).groupBy(*BOOK_KEY, "week_index").agg(
-        F.max("cur").alias("cur"), F.max("prev").alias("prev"),
-        F.max("cur_reason").alias("cur_reason"), F.max("prev_reason").alias("prev_reason"),
+    roles = F.explode(F.array(
+        F.struct(F.col("snapshot_date").alias("day"), F.col("reason").alias("cur_reason"),
+                 F.lit(None).cast("string").alias("prev_reason"), F.lit(1).alias("cur"), F.lit(0).alias("prev")),
+        F.struct(F.col("next_week").alias("day"), F.lit(None).cast("string").alias("cur_reason"),
+                 F.col("reason").alias("prev_reason"), F.lit(0).alias("cur"), F.lit(1).alias("prev")),
+    )).alias("r")
+    both = rows.select(*BOOK_KEY, F.col("week_index").alias("_first"), roles).where(F.col("r.day").isNotNull())
+    both = both.groupBy(*BOOK_KEY, F.col("r.day").alias("snapshot_date")).agg(
+        F.max("r.cur").alias("cur"), F.max("r.prev").alias("prev"),
+        F.max("r.cur_reason").alias("cur_reason"), F.max("r.prev_reason").alias("prev_reason"),
+        F.min("_first").alias("_first"),
     )
     change = (
-        F.when(F.col("cur").isNotNull() & F.col("prev").isNull(), F.lit("added"))
-        .when(F.col("prev").isNotNull() & F.col("cur").isNull(), F.lit("removed"))
-    )
-    changed = both.where(F.col("week_index") >= 1).select(
-        *BOOK_KEY, "week_index", change.alias("change"),
-        F.when(F.col("cur").isNotNull(), F.col("cur_reason")).otherwise(F.col("prev_reason")).alias("reason"),
-    ).where(F.col("change").isNotNull())
-    dated = changed.join(calendar, "book").select(
-        "book", week_at(F.col("week_index")).alias("snapshot_date"), "site", "item", "change", "reason"
+        F.when((F.col("cur") == 1) & (F.col("prev") == 0), F.lit("added"))
+        .when((F.col("prev") == 1) & (F.col("cur") == 0), F.lit("removed"))
     )
-    return dated.where(F.col("snapshot_date").isNotNull())
+    return both.select(
+        "book", "snapshot_date", "site", "item", change.alias("change"),
+        F.when(F.col("cur") == 1, F.col("cur_reason")).otherwise(F.col("prev_reason")).alias("reason"),
+        "_first",
+    ).where(F.col("change").isNotNull() & ~((F.col("_first") == 0) & (F.col("prev") == 0))).drop("_first")
 
 
 def scope_streaks(scopes: DataFrame, calendar: DataFrame) -> DataFrame:

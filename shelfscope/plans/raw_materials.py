@@ -34,7 +34,7 @@ from shelfscope.functions.text import (
     split_piece,
     trimmed,
 )
-from shelfscope.operators.lookup import bounded_broadcast, mapped_sites, roll_up_to_campus
+from shelfscope.operators.lookup import bounded_broadcast, mapped_sites, prepared_campus_lookup, roll_up_to_campus
 from shelfscope.operators.rules import first_reason, positive, rule_set, union_inputs
 
 KEY = ["snapshot_date", "campus", "item"]
@@ -56,12 +56,12 @@ def stock_rows(inventory_lines: DataFrame) -> DataFrame:
     )
 
 
-def label_rows(label_onhand: DataFrame, site_campus: DataFrame) -> DataFrame:
+def label_rows(label_onhand: DataFrame, lookup: DataFrame) -> DataFrame:
     """LBL label-stock lines with positive on-hand, one row per campus of the site."""
     hits = label_onhand.where((F.col("mpf") == LABEL_CLASS) & (quantity("on_hand") > 0)).select(
         "snapshot_date", canonical_id("bp").alias("_site"), canonical_id("item_number").alias("item"),
     )
-    return roll_up_to_campus(hits, "_site", site_campus).select(
+    return roll_up_to_campus(hits, "_site", lookup).select(
         "snapshot_date", "campus", "item", F.lit(1).alias("label_line")
     )
 
@@ -93,11 +93,11 @@ def demand_rows(component_demand: DataFrame) -> DataFrame:
     )
 
 
-def listed_rows(exception_report: DataFrame, site_campus: DataFrame) -> DataFrame:
+def listed_rows(exception_report: DataFrame, lookup: DataFrame) -> DataFrame:
     listed = exception_report.where(
         F.col("mpf_or_line").isin(*RM_CLASSES) & has_shape("item_number", RM_ITEM_SHAPE)
     ).select("snapshot_date", canonical_id("b_p").alias("_site"), canonical_id("item_number").alias("item"))
-    return roll_up_to_campus(listed, "_site", site_campus).select(
+    return roll_up_to_campus(listed, "_site", lookup).select(
         "snapshot_date", "campus", "item", F.lit(1).alias("listed")
     )
 
@@ -122,14 +122,17 @@ def rule_measures(
     Flags: on_hand, label_on_hand, stock (either), dependent_demand, active.
     """
     inputs = []
+    lookup = None
+    if label_onhand is not None or exception_report is not None:
+        lookup = prepared_campus_lookup(site_campus)
     if inventory_lines is not None:
         inputs.append(stock_rows(inventory_lines))
     if label_onhand is not None:
-        inputs.append(label_rows(label_onhand, site_campus))
+        inputs.append(label_rows(label_onhand, lookup))
     if component_demand is not None:
         inputs.append(demand_rows(component_demand))
     if exception_report is not None:
-        inputs.append(listed_rows(exception_report, site_campus))
+        inputs.append(listed_rows(exception_report, lookup))
     rows = union_inputs(inputs)
     for name, dtype in _INPUT_TYPES:
         if name not in rows.columns:
@@ -256,7 +259,7 @@ def label_stock_campus_rollup(label_onhand: DataFrame, site_campus: DataFrame) -
         "mpf",
         quantity("on_hand").alias("_qty"),
     )
-    rolled = roll_up_to_campus(rows, "_site", site_campus)
+    rolled = roll_up_to_campus(rows, "_site", prepared_campus_lookup(site_campus))
     return rolled.groupBy("snapshot_date", "campus", "item", "mpf").agg(
         as_double(F.sum("_qty")).alias("on_hand"), F.count(F.lit(1)).alias("lines")
     )
