@@ -72,5 +72,10 @@ def weeks_without(keys: DataFrame, key_col: str, present: DataFrame, present_wee
 
 
 def every_week(keys: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each key in every calendar week (keys times the one-row calendar, exploded)."""
+    """Each key in every calendar week.
+
+    The calendar is a single broadcast row, so joining it attaches the week
+    array to every key without pairing rows of two tables; the explode then
+    yields exactly the output rows, one per key and week.
+    """
     return keys.crossJoin(calendar).select(*keys.columns, F.explode("weeks").alias("week"))
