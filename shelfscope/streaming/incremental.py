@@ -14,14 +14,17 @@ deltas and replace those snapshots' partitions in the result table.
   touched again and its result updated.
 * Bounded state: nothing is held in the streaming state store; the deltas
   are pre-aggregated per batch and key, and finalizing reads only the touched
-  snapshots' partitions (dynamic partition pruning on the semi-join).
+  snapshots' partitions (partition pruning on the snapshot column; a batch
+  touches a handful of snapshot dates, which are collected as a short list).
+* Closing: each batch records its latest arrival time; a snapshot is closed
+  once arrivals have passed its close time, and its result is then final.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -39,12 +42,14 @@ class IncrementalAggregate:
     def __init__(self, spark: SparkSession, root: str,
                  to_deltas: Callable[[DataFrame], DataFrame],
                  finalize: Callable[[DataFrame], DataFrame],
-                 snapshot_col: str = "snapshot_date"):
+                 snapshot_col: str = "snapshot_date",
+                 arrival_col: str = "loaded_at"):
         self.spark = spark
         self.root = root.rstrip("/")
         self.to_deltas = to_deltas
         self.finalize = finalize
         self.snapshot_col = snapshot_col
+        self.arrival_col = arrival_col
 
     @property
     def deltas_path(self) -> str:
@@ -58,12 +63,24 @@ class IncrementalAggregate:
     def checkpoint_path(self) -> str:
         return f"{self.root}/checkpoint"
 
+    @property
+    def progress_path(self) -> str:
+        return f"{self.root}/progress"
+
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = self.to_deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        write_partitions(deltas, self.deltas_path, [self.snapshot_col, "batch_id"])
-        written = self.spark.read.parquet(self.deltas_path)
-        touched = written.where(F.col("batch_id") == batch_id).select(self.snapshot_col).distinct()
-        affected = written.join(F.broadcast(touched), self.snapshot_col, "left_semi")
+        progress = batch.agg(F.max(self.arrival_col).alias("last_arrival"), F.count(F.lit(1)).alias("lines"))
+        write_partitions(progress.withColumn("batch_id", F.lit(batch_id).cast("long")), self.progress_path,
+                         ["batch_id"])
+        deltas = self.to_deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        try:
+            touched = deltas.select(self.snapshot_col).distinct().collect()
+            if not touched:
+                return
+            write_partitions(deltas, self.deltas_path, [self.snapshot_col, "batch_id"])
+        finally:
+            deltas.unpersist()
+        days = [row[0] for row in touched]
+        affected = self.spark.read.parquet(self.deltas_path).where(F.col(self.snapshot_col).isin(days))
         write_partitions(self.finalize(affected.drop("batch_id")), self.results_path, [self.snapshot_col])
 
     def run(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
@@ -78,3 +95,19 @@ class IncrementalAggregate:
         if not path_exists(self.spark, self.results_path):
             return None
         return self.spark.read.parquet(self.results_path)
+
+    def closed_snapshots(self, close: Callable[[Column], Column]) -> DataFrame | None:
+        """Snapshots whose close time, `close(snapshot_col)`, the arrivals have passed.
+
+        The arrival high-water mark is the latest arrival seen in any batch
+        (one progress row per batch).  A closed snapshot's result is final:
+        lines arriving later are, by the rule, no longer applied to it.
+        """
+        results = self.results()
+        if results is None or not path_exists(self.spark, self.progress_path):
+            return None
+        mark = F.broadcast(self.spark.read.parquet(self.progress_path).agg(F.max("last_arrival").alias("_mark")))
+        snapshots = results.select(self.snapshot_col).distinct()
+        return snapshots.crossJoin(mark).where(close(F.col(self.snapshot_col)) <= F.col("_mark")).select(
+            self.snapshot_col, F.col("_mark").alias("arrivals_seen_until")
+        )

@@ -8,7 +8,7 @@ arrival order or batch boundaries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.functions.quantity import as_double, quantity
@@ -80,7 +80,7 @@ def inventory_deltas(batch: DataFrame) -> DataFrame:
     lines are counted and never change the balance.
     """
     site, item = book_site_item(F.col("sheet"))
-    on_time = F.col("loaded_at") < day_start_utc(F.col("snapshot_date"), CLOSE_AFTER_DAYS)
+    on_time = F.col("loaded_at") < snapshot_close_time(F.col("snapshot_date"))
     q = quantity("current_inventory_balance")
     rows = batch.select(
         "sheet", "snapshot_date", site.alias("site"), item.alias("item"),
@@ -107,6 +107,11 @@ def inventory_stream(spark: SparkSession, root: str) -> IncrementalAggregate:
     return IncrementalAggregate(spark, root, inventory_deltas, inventory_totals)
 
 
+def snapshot_close_time(snapshot: Column) -> Column:
+    """00:00 UTC two days after the snapshot date: one day after the snapshot day ends."""
+    return day_start_utc(snapshot, CLOSE_AFTER_DAYS)
+
+
 def inventory_view(totals: DataFrame) -> DataFrame:
     balance = F.when((F.col("on_time_lines") > 0) & (F.col("on_time_null_lines") == 0), F.col("on_time_sum"))
     return totals.select(*INVENTORY_KEY, as_double(balance).alias("on_time_balance"),

@@ -86,6 +86,26 @@ def test_open_order_stream_matches_batch_and_replays(spark, scratch):
     assert rows(streams.open_orders_scope(job.results()).toPandas()) == want
 
 
+def test_inventory_stream_closes_snapshots(spark, scratch):
+    d = dt.date(2025, 1, 7)
+    schema = SCHEMAS["inventory_lines"]
+    # made-up lot lines: one on time, one after the close, one for a later snapshot
+    lines = [
+        (d, "FG", "10", None, "1AB", None, "A", "5", "CS", dt.datetime(2025, 1, 7, 3)),
+        (d, "FG", "10", None, "1AB", None, "A", "9", "CS", dt.datetime(2025, 1, 9, 1)),
+        (dt.date(2025, 1, 14), "FG", "10", None, "1AB", None, "A", "2", "CS", dt.datetime(2025, 1, 14, 2)),
+    ]
+    src = f"{scratch}/arrivals"
+    for i, line in enumerate(lines):
+        spark.createDataFrame([line], schema).write.parquet(f"{src}/a{i}")
+    job = streams.inventory_stream(spark, f"{scratch}/state")
+    job.run(spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{src}/*/*.parquet")).awaitTermination()
+    got = {(str(r.snapshot_date), r.on_time_balance, r.late_lines) for r in streams.inventory_view(job.results()).collect()}
+    assert got == {("2025-01-07", 5.0, 1), ("2025-01-14", 2.0, 0)}
+    closed = [str(r.snapshot_date) for r in job.closed_snapshots(streams.snapshot_close_time).collect()]
+    assert closed == ["2025-01-07"]
+
+
 def test_inventory_stream_counts_late_lines(spark):
     d = dt.date(2025, 1, 7)
     rows_in = [
