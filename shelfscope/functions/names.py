@@ -7,8 +7,6 @@ snake_case name so columns can be found by name whatever the file wrote.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -32,10 +30,22 @@ def clean_name(col: ColumnLike) -> Column:
     return F.regexp_replace(c, r"^_+|_+$", "")
 
 
-def clean_name_py(raw: str | None) -> str:
-    """The same rule in plain Python, for building expected names in callers."""
-    c = (raw or "").strip(" ")
-    c = re.sub(r"([a-z0-9])([A-Z])", r"\1_\2", c).lower()
-    c = c.replace("#", "number").replace("%", "percent")
-    c = re.sub(r"[^a-z0-9]+", "_", c)
-    return c.strip("_")
+def clean_names(cells: ColumnLike) -> Column:
+    """Clean a whole header row (an array of cells) into unique names, in column order.
+
+    An empty result becomes 'x' followed by the 1-based position; a name seen
+    earlier in the row gets '_2', '_3' and so on, counting its earlier
+    occurrences.  Runs as one array expression per header row.
+    """
+    base = F.transform(
+        as_column(cells),
+        lambda c, i: F.when(clean_name(c) == "", F.concat(F.lit("x"), (i + 1).cast("string"))).otherwise(clean_name(c)),
+    )
+
+    def earlier(x, i):
+        return F.size(F.filter(F.slice(base, F.lit(1), i), lambda y: y == x))
+
+    return F.transform(
+        base,
+        lambda x, i: F.when(earlier(x, i) == 0, x).otherwise(F.concat_ws("_", x, (earlier(x, i) + 1).cast("string"))),
+    )

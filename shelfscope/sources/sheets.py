@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfscope.functions.months import month_id
-from shelfscope.functions.names import clean_name
+from shelfscope.functions.names import clean_names
 from shelfscope.functions.quantity import as_double, quantity
 
 # Banner rows above the header, per layout (the file-name prefix).
@@ -115,34 +115,20 @@ def header_cells(grid: DataFrame) -> DataFrame:
 
 def clean_column_names(grid: DataFrame) -> DataFrame:
     """One row per header cell: position (1-based), raw text and the unique cleaned name."""
-    cells = header_cells(grid).where(F.col("raw").isNotNull()).select(
-        *SHEET, F.posexplode("raw").alias("_pos", "raw")
-    )
-    base = clean_name(F.col("raw"))
-    named = cells.select(
-        *SHEET, (F.col("_pos") + 1).cast("int").alias("position"), "raw",
-        F.when(base == "", F.concat(F.lit("x"), (F.col("_pos") + 1).cast("string"))).otherwise(base).alias("_base"),
-    )
-    seen = Window.partitionBy(*SHEET, "_base").orderBy("position")
-    nth = F.row_number().over(seen)
-    return named.select(
-        *SHEET, "position", "raw",
-        F.when(nth == 1, F.col("_base")).otherwise(F.concat_ws("_", F.col("_base"), nth.cast("string"))).alias("name"),
-    )
+    heads = header_cells(grid).where(F.col("raw").isNotNull())
+    cells = heads.select(*SHEET, F.posexplode(F.arrays_zip(F.col("raw").alias("raw"), clean_names("raw").alias("name"))))
+    return cells.select(*SHEET, (F.col("pos") + 1).cast("int").alias("position"), "col.raw", "col.name")
 
 
 def sheet_header_map(grid: DataFrame) -> DataFrame:
     """One row per sheet: layout, header row, cleaned names (in column order), missing required names."""
     heads = header_cells(grid)
-    names = clean_column_names(grid).groupBy(*SHEET).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "name"))), lambda s: s["name"]).alias("names")
-    )
-    joined = heads.join(names, SHEET, "left")
-    names_col = F.coalesce(F.col("names"), F.array().cast("array<string>"))
+    names_col = F.coalesce(clean_names("raw"), F.array().cast("array<string>"))
     required = _required_names(F.col("layout"), F.col("sheet_name"))
-    return joined.select(
-        *SHEET, "layout", "header_row_no", names_col.alias("names"),
-        F.array_sort(F.array_except(required, names_col)).alias("missing"),
+    named = heads.select(*SHEET, "layout", "header_row_no", names_col.alias("names"), "_totals_row_no")
+    return named.select(
+        *SHEET, "layout", "header_row_no", "names",
+        F.array_sort(F.array_except(required, F.col("names"))).alias("missing"),
         "_totals_row_no",
     )
 
