@@ -281,7 +281,7 @@ def approx_site_item_pairs(spark: SparkSession, root: str) -> DataFrame:
 # ------------------------------------------------------------ workbook grids
 
 def sheet_header_map(spark: SparkSession, root: str) -> DataFrame:
-    return sheets.sheet_header_map(Extracts(spark, root).sheet_rows).drop("_totals_row_no")
+    return sheets.sheet_header_map(Extracts(spark, root).sheet_rows).drop("_totals_row_no", "_nonempty_rows")
 
 
 def clean_column_names(spark: SparkSession, root: str) -> DataFrame:

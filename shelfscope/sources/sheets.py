@@ -102,9 +102,9 @@ def header_cells(grid: DataFrame) -> DataFrame:
     lead = leading_rows(grid).withColumn("_banners", _banner_count(F.col("layout")))
     is_header = F.col("_n") == F.col("_banners") + 1
     is_totals = F.col("_n") == F.col("_banners") + 2
-    sheets = grid.select(*SHEET, layout_of(F.col("file_path")).alias("layout")).where(
+    sheets = grid.select(*SHEET, layout_of(F.col("file_path")).alias("layout"), "cells").where(
         F.col("layout").isNotNull()
-    ).distinct()
+    ).groupBy(*SHEET, "layout").agg(F.count_if(~is_empty_row(F.col("cells"))).alias("_nonempty_rows"))
     found = lead.groupBy(*SHEET).agg(
         F.max(F.when(is_header, F.col("row_no"))).alias("header_row_no"),
         F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("raw"),
@@ -125,21 +125,28 @@ def sheet_header_map(grid: DataFrame) -> DataFrame:
     heads = header_cells(grid)
     names_col = F.coalesce(clean_names("raw"), F.array().cast("array<string>"))
     required = _required_names(F.col("layout"), F.col("sheet_name"))
-    named = heads.select(*SHEET, "layout", "header_row_no", names_col.alias("names"), "_totals_row_no")
+    named = heads.select(*SHEET, "layout", "header_row_no", names_col.alias("names"), "_totals_row_no",
+                         "_nonempty_rows")
     return named.select(
         *SHEET, "layout", "header_row_no", "names",
         F.array_sort(F.array_except(required, F.col("names"))).alias("missing"),
-        "_totals_row_no",
+        "_totals_row_no", "_nonempty_rows",
     )
 
 
 def quarantine_bad_sheets(grid: DataFrame) -> DataFrame:
-    """Sheets missing a required column, with the names missing and the data rows they hold."""
+    """Sheets missing a required column, with the names missing and the data rows they hold.
+
+    Data rows are the non-empty rows after the header (the open-order totals
+    row excluded), so they follow from the sheet's non-empty row count and
+    need no second look at the rows themselves.
+    """
     heads = sheet_header_map(grid).where(F.size("missing") > 0)
-    data = _data_rows(grid, heads).groupBy(*SHEET).agg(F.count(F.lit(1)).alias("data_rows"))
-    return heads.join(data, SHEET, "left").select(
-        *SHEET, "layout", "missing", F.coalesce(F.col("data_rows"), F.lit(0)).cast("long").alias("data_rows")
-    )
+    header_rank = _banner_count(F.col("layout")) + 1
+    after_header = F.col("_nonempty_rows") - header_rank
+    totals = F.when(F.col("layout").isin(*TOTALS_ROW) & (after_header > 0), 1).otherwise(0)
+    data_rows = F.when(F.col("header_row_no").isNull(), F.lit(0)).otherwise(after_header - totals)
+    return heads.select(*SHEET, "layout", "missing", data_rows.cast("long").alias("data_rows"))
 
 
 def _data_rows(grid: DataFrame, heads: DataFrame) -> DataFrame:
