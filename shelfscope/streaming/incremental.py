@@ -3,17 +3,18 @@
 Extract lines arrive over days, some long after the snapshot they belong to.
 The stream is processed in micro-batches (Structured Streaming, file source,
 checkpointed offsets).  Each batch is reduced to partial aggregates per key
-(the batch's "deltas") and written under its batch id; then the result rows
-of exactly the snapshots the batch touched are recomputed from all their
-deltas and replace those snapshots' partitions in the result table.
-
-* Restart safety: offsets are checkpointed, and a replayed batch rewrites the
-  same delta partition and the same result partitions, so a stop neither
-  loses nor double-counts lines.
+(the batch's "deltas"), logged under its batch id, and folded into the
+current totals of exactly the snapshots it touched, which then replace those
+snapshots' partitions in the result table.  Totals and deltas share one
+shape, so folding is the same aggregation as reducing.
+
+* Restart safety: offsets are checkpointed; every snapshot's totals record
+  the last batch folded in, so a replayed batch is folded only where it was
+  not yet, and a stop neither loses nor double-counts lines.
 * Late lines: a late line is simply part of a later batch; its snapshot is
   touched again and its result updated.
 * Bounded state: nothing is held in the streaming state store; the deltas
-  are pre-aggregated per batch and key, and finalizing reads only the touched
+  are pre-aggregated per batch and key, and folding reads only the touched
   snapshots' partitions (partition pruning on the snapshot column; a batch
   touches a handful of snapshot dates, which are collected as a short list).
 * Closing: each batch records its latest arrival time; a snapshot is closed
@@ -28,15 +29,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.sources.sinks import path_exists, write_partitions
+from shelfscope.sources.sinks import ensure_checkpoint_dir, path_exists, write_partitions
 
 
 class IncrementalAggregate:
     """A stream folded into a keyed result table through per-batch deltas.
 
     `to_deltas(batch)` reduces a batch of source rows to partial aggregates
-    that carry `snapshot_col`; `finalize(deltas)` merges the deltas of some
-    snapshots into their result rows.  Both are plain DataFrame functions.
+    that carry `snapshot_col`; `finalize(rows)` merges rows of that same
+    shape into one row per key.  Both are plain DataFrame functions.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -71,17 +72,41 @@ class IncrementalAggregate:
         progress = batch.agg(F.max(self.arrival_col).alias("last_arrival"), F.count(F.lit(1)).alias("lines"))
         write_partitions(progress.withColumn("batch_id", F.lit(batch_id).cast("long")), self.progress_path,
                          ["batch_id"])
-        deltas = self.to_deltas(batch).withColumn("batch_id", F.lit(batch_id).cast("long")).persist()
+        deltas = self.to_deltas(batch).persist()
         try:
-            touched = deltas.select(self.snapshot_col).distinct().collect()
-            if not touched:
+            days = [row[0] for row in deltas.select(self.snapshot_col).distinct().collect()]
+            if not days:
                 return
-            write_partitions(deltas, self.deltas_path, [self.snapshot_col, "batch_id"])
+            write_partitions(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")), self.deltas_path,
+                             [self.snapshot_col, "batch_id"])
+            self._merge(deltas, days, batch_id)
         finally:
             deltas.unpersist()
-        days = [row[0] for row in touched]
-        affected = self.spark.read.parquet(self.deltas_path).where(F.col(self.snapshot_col).isin(days))
-        write_partitions(self.finalize(affected.drop("batch_id")), self.results_path, [self.snapshot_col])
+
+    def _merge(self, deltas: DataFrame, days: list, batch_id: int) -> None:
+        """Fold one batch's deltas into the current totals of the snapshots it touched.
+
+        Totals carry `through_batch`, the last batch folded in.  A snapshot
+        already folded through this batch (a replay after a stop) is left
+        alone; the others merge their current totals with the new deltas,
+        so each batch costs the size of the snapshots it touches, not the
+        length of the stream.  The merge is checkpointed before it replaces
+        the partitions it was read from.
+        """
+        current = self.results()
+        if current is not None:
+            current = current.where(F.col(self.snapshot_col).isin(days))
+            done = [r[0] for r in current.where(F.col("through_batch") >= batch_id)
+                    .select(self.snapshot_col).distinct().collect()]
+            days = [d for d in days if d not in done]
+            if not days:
+                return
+            deltas = deltas.where(F.col(self.snapshot_col).isin(days))
+            prior = current.where(F.col(self.snapshot_col).isin(days)).drop("through_batch")
+            deltas = prior.unionByName(deltas.select(*prior.columns))
+        merged = self.finalize(deltas).withColumn("through_batch", F.lit(batch_id).cast("long"))
+        ensure_checkpoint_dir(self.spark)
+        write_partitions(merged.checkpoint(), self.results_path, [self.snapshot_col])
 
     def run(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with `available_now` it stops once the source is drained."""

@@ -40,7 +40,7 @@ def open_orders_stream(spark: SparkSession, root: str) -> IncrementalAggregate:
 
 
 def open_orders_scope(totals: DataFrame) -> DataFrame:
-    """The open-order rule over the maintained totals."""
+    """The open-order rule over the maintained totals (bookkeeping columns dropped)."""
     return totals.where(F.col("cases") > 0).select(*fg.KEY, make_ref("location", "item").alias("ref"))
 
 
