@@ -31,13 +31,6 @@ def first_reason(flags: Sequence[tuple[str, Column]]) -> Column:
     return expr
 
 
-def any_rule(flags: Sequence[tuple[str, Column]]) -> Column:
-    out = None
-    for _, flag in flags:
-        out = flag if out is None else (out | flag)
-    return out
-
-
 def rule_set(flags: Sequence[tuple[str, Column]]) -> Column:
     """Names of all rules whose flag is true, joined with '+' in the given order."""
     return F.concat_ws("+", *[F.when(flag, F.lit(name)) for name, flag in flags])

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from shelfscope.functions.quantity import as_double, quantity
 from shelfscope.functions.text import dashes_to_underscores, split_piece, trimmed
 from shelfscope.operators.repeat import repeat_rows
-from shelfscope.operators.rules import union_inputs
 from shelfscope.operators.weeks import calendar_row, every_week, weeks_without
 
 ACTIVE = "ACTIVE"
@@ -227,7 +226,3 @@ def health_bucket_totals(fg_health_report: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("rows"),
         F.count_if(F.coalesce(stock > 0, F.lit(False))).alias("stocked_rows"),
     )
-
-
-def union_books(frames: list[DataFrame]) -> DataFrame:
-    return union_inputs(frames)

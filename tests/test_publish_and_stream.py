@@ -128,3 +128,11 @@ def test_review_scope_plan_has_one_shuffle_and_pruned_scans(spark, small):
 def test_campus_lookup_is_broadcast(spark, small):
     plan = jobs.rm_review_scope(spark, small)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
+
+
+def test_all_review_lists_publish_by_week(spark, small, scratch):
+    jobs.publish_review_scopes(spark, small, scratch)
+    for name, week in (("fg_review_scope", "snapshot_date"), ("rm_review_scope", "snapshot_date"),
+                       ("fg_health_scope", "report_date"), ("rm_health_scope", "report_date")):
+        written = spark.read.parquet(f"{scratch}/{name}")
+        assert week in written.columns and written.count() > 0

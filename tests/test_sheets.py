@@ -1,5 +1,7 @@
 """Sheet-grid ingest on a small grid built here (made-up workbook contents)."""
 
+from pyspark.sql import functions as F
+
 from shelfscope.sources import sheets
 
 GRID = [
@@ -57,3 +59,23 @@ def test_quarantine_lists_missing_names(spark):
     got = [(r.layout, tuple(r.missing), r.data_rows) for r in sheets.quarantine_bad_sheets(grid(spark)).collect()]
     assert got == [("forecast", ("forecast_month_year_id",), 1)]
     assert sheets.load_forecast_sheets(grid(spark)).count() == 0
+
+
+def test_reloading_a_workbook_replaces_only_its_rows(spark, scratch):
+    out = f"{scratch}/orders"
+    sheets.write_loaded(sheets.load_open_order_sheets(grid(spark)), out)
+    first = spark.read.parquet(out)
+    assert first.count() == 3
+    # made-up correction: the first workbook is re-extracted with one data row left
+    fixed = [row for row in GRID if not (row[0].endswith("open_orders_1.xlsx") and row[2] == 8)]
+    again = spark.createDataFrame(fixed, "file_path string, sheet_name string, row_no bigint, cells array<string>")
+    sheets.write_loaded(sheets.load_open_order_sheets(again).where(F.col("file_path").endswith("open_orders_1.xlsx")), out)
+    after = {(r.source_file, r.row_no) for r in spark.read.parquet(out).collect()}
+    assert after == {("open_orders_1", 6), ("open_orders_2", 5)}
+
+
+def test_quarantine_is_written_per_layout_and_workbook(spark, scratch):
+    out = f"{scratch}/quarantine"
+    sheets.write_quarantine(grid(spark), out)
+    got = [(r.layout, r.source_file, tuple(r.missing)) for r in spark.read.parquet(out).collect()]
+    assert got == [("forecast", "forecast_3", ("forecast_month_year_id",))]
