@@ -250,3 +250,30 @@ def write_quarantine(grid: DataFrame, path: str) -> None:
         .partitionBy("layout", "source_file")
         .parquet(path)
     )
+
+
+# Typed loads per layout, with the extra partition columns each is written under.
+LOADERS = {
+    "open_orders": (load_open_order_sheets, ()),
+    "forecast": (load_forecast_sheets, ()),
+    "label_stock": (load_label_stock_sheets, ()),
+    "inventory": (load_inventory_sheets, ("sheet_name",)),
+}
+
+
+def ingest_all(grid: DataFrame, out_root: str) -> None:
+    """Load every layout of a cell grid into typed tables under `out_root`.
+
+    Writes `<out_root>/<layout>` partitioned by snapshot date (and sheet for
+    inventory workbooks) and source workbook, and `<out_root>/quarantine`
+    for sheets missing a required column.  Reloading a workbook replaces
+    exactly its own rows.  The grid is checkpointed first so the five
+    writes do not each re-read and re-decode the workbooks.
+    """
+    from shelfscope.sources.sinks import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(grid.sparkSession)
+    grid = grid.checkpoint()
+    for layout, (loader, extra) in LOADERS.items():
+        write_loaded(loader(grid), f"{out_root}/{layout}", extra)
+    write_quarantine(grid, f"{out_root}/quarantine")

@@ -56,3 +56,13 @@ def test_workbook_to_typed_orders(spark, scratch):
     loaded = {(r.row_no, r.location, r.product_label_sku, r.oo_cases, r.b_t_open_order_cases, str(r.snapshot_date))
               for r in sheets.load_open_order_sheets(grid).collect()}
     assert loaded == {(6, "10", "12345-ABC", 7.0, None, "2024-09-03"), (8, "20", "12345-ABC", None, 2.5, "2024-09-03")}
+
+
+def test_ingest_writes_typed_tables_and_quarantine(spark, scratch):
+    folder = os.path.join(scratch, "extracts", "2024-09-03")
+    os.makedirs(folder)
+    write_workbook(os.path.join(folder, "open_orders_000001.xlsx"))
+    out = os.path.join(scratch, "typed")
+    sheets.ingest_all(read_workbooks(spark, os.path.join(scratch, "extracts")), out)
+    orders = spark.read.parquet(os.path.join(out, "open_orders"))
+    assert orders.count() == 2 and {"snapshot_date", "source_file"} <= set(orders.columns)
