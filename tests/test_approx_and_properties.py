@@ -122,3 +122,17 @@ def test_scope_equals_brute_force_whatever_the_partitioning(spark, inventory, or
     keys = [(r.location, r.item) for r in got]
     assert len(keys) == len(set(keys))
     assert {(r.location, r.item): r.reason for r in got} == brute_force_scope(inventory, orders)
+
+
+def test_master_reconciliation_as_a_set_is_the_active_keys(spark, mid):
+    from shelfscope.functions.text import dashes_to_underscores
+
+    recon = jobs.fg_master_active(spark, mid)
+    weeks = {r[0] for r in spark.read.parquet(f"{mid}/fg_health_report.parquet").select("report_date").distinct().collect()}
+    active = {r[0] for r in spark.read.parquet(f"{mid}/fg_item_status.parquet").where(F.col("from_jde") == "ACTIVE")
+              .select(dashes_to_underscores("ship_ref")).distinct().collect()}
+    got = {}
+    for r in recon.collect():
+        got.setdefault(r.report_date, set()).add(r.ref)
+    assert set(got) == weeks
+    assert all(keys == active for keys in got.values())
