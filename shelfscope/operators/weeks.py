@@ -19,14 +19,15 @@ from pyspark.sql import functions as F
 def calendar_row(dated: Sequence[DataFrame], date_col: str) -> DataFrame:
     """One row holding the sorted array `weeks` of all distinct dates of the frames.
 
-    A global aggregate yields exactly one row, so broadcasting it is bounded.
+    A global aggregate yields exactly one row, so broadcasting it is bounded;
+    the set is collected map-side first, so each task sends one entry per week.
     """
     frames = [df.select(F.col(date_col).alias("week")) for df in dated]
     weeks = frames[0]
     for df in frames[1:]:
         weeks = weeks.unionByName(df)
-    distinct = weeks.where(F.col("week").isNotNull()).distinct()
-    return F.broadcast(distinct.agg(F.array_sort(F.collect_list("week")).alias("weeks")))
+    dated_rows = weeks.where(F.col("week").isNotNull())
+    return F.broadcast(dated_rows.agg(F.array_sort(F.collect_set("week")).alias("weeks")))
 
 
 def book_calendar_rows(dated: Sequence[DataFrame], date_col: str = "snapshot_date") -> DataFrame:
@@ -38,8 +39,8 @@ def book_calendar_rows(dated: Sequence[DataFrame], date_col: str = "snapshot_dat
     weeks = frames[0]
     for df in frames[1:]:
         weeks = weeks.unionByName(df)
-    distinct = weeks.where(F.col("week").isNotNull()).distinct()
-    return F.broadcast(distinct.groupBy("book").agg(F.array_sort(F.collect_list("week")).alias("weeks")))
+    dated_rows = weeks.where(F.col("week").isNotNull())
+    return F.broadcast(dated_rows.groupBy("book").agg(F.array_sort(F.collect_set("week")).alias("weeks")))
 
 
 def week_index(date_col, weeks_col="weeks"):
