@@ -34,7 +34,14 @@ def canonical_id(col: ColumnLike) -> Column:
     passes through a floating-point number and large codes print in full.
     """
     t = trimmed(col)
-    return F.when(t.rlike(ALL_DIGITS), F.regexp_replace(t, r"^0+(?=[0-9])", "")).otherwise(t)
+    stripped = F.ltrim(t, F.lit("0"))
+    no_zeros = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    return F.when(is_all_digits(t), no_zeros).otherwise(t)
+
+
+def is_all_digits(text: Column) -> Column:
+    """True when the text is one or more ASCII digits (checked without a regex)."""
+    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == "")
 
 
 def strip_hyphens(col: ColumnLike) -> Column:
