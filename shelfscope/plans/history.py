@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfscope.functions.text import make_ref
+from shelfscope.functions.quantity import quantity
+from shelfscope.functions.text import FG_ITEM_SHAPE, RM_ITEM_SHAPE, canonical_id, has_shape, make_ref, trimmed
+from shelfscope.operators.lookup import prepared_campus_lookup
+from shelfscope.operators.rules import first_reason, positive, rule_set, union_inputs
 from shelfscope.operators.weeks import book_calendar_rows, week_at, week_index
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import raw_materials as rm
@@ -21,24 +24,89 @@ from shelfscope.sources.tables import Extracts
 BOOK_KEY = ["book", "site", "item"]
 
 
-def fg_measures(x: Extracts) -> DataFrame:
-    return fg.rule_measures(x.inventory_lines, x.open_order_lines, x.demand_forecast, x.exception_report)
+def _book_inputs(x: Extracts) -> DataFrame:
+    """Every rule input of both books, keyed by (book, snapshot_date, site, item).
 
+    Sources shared by the books are scanned once: an inventory line goes to
+    the book its sheet names, and an exception-report row to the book its
+    item shape names (the two shapes cannot both match).
+    """
+    inv = x.inventory_lines.where(F.col("sheet").isin("FG", "RM"))
+    is_fg = F.col("sheet") == "FG"
+    stock = inv.select(
+        F.when(is_fg, F.lit("FG")).otherwise(F.lit("RM")).alias("book"), "snapshot_date",
+        F.when(is_fg, canonical_id("location")).otherwise(canonical_id("campus_no")).alias("site"),
+        F.when(is_fg, trimmed("item")).otherwise(canonical_id("item")).alias("item"),
+        F.lit(1).alias("stock_line"), quantity("current_inventory_balance").alias("stock_qty"),
+    )
+    lookup = prepared_campus_lookup(x.site_campus)
+    fg_shape = has_shape("item_number", FG_ITEM_SHAPE)
+    rm_listed = F.col("mpf_or_line").isin(*rm.RM_CLASSES) & has_shape("item_number", RM_ITEM_SHAPE)
+    listed = x.exception_report.where(fg_shape | rm_listed).select(
+        "snapshot_date",
+        F.when(fg_shape, F.lit("FG")).otherwise(F.lit("RM")).alias("book"),
+        canonical_id("b_p").alias("_site"),
+        F.when(fg_shape, trimmed("item_number")).otherwise(canonical_id("item_number")).alias("item"),
+    )
+    listed = listed.join(lookup, (listed["_site"] == lookup["site"]) & (listed["book"] == "RM"), "left").select(
+        "book", "snapshot_date",
+        F.when(F.col("book") == "FG", F.col("_site")).otherwise(F.col("campus")).alias("site"),
+        "item", F.lit(1).alias("listed"),
+    )
+
+    def to_fg(df: DataFrame) -> DataFrame:
+        return df.withColumnRenamed("location", "site").withColumn("book", F.lit("FG"))
+
+    def to_rm(df: DataFrame) -> DataFrame:
+        return df.withColumnRenamed("campus", "site").withColumn("book", F.lit("RM"))
+
+    return union_inputs([
+        stock,
+        to_fg(fg.order_rows(x.open_order_lines)),
+        to_fg(fg.forecast_rows(x.demand_forecast)),
+        to_rm(rm.label_rows(x.label_onhand, lookup)),
+        to_rm(rm.demand_rows(x.component_demand)),
+        listed,
+    ])
 
-def rm_measures(x: Extracts) -> DataFrame:
-    return rm.rule_measures(x.inventory_lines, x.label_onhand, x.component_demand, x.exception_report,
-                            x.site_campus)
+
+def book_measures(x: Extracts) -> DataFrame:
+    """Both books' rule flags from one grouped aggregation on (book, snapshot_date, site, item).
+
+    Columns: the key, each rule's flag (FG: on_hand, open_orders, forecast,
+    active; RM: stock, dependent_demand, active), `reason` (the first rule
+    of the book's order that yields the pair) and `rules` (all of them,
+    joined with '+'); only pairs some rule yields are kept.
+    """
+    rows = _book_inputs(x)
+    stock_lines = F.sum("stock_line")
+    m = rows.groupBy("book", "snapshot_date", "site", "item").agg(
+        F.when(stock_lines == F.count("stock_qty"), F.sum("stock_qty")).alias("_net"),
+        (F.sum("customer_qty") + F.sum("transfer_qty")).alias("_orders"),
+        F.sum("forecast_qty").alias("_forecast"),
+        F.sum("label_line").alias("_labels"),
+        F.sum("demand_hit").alias("_demand_hits"),
+        F.sum("listed").alias("_listed"),
+    )
+    on_hand = positive(F.col("_net"))
+    active = F.coalesce(F.col("_listed") > 0, F.lit(False))
+    fg_flags = [("on_hand", on_hand), ("open_orders", positive(F.col("_orders"))),
+                ("forecast", positive(F.col("_forecast"))), ("active", active)]
+    rm_flags = [("stock", on_hand | F.coalesce(F.col("_labels") > 0, F.lit(False))),
+                ("dependent_demand", F.coalesce(F.col("_demand_hits") > 0, F.lit(False))), ("active", active)]
+    is_fg = F.col("book") == "FG"
+    reason = F.when(is_fg, first_reason(fg_flags)).otherwise(first_reason(rm_flags))
+    rules = F.when(is_fg, rule_set(fg_flags)).otherwise(rule_set(rm_flags))
+    return m.select("book", "snapshot_date", "site", "item", reason.alias("reason"), rules.alias("rules")).where(
+        F.col("reason").isNotNull()
+    )
 
 
 def book_scopes(x: Extracts) -> DataFrame:
     """Both weekly review lists as (book, snapshot_date, site, item, ref, reason)."""
-    f = fg.fg_scope_from_measures(fg_measures(x)).select(
-        F.lit("FG").alias("book"), "snapshot_date", F.col("location").alias("site"), "item", "ref", "reason"
-    )
-    r = rm.rm_scope_from_measures(rm_measures(x)).select(
-        F.lit("RM").alias("book"), "snapshot_date", F.col("location").alias("site"), "item", "ref", "reason"
+    return book_measures(x).select(
+        "book", "snapshot_date", "site", "item", make_ref("site", "item").alias("ref"), "reason"
     )
-    return f.unionByName(r)
 
 
 def book_calendar(x: Extracts) -> DataFrame:
@@ -59,9 +127,7 @@ def scope_reason_summary(scopes: DataFrame) -> DataFrame:
 
 def scope_rule_overlap(x: Extracts) -> DataFrame:
     """Pairs per book, week and combination of rules that yield them."""
-    f = fg.fg_rules_of_pairs(fg_measures(x)).select(F.lit("FG").alias("book"), "snapshot_date", "rules")
-    r = rm.rm_rules_of_pairs(rm_measures(x)).select(F.lit("RM").alias("book"), "snapshot_date", "rules")
-    return f.unionByName(r).groupBy("book", "snapshot_date", "rules").agg(F.count(F.lit(1)).alias("pairs"))
+    return book_measures(x).groupBy("book", "snapshot_date", "rules").agg(F.count(F.lit(1)).alias("pairs"))
 
 
 def _indexed(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
