@@ -5,7 +5,9 @@ checks every source first (a missing table or column fails the run before
 anything is written), builds the four lists for one snapshot date with the
 sources filtered to that date (partition pruning on a date-partitioned
 store), writes each list into its own table partitioned by week, and records
-each finished list so that a restarted run skips it.  Writing a week
+each finished list so that a restarted run skips it.  Both source-built
+lists come from one aggregation that reads each shared source once; it is
+checkpointed to the shared folder so the two writes do not recompute it.  Writing a week
 replaces that week's partition, so reruns never duplicate rows.
 """
 
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import health, history
 from shelfscope.plans import raw_materials as rm
-from shelfscope.sources.sinks import VersionedTable, path_exists, write_partitions
+from shelfscope.sources.sinks import VersionedTable, ensure_checkpoint_dir, path_exists, write_partitions
 from shelfscope.sources.tables import Extracts
 
 BOOKS = ("FG", "RM", "FG_HEALTH", "RM_HEALTH")
@@ -40,6 +42,25 @@ def latest_snapshot(x: Extracts) -> dt.date:
     return x.inventory_lines.agg(F.max("snapshot_date")).first()[0]
 
 
+class OneWeek(Extracts):
+    """The extract tables restricted to one snapshot (or report) date.
+
+    The date filter sits directly on each scan, so a date-partitioned store
+    reads only that week's partition.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, day: dt.date):
+        super().__init__(spark, root)
+        self.day = day
+
+    def table(self, name: str) -> DataFrame:
+        df = super().table(name)
+        for col in ("snapshot_date", "report_date"):
+            if col in df.columns:
+                return df.where(F.col(col) == F.lit(self.day))
+        return df
+
+
 def book_scope(x: Extracts, book: str, day: dt.date) -> DataFrame:
     """One book's review list for one week, with the sources filtered to that week."""
     on_day = F.col("snapshot_date") == F.lit(day)
@@ -71,16 +92,29 @@ def weekly_review_run(spark: SparkSession, root: str, output: str, run_date: dt.
     day = run_date or latest_snapshot(x)
     if day is None:
         raise ValueError("no snapshot date found in inventory_lines")
-    for book in BOOKS:
-        done = f"{output}/_finished/{book}/week={day.isoformat()}"
-        if path_exists(spark, f"{done}/_SUCCESS"):
-            continue
-        scope = book_scope(x, book, day).select(F.lit(day).alias("week"), "ref")
-        publish_scope(scope, f"{output}/{book}", "week")
-        spark.createDataFrame([(book, day)], "book string, week date").write.mode("overwrite").parquet(done)
+    pending = [b for b in BOOKS if not path_exists(spark, f"{_finished(output, b, day)}/_SUCCESS")]
+    week = OneWeek(spark, root, day)
+    lists = {}
+    if "FG" in pending or "RM" in pending:
+        ensure_checkpoint_dir(spark)
+        both = history.book_scopes(week).checkpoint()
+        lists["FG"] = lists["RM"] = both
+    for book in pending:
+        if book in ("FG", "RM"):
+            scope = lists[book].where(F.col("book") == book)
+        else:
+            scope = book_scope(week, book, day)
+        publish_scope(scope.select(F.lit(day).alias("week"), "ref"), f"{output}/{book}", "week")
+        spark.createDataFrame([(book, day)], "book string, week date").write.mode("overwrite").parquet(
+            _finished(output, book, day)
+        )
     return written_run(spark, output, day)
 
 
+def _finished(output: str, book: str, day: dt.date) -> str:
+    return f"{output}/_finished/{book}/week={day.isoformat()}"
+
+
 def written_run(spark: SparkSession, output: str, day: dt.date) -> DataFrame:
     parts = []
     for book in BOOKS:
