@@ -23,10 +23,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.months import HORIZON_MONTHS, month_id
+from shelfscope.functions.months import HORIZON_MONTHS, horizon_first, horizon_last, month_id
 from shelfscope.functions.quantity import QUANTITY_TYPE, as_double, quantity, quantity_or_zero
 from shelfscope.functions.text import FG_ITEM_SHAPE, canonical_id, has_shape, make_ref, strip_hyphens, trimmed
-from shelfscope.operators.rules import first_reason, positive, rule_set, union_inputs
+from shelfscope.operators.rules import first_reason, positive, union_inputs
 
 KEY = ["snapshot_date", "location", "item"]
 RULES = ("on_hand", "open_orders", "forecast", "active")
@@ -236,17 +236,8 @@ def fg_scope_from_measures(measures: DataFrame) -> DataFrame:
     )
 
 
-def fg_rules_of_pairs(measures: DataFrame) -> DataFrame:
-    """Scope pairs with the '+'-joined names of every rule that yields them."""
-    flags = _flags()
-    scoped = measures.where(F.col("on_hand") | F.col("open_orders") | F.col("forecast") | F.col("active"))
-    return scoped.select(*KEY, rule_set(flags).alias("rules"))
-
-
 def forecast_month_window(demand_forecast: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
     """Horizon bounds per snapshot and the number of forecast rows inside them."""
-    from shelfscope.functions.months import horizon_first, horizon_last
-
     offset = horizon_offset(month_id("forecast_month_year_id"), F.col("snapshot_date"))
     return demand_forecast.groupBy("snapshot_date").agg(
         F.count_if(F.coalesce(offset.between(0, months - 1), F.lit(False))).alias("rows_in_window")

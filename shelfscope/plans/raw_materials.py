@@ -35,7 +35,7 @@ from shelfscope.functions.text import (
     trimmed,
 )
 from shelfscope.operators.lookup import bounded_broadcast, mapped_sites, prepared_campus_lookup, roll_up_to_campus
-from shelfscope.operators.rules import first_reason, positive, rule_set, union_inputs
+from shelfscope.operators.rules import first_reason, positive, union_inputs
 
 KEY = ["snapshot_date", "campus", "item"]
 RULES = ("stock", "dependent_demand", "active")
@@ -235,11 +235,6 @@ def rm_review_scope(inventory_lines, label_onhand, component_demand, exception_r
     )
 
 
-def rm_rules_of_pairs(measures: DataFrame) -> DataFrame:
-    scoped = measures.where(F.col("stock") | F.col("dependent_demand") | F.col("active"))
-    return scoped.select(*KEY, rule_set(_flags()).alias("rules"))
-
-
 def component_demand_without_stock(inventory_lines, label_onhand, component_demand, site_campus) -> DataFrame:
     """Pairs with positive dependent demand but no stock that week: shortage candidates."""
     m = rule_measures(inventory_lines, label_onhand, component_demand, None, site_campus)
