@@ -148,5 +148,8 @@ def test_master_reconciliation_multiplicity(spark):
 
 def test_repeat_rows_spreads_large_counts(spark):
     df = spark.createDataFrame([("hot", 25_003), ("cold", 2), ("none", 0)], "k string, n long")
-    counts = dict(repeat_rows(df, "n", chunk_rows=1000).groupBy("k").count().collect())
+    out = repeat_rows(df, "n", chunk_rows=1000, partitions=8)
+    counts = dict(out.groupBy("k").count().collect())
     assert counts == {"hot": 25_003, "cold": 2}
+    per_task = out.rdd.glom().map(len).collect()
+    assert len(per_task) == 8 and max(per_task) < 25_003
