@@ -33,3 +33,11 @@ def test_validation_names_missing_columns(spark, data_dir, scratch):
         Extracts(spark, scratch).validate(["inventory_lines"])
     with pytest.raises(MissingSourceError, match="label_onhand"):
         Extracts(spark, scratch).validate(["label_onhand"])
+
+
+def test_command_line_lists_every_job(capsys):
+    from shelfscope.__main__ import job_names, main
+
+    main(["list"])
+    printed = capsys.readouterr().out.split()
+    assert printed == job_names() and "fg_review_scope" in printed and "weekly_review_run" in printed
