@@ -136,3 +136,18 @@ def test_all_review_lists_publish_by_week(spark, small, scratch):
                        ("fg_health_scope", "report_date"), ("rm_health_scope", "report_date")):
         written = spark.read.parquet(f"{scratch}/{name}")
         assert week in written.columns and written.count() > 0
+
+
+def test_date_partitioned_extracts_read_the_same_and_prune(spark, small, scratch):
+    from shelfscope.plans.publish import OneWeek
+
+    for name in ("inventory_lines", "open_order_lines", "demand_forecast", "exception_report"):
+        spark.read.parquet(f"{small}/{name}.parquet").write.partitionBy("snapshot_date").parquet(
+            f"{scratch}/{name}.parquet"
+        )
+    flat = rows(jobs.fg_review_scope(spark, small).toPandas())
+    partitioned = rows(jobs.fg_review_scope(spark, scratch).toPandas())
+    assert flat == partitioned
+    day = spark.read.parquet(f"{small}/inventory_lines.parquet").agg(F.max("snapshot_date")).first()[0]
+    plan = OneWeek(spark, scratch, day).inventory_lines._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(snapshot_date" in plan and str(day) in plan
