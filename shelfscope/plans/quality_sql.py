@@ -44,7 +44,7 @@ def _late(table: str) -> str:
     return f"""
 SELECT '{table}' AS table_name, snapshot_date, count(*) AS rows,
        count(*) FILTER (WHERE loaded_at >= (CAST(snapshot_date + 1 AS TIMESTAMP) AT TIME ZONE 'UTC')) AS late_rows,
-       max(loaded_at) AS last_loaded_at
+       max(loaded_at) AT TIME ZONE 'UTC' AS last_loaded_at
 FROM {table} GROUP BY snapshot_date
 """
 
