@@ -45,8 +45,8 @@ def stock_rows(inventory_lines: DataFrame) -> DataFrame:
     )
 
 
-def order_rows(open_order_lines: DataFrame) -> DataFrame:
-    """Open-order lines of every order type as (key, order_line=1, customer, transfer)."""
+def order_rows(open_order_lines: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Open-order lines of every order type as (key, order_line=1, customer, transfer, *extra)."""
     return open_order_lines.select(
         "snapshot_date",
         canonical_id("location").alias("location"),
@@ -54,6 +54,7 @@ def order_rows(open_order_lines: DataFrame) -> DataFrame:
         F.lit(1).alias("order_line"),
         quantity_or_zero("oo_cases").alias("customer_qty"),
         quantity_or_zero("b_t_open_order_cases").alias("transfer_qty"),
+        *extra,
     )
 
 
@@ -64,8 +65,9 @@ def horizon_offset(month: Column, snapshot: Column) -> Column:
     return (forecast_months - snapshot_months).cast("int")
 
 
-def forecast_rows(demand_forecast: DataFrame, months: int = HORIZON_MONTHS) -> DataFrame:
-    """Forecast rows inside the horizon as (key, forecast_qty, month bit)."""
+def forecast_rows(demand_forecast: DataFrame, months: int = HORIZON_MONTHS,
+                  extra: tuple[str, ...] = ()) -> DataFrame:
+    """Forecast rows inside the horizon as (key, forecast_qty, month bit, *extra)."""
     m = month_id("forecast_month_year_id")
     offset = horizon_offset(m, F.col("snapshot_date"))
     return (
@@ -75,9 +77,10 @@ def forecast_rows(demand_forecast: DataFrame, months: int = HORIZON_MONTHS) -> D
             strip_hyphens("product_label_sku_code").alias("item"),
             offset.alias("_offset"),
             quantity_or_zero("adjusted_forecast_cases").alias("forecast_qty"),
+            *extra,
         )
         .where(F.col("_offset").between(0, months - 1))
-        .select(*KEY, "forecast_qty", F.expr("shiftleft(1, _offset)").alias("month_bit"))
+        .select(*KEY, "forecast_qty", F.expr("shiftleft(1, _offset)").alias("month_bit"), *extra)
     )
 
 

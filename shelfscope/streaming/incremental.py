@@ -17,8 +17,9 @@ shape, so folding is the same aggregation as reducing.
   are pre-aggregated per batch and key, and folding reads only the touched
   snapshots' partitions (partition pruning on the snapshot column; a batch
   touches a handful of snapshot dates, which are collected as a short list).
-* Closing: each batch records its latest arrival time; a snapshot is closed
-  once arrivals have passed its close time, and its result is then final.
+* Closing: deltas carry each key's latest arrival, and each batch records
+  its latest arrival time; a snapshot is closed once arrivals have passed
+  its close time, and its result is then final.
 """
 
 from __future__ import annotations
@@ -36,8 +37,9 @@ class IncrementalAggregate:
     """A stream folded into a keyed result table through per-batch deltas.
 
     `to_deltas(batch)` reduces a batch of source rows to partial aggregates
-    that carry `snapshot_col`; `finalize(rows)` merges rows of that same
-    shape into one row per key.  Both are plain DataFrame functions.
+    that carry `snapshot_col` and `last_arrival` (the latest arrival time of
+    the key's lines); `finalize(rows)` merges rows of that shape (without
+    `last_arrival`) into one row per key.  Both are plain DataFrame functions.
     """
 
     def __init__(self, spark: SparkSession, root: str,
@@ -69,20 +71,24 @@ class IncrementalAggregate:
         return f"{self.root}/progress"
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        progress = batch.agg(F.max(self.arrival_col).alias("last_arrival"), F.count(F.lit(1)).alias("lines"))
-        write_partitions(progress.withColumn("batch_id", F.lit(batch_id).cast("long")), self.progress_path,
-                         ["batch_id"])
         deltas = self.to_deltas(batch).persist()
         try:
-            days = [row[0] for row in deltas.select(self.snapshot_col).distinct().collect()]
-            if not days:
+            touched = deltas.groupBy(self.snapshot_col).agg(F.max("last_arrival").alias("_last")).collect()
+            if not touched:
                 return
+            days = [row[0] for row in touched]
+            last_arrival = max((row[1] for row in touched if row[1] is not None), default=None)
+            self._record_progress(batch_id, last_arrival)
             write_partitions(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")), self.deltas_path,
                              [self.snapshot_col, "batch_id"])
-            self._merge(deltas, days, batch_id)
+            self._merge(deltas.drop("last_arrival"), days, batch_id)
         finally:
             deltas.unpersist()
 
+    def _record_progress(self, batch_id: int, last_arrival) -> None:
+        row = self.spark.createDataFrame([(batch_id, last_arrival)], "batch_id long, last_arrival timestamp")
+        write_partitions(row, self.progress_path, ["batch_id"])
+
     def _merge(self, deltas: DataFrame, days: list, batch_id: int) -> None:
         """Fold one batch's deltas into the current totals of the snapshots it touched.
 
@@ -96,14 +102,10 @@ class IncrementalAggregate:
         current = self.results()
         if current is not None:
             current = current.where(F.col(self.snapshot_col).isin(days))
-            done = [r[0] for r in current.where(F.col("through_batch") >= batch_id)
-                    .select(self.snapshot_col).distinct().collect()]
-            days = [d for d in days if d not in done]
-            if not days:
-                return
-            deltas = deltas.where(F.col(self.snapshot_col).isin(days))
-            prior = current.where(F.col(self.snapshot_col).isin(days)).drop("through_batch")
-            deltas = prior.unionByName(deltas.select(*prior.columns))
+            done = current.where(F.col("through_batch") >= batch_id).select(self.snapshot_col).distinct()
+            prior = current.join(F.broadcast(done), self.snapshot_col, "left_anti").drop("through_batch")
+            fresh = deltas.join(F.broadcast(done), self.snapshot_col, "left_anti")
+            deltas = prior.unionByName(fresh.select(*prior.columns))
         merged = self.finalize(deltas).withColumn("through_batch", F.lit(batch_id).cast("long"))
         ensure_checkpoint_dir(self.spark)
         write_partitions(merged.checkpoint(), self.results_path, [self.snapshot_col])

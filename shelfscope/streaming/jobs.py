@@ -24,9 +24,10 @@ CLOSE_AFTER_DAYS = 2
 # -------------------------------------------------------------- open orders
 
 def order_deltas(batch: DataFrame) -> DataFrame:
-    rows = fg.order_rows(batch)
+    rows = fg.order_rows(batch, extra=("loaded_at",))
     return rows.groupBy(*fg.KEY).agg(
-        F.sum(F.col("customer_qty") + F.col("transfer_qty")).alias("cases"), F.count(F.lit(1)).alias("lines")
+        F.sum(F.col("customer_qty") + F.col("transfer_qty")).alias("cases"), F.count(F.lit(1)).alias("lines"),
+        F.max("loaded_at").alias("last_arrival"),
     )
 
 
@@ -47,9 +48,10 @@ def open_orders_scope(totals: DataFrame) -> DataFrame:
 # ----------------------------------------------------------------- forecast
 
 def forecast_deltas(batch: DataFrame) -> DataFrame:
-    rows = fg.forecast_rows(batch)
+    rows = fg.forecast_rows(batch, extra=("loaded_at",))
     return rows.groupBy(*fg.KEY).agg(
-        F.sum("forecast_qty").alias("cases"), F.bit_or("month_bit").alias("month_bits")
+        F.sum("forecast_qty").alias("cases"), F.bit_or("month_bit").alias("month_bits"),
+        F.max("loaded_at").alias("last_arrival"),
     )
 
 
@@ -84,13 +86,14 @@ def inventory_deltas(batch: DataFrame) -> DataFrame:
     q = quantity("current_inventory_balance")
     rows = batch.select(
         "sheet", "snapshot_date", site.alias("site"), item.alias("item"),
-        on_time.alias("_on_time"), q.alias("_q"),
+        on_time.alias("_on_time"), q.alias("_q"), "loaded_at",
     )
     return rows.groupBy(*INVENTORY_KEY).agg(
         F.count_if(F.col("_on_time")).alias("on_time_lines"),
         F.count_if(F.col("_on_time") & F.col("_q").isNull()).alias("on_time_null_lines"),
         F.sum(F.when(F.col("_on_time"), F.col("_q"))).alias("on_time_sum"),
         F.count_if(~F.col("_on_time")).alias("late_lines"),
+        F.max("loaded_at").alias("last_arrival"),
     )
 
 
@@ -120,4 +123,4 @@ def inventory_view(totals: DataFrame) -> DataFrame:
 
 def inventory_on_time_batch(inventory_lines: DataFrame) -> DataFrame:
     """The same result computed in one batch over a whole table."""
-    return inventory_view(inventory_totals(inventory_deltas(inventory_lines)))
+    return inventory_view(inventory_totals(inventory_deltas(inventory_lines).drop("last_arrival")))
