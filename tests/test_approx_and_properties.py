@@ -136,3 +136,54 @@ def test_master_reconciliation_as_a_set_is_the_active_keys(spark, mid):
         got.setdefault(r.report_date, set()).add(r.ref)
     assert set(got) == weeks
     assert all(keys == active for keys in got.values())
+
+
+RM_IDS = st.sampled_from(["1", "01", " 1", "2", "A", None])
+RM_ITEMS = st.sampled_from(["123", "0123", "77", "77-X", None])
+SITES_RM = st.sampled_from(["10", "010", "20", "977", None])
+LOOKUP = [(10, 1), (10, 1), (20, 2), (30, None)]
+MONTH = st.sampled_from([0.0, 1.5, -2.0, None])
+
+
+def brute_force_rm(inventory, labels, demand, lookup):
+    campuses = {}
+    for loc, campus in lookup:
+        campuses.setdefault(str(loc), set()).add(None if campus is None else str(campus))
+    stock, out = {}, {}
+    for campus, item, bal in inventory:
+        stock.setdefault((_site(campus), _site(item)), []).append(_q(bal))
+    for key, values in stock.items():
+        if all(v is not None for v in values) and sum(values) > 0:
+            out[key] = "stock"
+    for site, item, mpf, qty in labels:
+        q = _q(qty)
+        if mpf == "LBL" and q is not None and q > 0:
+            for campus in campuses.get(_site(site), {None}):
+                out.setdefault((campus, _site(item)), "stock")
+    for ref, months in demand:
+        if all(m is not None for m in months) and sum(Decimal(str(m)) for m in months) > 0:
+            parts = ref.split("-") if ref is not None else [None]
+            campus = _site(parts[0])
+            item = _site(parts[1]) if len(parts) > 1 else None
+            out.setdefault((campus, item), "dependent_demand")
+    return out
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(
+    inventory=st.lists(st.tuples(RM_IDS, RM_ITEMS, QTY), max_size=10),
+    labels=st.lists(st.tuples(SITES_RM, RM_ITEMS, st.sampled_from(["LBL", "lbl", "PKG", None]), QTY), max_size=8),
+    demand=st.lists(st.tuples(st.sampled_from(["1-123", "01-0123", "2-77-X", "TOTAL", None]),
+                              st.tuples(MONTH, MONTH, MONTH, MONTH, MONTH, MONTH)), max_size=8),
+)
+def test_rm_scope_equals_brute_force(spark, inventory, labels, demand):
+    from shelfscope.plans import raw_materials as rm
+
+    inv = spark.createDataFrame([(D, "RM", None, c, i, None, None, b, None, None) for c, i, b in inventory],
+                                SCHEMAS["inventory_lines"])
+    lab = spark.createDataFrame([(D, s, i, m, q, None, None) for s, i, m, q in labels], SCHEMAS["label_onhand"])
+    dem = spark.createDataFrame([(D, r, None, *m) for r, m in demand], SCHEMAS["component_demand"])
+    ex = spark.createDataFrame([], SCHEMAS["exception_report"])
+    sites = spark.createDataFrame([(loc, c, None, None) for loc, c in LOOKUP], SCHEMAS["site_campus"])
+    got = {(r.location, r.item): r.reason for r in rm.rm_review_scope(inv, lab, dem, ex, sites).collect()}
+    assert got == brute_force_rm(inventory, labels, demand, LOOKUP)
