@@ -6,7 +6,7 @@ import os
 from decimal import Decimal, InvalidOperation
 
 import pytest
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
@@ -103,7 +103,7 @@ def brute_force_scope(inventory, orders):
     return out
 
 
-@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=12, deadline=None)
 @given(
     inventory=st.lists(st.tuples(SITES, ITEMS, QTY), max_size=12),
     orders=st.lists(st.tuples(SITES, ITEMS, QTY, QTY), max_size=12),
@@ -169,7 +169,7 @@ def brute_force_rm(inventory, labels, demand, lookup):
     return out
 
 
-@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=10, deadline=None)
 @given(
     inventory=st.lists(st.tuples(RM_IDS, RM_ITEMS, QTY), max_size=10),
     labels=st.lists(st.tuples(SITES_RM, RM_ITEMS, st.sampled_from(["LBL", "lbl", "PKG", None]), QTY), max_size=8),
