@@ -10,6 +10,7 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 
@@ -63,3 +64,50 @@ class Extracts:
                 problems.append(f"{name}: missing columns {absent}")
         if problems:
             raise MissingSourceError("; ".join(problems))
+
+
+class CatalogExtracts(Extracts):
+    """The extract tables registered in a catalog, `<database>.<table>` (or bare names).
+
+    Columns are selected in the declared order and cast to the declared
+    types, so every rule sees the same schema as with Parquet folders; a
+    missing required column fails the read, a missing optional one reads as
+    null.  Filters on the date columns still reach the table's scan.
+    """
+
+    def __init__(self, spark: SparkSession, database: str | None = None):
+        super().__init__(spark, root=database or "")
+        self.database = database
+
+    def _name(self, name: str) -> str:
+        return f"{self.database}.{name}" if self.database else name
+
+    def table(self, name: str) -> DataFrame:
+        if name not in self._cache:
+            df = self.spark.table(self._name(name))
+            schema = SCHEMAS.get(name)
+            if schema is not None:
+                required = REQUIRED_COLUMNS.get(name, ())
+                absent = [c for c in required if c not in df.columns]
+                if absent:
+                    raise MissingSourceError(f"{self._name(name)}: missing columns {absent}")
+                df = df.select(*[
+                    (df[f.name].cast(f.dataType) if f.name in df.columns else F.lit(None).cast(f.dataType)).alias(f.name)
+                    for f in schema.fields
+                ])
+            self._cache[name] = df
+        return self._cache[name]
+
+    def validate(self, names: list[str]) -> None:
+        problems = []
+        for name in names:
+            try:
+                stored = self.spark.table(self._name(name)).columns
+            except Exception as exc:
+                problems.append(f"{self._name(name)}: cannot be read ({type(exc).__name__})")
+                continue
+            absent = [c for c in REQUIRED_COLUMNS.get(name, ()) if c not in stored]
+            if absent:
+                problems.append(f"{self._name(name)}: missing columns {absent}")
+        if problems:
+            raise MissingSourceError("; ".join(problems))
