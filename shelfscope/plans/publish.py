@@ -22,7 +22,7 @@ from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import health, history
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources.sinks import VersionedTable, ensure_checkpoint_dir, path_exists, write_partitions
-from shelfscope.sources.tables import Extracts
+from shelfscope.sources.tables import Extracts, open_extracts
 
 BOOKS = ("FG", "RM", "FG_HEALTH", "RM_HEALTH")
 WEEKLY_SOURCES = [
@@ -43,18 +43,19 @@ def latest_snapshot(x: Extracts) -> dt.date:
 
 
 class OneWeek(Extracts):
-    """The extract tables restricted to one snapshot (or report) date.
+    """The extract tables of `base` restricted to one snapshot (or report) date.
 
     The date filter sits directly on each scan, so a date-partitioned store
     reads only that week's partition.
     """
 
-    def __init__(self, spark: SparkSession, root: str, day: dt.date):
-        super().__init__(spark, root)
+    def __init__(self, base: Extracts, day: dt.date):
+        super().__init__(base.spark, base.root)
+        self.base = base
         self.day = day
 
     def table(self, name: str) -> DataFrame:
-        df = super().table(name)
+        df = self.base.table(name)
         for col in ("snapshot_date", "report_date"):
             if col in df.columns:
                 return df.where(F.col(col) == F.lit(self.day))
@@ -87,13 +88,13 @@ def weekly_review_run(spark: SparkSession, root: str, output: str, run_date: dt.
     `<output>/_finished/<book>/week=<date>/` as the restart record.  Returns
     (book, run_date, ref), one row per distinct book and ref.
     """
-    x = Extracts(spark, root)
+    x = open_extracts(spark, root)
     x.validate(WEEKLY_SOURCES)
     day = run_date or latest_snapshot(x)
     if day is None:
         raise ValueError("no snapshot date found in inventory_lines")
     pending = [b for b in BOOKS if not path_exists(spark, f"{_finished(output, b, day)}/_SUCCESS")]
-    week = OneWeek(spark, root, day)
+    week = OneWeek(x, day)
     lists = {}
     if "FG" in pending or "RM" in pending:
         ensure_checkpoint_dir(spark)

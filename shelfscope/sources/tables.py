@@ -111,3 +111,13 @@ class CatalogExtracts(Extracts):
                 problems.append(f"{self._name(name)}: missing columns {absent}")
         if problems:
             raise MissingSourceError("; ".join(problems))
+
+
+CATALOG_PREFIX = "catalog:"
+
+
+def open_extracts(spark: SparkSession, root: str) -> Extracts:
+    """Extracts under a folder, or in a catalog database when `root` is `catalog:<database>`."""
+    if root.startswith(CATALOG_PREFIX):
+        return CatalogExtracts(spark, root[len(CATALOG_PREFIX):] or None)
+    return Extracts(spark, root)

@@ -149,5 +149,14 @@ def test_date_partitioned_extracts_read_the_same_and_prune(spark, small, scratch
     partitioned = rows(jobs.fg_review_scope(spark, scratch).toPandas())
     assert flat == partitioned
     day = spark.read.parquet(f"{small}/inventory_lines.parquet").agg(F.max("snapshot_date")).first()[0]
-    plan = OneWeek(spark, scratch, day).inventory_lines._jdf.queryExecution().executedPlan().toString()
+    plan = OneWeek(Extracts(spark, scratch), day).inventory_lines._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan and str(day) in plan
+
+
+def test_weekly_run_reads_catalog_tables(spark, small, scratch):
+    for name in SCHEMAS:
+        if os.path.exists(f"{small}/{name}.parquet"):
+            spark.read.parquet(f"{small}/{name}.parquet").createOrReplaceTempView(name)
+    from_catalog = rows(publish.weekly_review_run(spark, "catalog:", f"{scratch}/a").toPandas())
+    from_folder = rows(publish.weekly_review_run(spark, small, f"{scratch}/b").toPandas())
+    assert from_catalog == from_folder
