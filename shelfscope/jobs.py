@@ -9,6 +9,7 @@ is computed until the caller writes or collects it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import analysis, health, history, publish, quality
@@ -322,8 +323,9 @@ def weekly_review_run(spark: SparkSession, root: str) -> DataFrame:
 
 def review_scope_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Merge every week's FG and RM lists into the persistent membership history."""
-    scopes = history.book_scopes(open_extracts(spark, root))
-    return publish.merge_weeks_into_history(spark, scopes, _output(spark, root, "review_history"))
+    x = open_extracts(spark, root)
+    weeks = history.book_calendar(x).select("book", F.explode("weeks").alias("week"))
+    return publish.merge_weeks_into_history(spark, history.book_scopes(x), _output(spark, root, "review_history"), weeks)
 
 
 def publish_review_scopes(spark: SparkSession, root: str, output: str) -> None:

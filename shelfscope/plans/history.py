@@ -208,15 +208,30 @@ def merge_history(history: DataFrame | None, week_rows: DataFrame) -> DataFrame:
     )
 
 
-def history_view(history: DataFrame) -> DataFrame:
-    """Published form of the history: first/last week, weeks in scope, latest flag, last reason."""
-    latest = history.groupBy("book").agg(F.max(F.array_max("weeks")).alias("_latest"))
-    joined = history.join(F.broadcast(latest), "book")
+def merge_calendar(calendar: DataFrame | None, weeks: DataFrame) -> DataFrame:
+    """Merge (book, week) rows into the calendar of merged weeks (one row per book and week)."""
+    rows = weeks.select("book", "week") if calendar is None else calendar.select("book", "week").unionByName(
+        weeks.select("book", "week"))
+    return rows.where(F.col("week").isNotNull()).distinct()
+
+
+def history_view(history: DataFrame, calendar: DataFrame | None = None) -> DataFrame:
+    """Published form of the history: first/last week, weeks in scope, latest flag, last reason.
+
+    `in_latest` compares with the book's latest merged week from `calendar`
+    (weeks in which the book had no pairs included); without a calendar, the
+    latest week any pair was in scope stands in.
+    """
+    if calendar is None:
+        latest = history.groupBy("book").agg(F.max(F.array_max("weeks")).alias("_latest"))
+    else:
+        latest = calendar.groupBy("book").agg(F.max("week").alias("_latest"))
+    joined = history.join(F.broadcast(latest), "book", "left")
     return joined.select(
         "book", "site", "item", make_ref("site", "item").alias("ref"),
         F.array_min("weeks").alias("first_in_scope"),
         F.array_max("weeks").alias("last_in_scope"),
         F.size("weeks").cast("int").alias("weeks_in_scope"),
-        (F.array_max("weeks") == F.col("_latest")).alias("in_latest"),
+        F.coalesce(F.array_max("weeks") == F.col("_latest"), F.lit(False)).alias("in_latest"),
         F.col("last.reason").alias("last_reason"),
     )

@@ -90,7 +90,7 @@ FROM si GROUP BY book, site, item, g
 
 REVIEW_SCOPE_UPSERT_SQL = f"""
 WITH s AS ({BOOK_SCOPES}),
-latest AS (SELECT book, max(snapshot_date) AS d FROM s GROUP BY book)
+latest AS (SELECT book, max(week) AS d FROM ({BOOK_WEEKS}) GROUP BY book)
 SELECT s.book, s.site, s.item, coalesce(s.site, 'NA') || '_' || coalesce(s.item, 'NA') AS ref,
        min(s.snapshot_date) AS first_in_scope, max(s.snapshot_date) AS last_in_scope,
        CAST(count(DISTINCT s.snapshot_date) AS INTEGER) AS weeks_in_scope,

@@ -130,14 +130,20 @@ def written_run(spark: SparkSession, output: str, day: dt.date) -> DataFrame:
     return out.distinct().select("book", F.lit(day).alias("run_date"), "ref")
 
 
-def merge_weeks_into_history(spark: SparkSession, week_rows: DataFrame, path: str) -> DataFrame:
+def merge_weeks_into_history(spark: SparkSession, week_rows: DataFrame, path: str,
+                             weeks: DataFrame | None = None) -> DataFrame:
     """Merge weekly list rows (book, snapshot_date, site, item, reason) into the persistent history.
 
-    The merged table is written as a new complete version; re-merging a week
-    leaves the content unchanged.  Returns the published view of the new
-    version.
+    `weeks` (book, week) names the weeks being merged, those in which a book
+    had no pairs included; by default the weeks present in `week_rows`.  The
+    membership table and the calendar of merged weeks are each written as a
+    new complete version; re-merging a week leaves both unchanged.  Returns
+    the published view of the new versions.
     """
-    table = VersionedTable(spark, path)
-    merged = history.merge_history(table.current(), week_rows)
-    table.commit(merged)
-    return history.history_view(table.current())
+    if weeks is None:
+        weeks = week_rows.select("book", F.col("snapshot_date").alias("week"))
+    members = VersionedTable(spark, f"{path}/members")
+    calendar = VersionedTable(spark, f"{path}/calendar")
+    members.commit(history.merge_history(members.current(), week_rows))
+    calendar.commit(history.merge_calendar(calendar.current(), weeks))
+    return history.history_view(members.current(), calendar.current())

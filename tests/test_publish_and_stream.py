@@ -160,3 +160,19 @@ def test_weekly_run_reads_catalog_tables(spark, small, scratch):
     from_catalog = rows(publish.weekly_review_run(spark, "catalog:", f"{scratch}/a").toPandas())
     from_folder = rows(publish.weekly_review_run(spark, small, f"{scratch}/b").toPandas())
     assert from_catalog == from_folder
+
+
+def test_in_latest_follows_the_book_calendar(spark, small, scratch):
+    x = Extracts(spark, small)
+    scopes = history.book_scopes(x)
+    last = scopes.agg(F.max("snapshot_date")).first()[0]
+    later = last + dt.timedelta(days=7)
+    # a made-up later week in which the FG list is empty
+    weeks = scopes.select("book", F.col("snapshot_date").alias("week")).unionByName(
+        spark.createDataFrame([("FG", later)], "book string, week date"))
+    view = publish.merge_weeks_into_history(spark, scopes, f"{scratch}/h", weeks)
+    fg_latest = view.where((F.col("book") == "FG") & F.col("in_latest")).count()
+    rm_latest = view.where((F.col("book") == "RM") & F.col("in_latest")).count()
+    assert fg_latest == 0 and rm_latest > 0
+    again = publish.merge_weeks_into_history(spark, scopes, f"{scratch}/h", weeks)
+    assert rows(again.toPandas()) == rows(view.toPandas())
