@@ -15,7 +15,7 @@ from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import analysis, health, history, publish, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources import sheets
-from shelfscope.sources.sinks import safe_name, shared_work_dir
+from shelfscope.sources.sinks import ensure_checkpoint_dir, safe_name, shared_work_dir
 from shelfscope.sources.tables import open_extracts
 
 
@@ -329,10 +329,19 @@ def review_scope_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def publish_review_scopes(spark: SparkSession, root: str, output: str) -> None:
-    """Write all four review lists for every week, partitioned by week."""
+    """Write all four review lists for every week, partitioned by week.
+
+    Both source-built lists come from one aggregation over the shared
+    sources, checkpointed to the shared folder and split by book.
+    """
     x = open_extracts(spark, root)
-    publish.publish_scope(fg_review_scope(spark, root), f"{output}/fg_review_scope")
-    publish.publish_scope(rm_review_scope(spark, root), f"{output}/rm_review_scope")
+    ensure_checkpoint_dir(spark)
+    both = history.book_scopes(x).checkpoint()
+    for book, name in (("FG", "fg_review_scope"), ("RM", "rm_review_scope")):
+        scope = both.where(F.col("book") == book).select(
+            "snapshot_date", F.col("site").alias("location"), "item", "ref", "reason"
+        )
+        publish.publish_scope(scope, f"{output}/{name}")
     publish.publish_scope(health.fg_health_scope(x.fg_health_report, x.fg_item_status),
                           f"{output}/fg_health_scope", "report_date")
     publish.publish_scope(health.rm_health_scope(x.rm_health_report, x.rm_item_status),

@@ -136,6 +136,9 @@ def test_all_review_lists_publish_by_week(spark, small, scratch):
                        ("fg_health_scope", "report_date"), ("rm_health_scope", "report_date")):
         written = spark.read.parquet(f"{scratch}/{name}")
         assert week in written.columns and written.count() > 0
+    fg_written = spark.read.parquet(f"{scratch}/fg_review_scope").select(
+        "snapshot_date", "location", "item", "ref", "reason")
+    assert rows(fg_written.toPandas()) == rows(jobs.fg_review_scope(spark, small).toPandas())
 
 
 def test_date_partitioned_extracts_read_the_same_and_prune(spark, small, scratch):
