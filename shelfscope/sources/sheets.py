@@ -135,14 +135,14 @@ def sheet_header_map(grid: DataFrame) -> DataFrame:
     )
 
 
-def quarantine_bad_sheets(grid: DataFrame) -> DataFrame:
+def quarantine_bad_sheets(grid: DataFrame, heads: DataFrame | None = None) -> DataFrame:
     """Sheets missing a required column, with the names missing and the data rows they hold.
 
     Data rows are the non-empty rows after the header (the open-order totals
     row excluded), so they follow from the sheet's non-empty row count and
     need no second look at the rows themselves.
     """
-    heads = sheet_header_map(grid).where(F.size("missing") > 0)
+    heads = (heads if heads is not None else sheet_header_map(grid)).where(F.size("missing") > 0)
     header_rank = _banner_count(F.col("layout")) + 1
     after_header = F.col("_nonempty_rows") - header_rank
     totals = F.when(F.col("layout").isin(*TOTALS_ROW) & (after_header > 0), 1).otherwise(0)
@@ -170,13 +170,14 @@ def cell(name: str) -> Column:
 
 
 def load_layout(grid: DataFrame, layout: str, columns: list[tuple[str, str]],
-                sheets: tuple[str, ...] | None = None) -> DataFrame:
+                sheets: tuple[str, ...] | None = None, heads: DataFrame | None = None) -> DataFrame:
     """Typed data rows of complete sheets of one layout.
 
     `columns` lists (output name, kind) with kind 'text', 'quantity' or
     'month'; sheets missing a required name give no rows.
     """
-    heads = sheet_header_map(grid).where((F.col("layout") == layout) & (F.size("missing") == 0))
+    heads = heads if heads is not None else sheet_header_map(grid)
+    heads = heads.where((F.col("layout") == layout) & (F.size("missing") == 0))
     if sheets is not None:
         heads = heads.where(F.col("sheet_name").isin(*sheets))
     rows = _data_rows(grid, heads)
@@ -191,28 +192,28 @@ def load_layout(grid: DataFrame, layout: str, columns: list[tuple[str, str]],
     return rows.select(*out)
 
 
-def load_open_order_sheets(grid: DataFrame) -> DataFrame:
-    return load_layout(grid, "open_orders", [
+def load_open_order_sheets(grid: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    return load_layout(grid, "open_orders", heads=heads, columns=[
         ("location", "text"), ("product_label_sku", "text"), ("oo_cases", "quantity"),
         ("b_t_open_order_cases", "quantity"),
     ])
 
 
-def load_forecast_sheets(grid: DataFrame) -> DataFrame:
-    return load_layout(grid, "forecast", [
+def load_forecast_sheets(grid: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    return load_layout(grid, "forecast", heads=heads, columns=[
         ("forecast_month_year_id", "month"), ("location_no", "text"), ("product_label_sku_code", "text"),
         ("adjusted_forecast_cases", "quantity"),
     ])
 
 
-def load_label_stock_sheets(grid: DataFrame) -> DataFrame:
-    return load_layout(grid, "label_stock", [
+def load_label_stock_sheets(grid: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    return load_layout(grid, "label_stock", heads=heads, columns=[
         ("bp", "text"), ("item_number", "text"), ("mpf", "text"), ("on_hand", "quantity"),
     ])
 
 
-def load_inventory_sheets(grid: DataFrame) -> DataFrame:
-    rows = load_layout(grid, "inventory", [
+def load_inventory_sheets(grid: DataFrame, heads: DataFrame | None = None) -> DataFrame:
+    rows = load_layout(grid, "inventory", heads=heads, columns=[
         ("location", "text"), ("campus_no", "text"), ("item", "text"), ("current_inventory_balance", "quantity"),
     ], sheets=tuple(INVENTORY_SITE))
     site = F.when(F.col("sheet_name") == "FG", F.col("location")).otherwise(F.col("campus_no"))
@@ -242,9 +243,9 @@ def write_loaded(rows: DataFrame, path: str, extra_partitions: tuple[str, ...] =
     )
 
 
-def write_quarantine(grid: DataFrame, path: str) -> None:
+def write_quarantine(grid: DataFrame, path: str, heads: DataFrame | None = None) -> None:
     (
-        quarantine_bad_sheets(grid)
+        quarantine_bad_sheets(grid, heads)
         .withColumn("source_file", source_file_id(F.col("file_path")))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -268,11 +269,13 @@ def ingest_all(grid: DataFrame, out_root: str) -> None:
     Writes `<out_root>/<layout>` partitioned by snapshot date (and sheet for
     inventory workbooks) and source workbook, and `<out_root>/quarantine`
     for sheets missing a required column.  Reloading a workbook replaces
-    exactly its own rows.  The grid is checkpointed first so the five
-    writes do not each re-read and re-decode the workbooks.
+    exactly its own rows.  The grid and its header map (one row per sheet)
+    are checkpointed first, so the five writes neither re-decode the
+    workbooks nor search the headers again.
     """
     ensure_checkpoint_dir(grid.sparkSession)
     grid = grid.checkpoint()
+    heads = sheet_header_map(grid).checkpoint()
     for layout, (loader, extra) in LOADERS.items():
-        write_loaded(loader(grid), f"{out_root}/{layout}", extra)
-    write_quarantine(grid, f"{out_root}/quarantine")
+        write_loaded(loader(grid, heads=heads), f"{out_root}/{layout}", extra)
+    write_quarantine(grid, f"{out_root}/quarantine", heads)
