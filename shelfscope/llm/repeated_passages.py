@@ -4,8 +4,8 @@ Every byte that a repeated string of LENGTH bytes covers is removed.  To compare
 what can be equal, each such window of a text is named by its anchor, the run of GRAM
 bytes in it with the least hash: equal windows have equal anchors at equal places.
 Neighbouring windows with one anchor form a piece.  Pieces that occur twice as a whole
-are repeated.  The others that share an anchor with a different piece are compared by
-merging the Burrows-Wheeler transforms of their texts.  Anchors with more different
+are repeated.  The others that share an anchor, and half a window beside it, with a
+different piece are compared by merging the Burrows-Wheeler transforms of their texts.  Anchors with more different
 pieces than CROWD, which would not fit one task, compare digests of their windows.
 
 Defined results: texts are UTF-8 bytes, null counts as empty; windows never cross
@@ -14,7 +14,10 @@ texts.  Repeated rows are repeated text, and removed.  Other columns are not rea
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +39,8 @@ STARTS_AT_ONCE = 1 << 20
 PLACE_BITS = np.uint64(24)
 
 
-def pieces(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(anchor, first start, number of starts) of the pieces of a text, in parts."""
+def pieces(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, ...]]:
+    """(anchor, first start, number of starts, bytes from there to the anchor) of the pieces of a text, in parts."""
     data = np.frombuffer(text, np.uint8)
     for begin in range(0, len(data) - length + 1, STARTS_AT_ONCE):
         hashes = data[begin : begin + STARTS_AT_ONCE + length - 1].astype(np.uint64) + np.uint64(1)
@@ -55,7 +58,8 @@ def pieces(text: bytes, length: int = LENGTH) -> Iterator[tuple[np.ndarray, np.n
         if width < span:
             least = np.minimum(least[: width - span], least[span - width :])
         first = np.flatnonzero(np.concatenate(([True], least[1:] != least[:-1])))
-        yield (least[first] >> PLACE_BITS).astype(np.int64), first + begin, np.diff(first, append=len(least))
+        lead = (least[first] & np.uint64((1 << 24) - 1)).astype(np.int64) - first
+        yield (least[first] >> PLACE_BITS).astype(np.int64), first + begin, np.diff(first, append=len(least)), lead
 
 
 def _named_texts(docs: DataFrame) -> DataFrame:
@@ -64,28 +68,48 @@ def _named_texts(docs: DataFrame) -> DataFrame:
 
 
 def cut(docs: DataFrame, length: int) -> DataFrame:
-    """(key, anchor, shape, start, n) of all pieces; pieces of one shape are equal."""
+    """(key, anchor, shape, start, n, lead) of all pieces; pieces of one shape are equal."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = memoryview(text.as_buffer())
-                for anchor, start, n in pieces(text, length):
+                for anchor, start, n, lead in pieces(text, length):
                     shape = [digest(text[a : a + k + length - 1]) for a, k in zip(start.tolist(), n.tolist())]
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(len(n), key)), pa.array(anchor), pa.array(np.array(shape, np.uint64).view(np.int64)),
-                         pa.array(start.astype(np.int64)), pa.array(n.astype(np.int32))], ["key", "anchor", "shape", "start", "n"])
+                         pa.array(start.astype(np.int64)), pa.array(n.astype(np.int16)), pa.array(lead.astype(np.int16))],
+                        ["key", "anchor", "shape", "start", "n", "lead"])
 
-    return _named_texts(docs).select("key", "text").mapInArrow(run, "key long, anchor long, shape long, start long, n int")
+    return _named_texts(docs).select("key", "text").mapInArrow(run, "key long, anchor long, shape long, start long, n short, lead short")
+
+
+def _comparable(group: list[tuple], length: int) -> list[tuple]:
+    """The parts of one anchor's pieces (key, start, text, alone, lead) that may hold equal windows.
+
+    A window holds half a length of text before the anchor, or else after it.  Only
+    the windows whose half stands in another piece as well are kept.
+    """
+    half = (length - GRAM) // 2
+    before = Counter(text[lead - half : lead + GRAM] for _, _, text, _, lead in group if lead >= half)
+    after = Counter(text[lead : lead + length - half + 1] for _, _, text, _, lead in group)
+    kept = []
+    for key, start, text, alone, lead in group:
+        split = max(0, lead - half + 1)  # windows that start before it hold the half before the anchor
+        first = 0 if split and before[text[lead - half : lead + GRAM]] > 1 else split
+        last = len(text) if after[text[lead : lead + length - half + 1]] > 1 else split + length - 1
+        if last - first >= length:
+            kept.append((key, start + first, text[first:last], alone))
+    return kept
 
 
 def _merge(rows: DataFrame, length: int) -> DataFrame:
-    """(key, start) of the repeated windows of pieces (anchor, key, start, text, alone)."""
+    """(key, start) of the repeated windows of pieces (anchor, key, start, text, alone, lead)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple] = []
-        size, last = 0, None
+        size = 0
 
         def found() -> pa.RecordBatch:
             starts = repeated_starts([text for _, _, text, _ in held], length)
@@ -94,17 +118,18 @@ def _merge(rows: DataFrame, length: int) -> DataFrame:
             return pa.RecordBatch.from_arrays(
                 [pa.array(keys), pa.array(np.concatenate([at for _, at in wanted] or [np.zeros(0, np.int64)]))], ["key", "start"])
 
-        for batch in batches:
-            for anchor, *piece in zip(*(batch.column(i).to_pylist() for i in range(5))):
-                if anchor != last and size > MERGED_BYTES:
-                    yield found()
-                    held, size = [], 0
-                held.append(tuple(piece))
-                size, last = size + len(piece[2]), anchor
+        every = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for _, group in groupby(every, key=itemgetter(0)):
+            part = _comparable([row[1:] for row in group], length)
+            held += part
+            size += sum(len(text) for _, _, text, _ in part)
+            if size > MERGED_BYTES:
+                yield found()
+                held, size = [], 0
         if held:
             yield found()
 
-    return rows.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "start", "text", "alone").mapInArrow(run, "key long, start long")
+    return rows.repartition("anchor").sortWithinPartitions("anchor").select("anchor", "key", "start", "text", "alone", "lead").mapInArrow(run, "key long, start long")
 
 
 def _compare_digests(rows: DataFrame, length: int) -> DataFrame:
@@ -130,7 +155,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     path = new_folder(spark, "pieces")
     cut(docs, length).write.parquet(path)
     every = spark.read.parquet(path)
-    shapes = every.groupBy("anchor", "shape").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "n")).alias("one"))
+    shapes = every.groupBy("anchor", "shape").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "n", "lead")).alias("one"))
     shared = shapes.groupBy("anchor").agg(F.count(F.lit(1)).alias("shapes")).where("shapes > 1")
     whole = every.join(shapes.where("copies > 1").select("anchor", "shape"), ["anchor", "shape"]).select("key", "start", "n")
     unsure = shapes.join(shared, "anchor").select(
@@ -138,7 +163,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     )
     texts = _named_texts(docs).select("key", "text")
     rows = unsure.join(texts, "key").select(
-        "anchor", "key", "start", F.expr(f"substring(text, start + 1, n + {length - 1})").alias("text"), "alone", "crowded"
+        "anchor", "key", "start", "lead", F.expr(f"substring(text, start + 1, n + {length - 1})").alias("text"), "alone", "crowded"
     ).checkpoint()
     single = _merge(rows.where("NOT crowded"), length).unionByName(_compare_digests(rows.where("crowded"), length))
     return whole.unionByName(single.withColumn("n", F.lit(1)))
