@@ -36,6 +36,8 @@ CROWD = 5000
 MERGED_BYTES = 1 << 20
 #: Windows of a text that are looked at in one go.
 STARTS_AT_ONCE = 1 << 20
+#: Pieces that a task hands on together.
+PIECES_AT_ONCE = 50_000
 PLACE_BITS = np.uint64(24)
 
 
@@ -72,16 +74,28 @@ def cut(docs: DataFrame, length: int) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         digest = xxhash.xxh3_64_intdigest
+        parts: list[tuple[np.ndarray, ...]] = []
+        held = 0
+
+        def found() -> pa.RecordBatch:
+            columns = [np.concatenate(c) for c in zip(*parts)]
+            return pa.RecordBatch.from_arrays([pa.array(c.astype(t)) for c, t in zip(columns, types)], names)
+
         for batch in batches:
             for key, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 text = memoryview(text.as_buffer())
                 for anchor, start, n, lead in pieces(text, length):
-                    shape = [digest(text[a : a + k + length - 1]) for a, k in zip(start.tolist(), n.tolist())]
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(n), key)), pa.array(anchor), pa.array(np.array(shape, np.uint64).view(np.int64)),
-                         pa.array(start.astype(np.int64)), pa.array(n.astype(np.int16)), pa.array(lead.astype(np.int16))],
-                        ["key", "anchor", "shape", "start", "n", "lead"])
+                    shape = (digest(text[a:b]) for a, b in zip(start.tolist(), (start + n + length - 1).tolist()))
+                    parts.append((np.full(len(n), key), anchor, np.fromiter(shape, np.uint64, len(n)).view(np.int64), start, n, lead))
+                    held += len(n)
+                    if held >= PIECES_AT_ONCE:
+                        yield found()
+                        parts, held = [], 0
+        if parts:
+            yield found()
 
+    names = ["key", "anchor", "shape", "start", "n", "lead"]
+    types = [np.int64, np.int64, np.int64, np.int64, np.int16, np.int16]
     return _named_texts(docs).select("key", "text").mapInArrow(run, "key long, anchor long, shape long, start long, n short, lead short")
 
 
