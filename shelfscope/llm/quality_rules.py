@@ -81,7 +81,10 @@ def _bucket(*hashes: str) -> str:
 
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row holding log(trusted / corpus) of every bucket, add-one smoothed.
+    """One row holding log(trusted / corpus) of every bucket.
+
+    The trusted counts are smoothed towards the corpus, by one count for an average
+    bucket, so that few trusted documents leave the ratios near zero.
 
     `docs` has doc_id and text, `trusted` the doc_id of trusted documents.  Of
     those at most TRUSTED_DOCUMENTS are used, by lowest hash, which bounds the
@@ -107,8 +110,8 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"),
         F.array_sort(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("counts"),
     ).select(F.expr(f"""
-        transform(counts, c -> if(all_target = 0, 0D,
-            ln((c.target + 1D) / (all_target + {BUCKETS})) - ln((c.corpus + 1D) / (all_corpus + {BUCKETS}))))
+        transform(counts, c -> if(all_target = 0 OR c.corpus = 0, 0D,
+            ln((c.target + {BUCKETS} * (c.corpus / all_corpus)) / (all_target + {BUCKETS}) / (c.corpus / all_corpus))))
     """).alias("weights"))
 
 
