@@ -33,19 +33,17 @@ def clean_name(col: ColumnLike) -> Column:
 def clean_names(cells: ColumnLike) -> Column:
     """Clean a whole header row (an array of cells) into unique names, in column order.
 
-    An empty result becomes 'x' followed by the 1-based position; a name seen
-    earlier in the row gets '_2', '_3' and so on, counting its earlier
-    occurrences.  Runs as one array expression per header row.
+    An empty result becomes 'x' followed by the 1-based position.  A name that
+    is taken already gets the first free one of '_2', '_3' and so on.
     """
-    base = F.transform(
+    cleaned = F.transform(
         as_column(cells),
-        lambda c, i: F.when(clean_name(c) == "", F.concat(F.lit("x"), (i + 1).cast("string"))).otherwise(clean_name(c)),
+        lambda c, i: F.transform(F.array(clean_name(c)), lambda n: F.when(n == "", F.concat(F.lit("x"), (i + 1).cast("string"))).otherwise(n))[0],
     )
 
-    def earlier(x, i):
-        return F.size(F.filter(F.slice(base, F.lit(1), i), lambda y: y == x))
+    def add(taken, name):
+        numbered = F.transform(F.sequence(F.lit(2), F.size(taken) + 2), lambda k: F.concat_ws("_", name, k.cast("string")))
+        free = F.filter(numbered, lambda n: ~F.array_contains(taken, n))[0]
+        return F.concat(taken, F.array(F.when(F.array_contains(taken, name), free).otherwise(name)))
 
-    return F.transform(
-        base,
-        lambda x, i: F.when(earlier(x, i) == 0, x).otherwise(F.concat_ws("_", x, (earlier(x, i) + 1).cast("string"))),
-    )
+    return F.aggregate(cleaned, F.array().cast("array<string>"), add)

@@ -2,8 +2,9 @@
 
 Spreadsheet extracts carry every quantity as text: '12', ' 30  ', '-3', '0.0',
 but also '', 'NaN', 'n/a', '#N/A', '1,250' and null.  A quantity is the text
-with surrounding spaces removed, read as a plain decimal number; anything else
-is null.  Values are read as exact decimals so that sums do not depend on the
+with surrounding white space removed, read as a plain decimal number; anything
+else is null.  A number too large for the exact type fails the run: a balance that
+silently became null would drop out of the lists.  Values are read as exact decimals so that sums do not depend on the
 order rows reach an aggregate (floating-point totals can land either side of
 zero for balances that net to nothing).
 """
@@ -19,13 +20,21 @@ from shelfscope.functions.columns import ColumnLike, as_column
 # Plain decimal text: optional sign, digits with an optional fraction.
 DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 
-# Exact type quantities are read as and summed in.
-QUANTITY_TYPE = DecimalType(38, 10)
+# Exact type quantities are read as.  Six digits are left free, so that adding columns and
+# summing rows keeps all ten decimals.
+QUANTITY_TYPE = DecimalType(32, 10)
+
+WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
+
+
+def trimmed_cell(c: Column) -> Column:
+    """The cell's text without white space around it."""
+    return F.trim(c.cast("string"), F.lit(WHITE_SPACE))
 
 
 def is_readable(col: ColumnLike) -> Column:
     """True when the cell is non-null and its trimmed text is a decimal number."""
-    return F.coalesce(F.trim(as_column(col)).rlike(DECIMAL_TEXT), F.lit(False))
+    return F.coalesce(trimmed_cell(as_column(col)).rlike(DECIMAL_TEXT), F.lit(False))
 
 
 def quantity(col: ColumnLike) -> Column:
@@ -34,8 +43,13 @@ def quantity(col: ColumnLike) -> Column:
     Typed numeric columns pass through as decimals (NaN becomes null).
     """
     c = as_column(col)
-    text = F.trim(c.cast("string"))
-    return F.when(text.rlike(DECIMAL_TEXT), text.try_cast(QUANTITY_TYPE))
+    typed = F.typeof(c).isin("double", "float")
+    finite = ~F.isnan(c.try_cast("double")) & (F.abs(c.try_cast("double")) != float("inf"))
+    text = trimmed_cell(c)
+    too_large = F.raise_error(F.concat(F.lit("quantity out of range: "), text)).cast(QUANTITY_TYPE)
+    return F.when(typed, F.when(finite, F.coalesce(c.try_cast(QUANTITY_TYPE), too_large))).when(
+        text.rlike(DECIMAL_TEXT), F.coalesce(text.try_cast(QUANTITY_TYPE), too_large)
+    )
 
 
 def quantity_or_zero(col: ColumnLike) -> Column:
@@ -43,17 +57,6 @@ def quantity_or_zero(col: ColumnLike) -> Column:
     return F.coalesce(quantity(col), F.lit(0).cast(QUANTITY_TYPE))
 
 
-def strict_sum(value: ColumnLike) -> Column:
-    """Aggregate: sum of the values, null as soon as any value of the group is null.
-
-    A spreadsheet total over a column with a blank cell is blank; Spark's `sum`
-    would skip the blank instead.  Decomposes into partial aggregates (count and
-    sum), so it pre-aggregates map-side like a plain sum.
-    """
-    v = as_column(value)
-    return F.when(F.count(F.lit(1)) == F.count(v), F.sum(v))
-
-
 def as_double(col: ColumnLike) -> Column:
     """Present an exact total as a double at the edge of a result."""
     return as_column(col).cast("double")

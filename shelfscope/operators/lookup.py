@@ -1,7 +1,7 @@
 """Small lookups joined onto large tables.
 
-A lookup is broadcast only after its size has been checked; beyond the bound
-the join is left to the planner (shuffle join, adaptive execution).
+The planner knows a lookup's size from its files: it broadcasts a small one and
+shuffles a large one, so the joins carry no hints.
 """
 
 from __future__ import annotations
@@ -11,21 +11,6 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.text import canonical_id
 
-# Largest lookup, in rows, that is shipped whole to every task.
-BROADCAST_ROW_LIMIT = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark `df` for broadcast when it holds at most `row_limit` rows.
-
-    The check counts the rows (one small job over the lookup), so the broadcast
-    side never grows with the fact tables unnoticed.
-    """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
-
-
 def campus_lookup(site_campus: DataFrame) -> DataFrame:
     """Distinct (site, campus) pairs of the site lookup, both as canonical text.
 
@@ -42,15 +27,10 @@ def campus_lookup(site_campus: DataFrame) -> DataFrame:
     )
 
 
-def prepared_campus_lookup(site_campus: DataFrame) -> DataFrame:
-    """The campus lookup, size-checked and marked for broadcast when small."""
-    return bounded_broadcast(campus_lookup(site_campus))
-
-
 def roll_up_to_campus(df: DataFrame, site_col: str, lookup: DataFrame) -> DataFrame:
     """Attach every campus of the row's site (null when the site is unmapped).
 
-    `lookup` comes from `prepared_campus_lookup`.  A site with several lookup
+    `lookup` comes from `campus_lookup`.  A site with several lookup
     rows yields one row per distinct campus.
     """
     return df.join(lookup, df[site_col] == lookup["site"], "left").drop(lookup["site"])

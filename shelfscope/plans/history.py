@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfscope.functions.quantity import quantity
 from shelfscope.functions.text import FG_ITEM_SHAPE, RM_ITEM_SHAPE, canonical_id, has_shape, make_ref, trimmed
-from shelfscope.operators.lookup import prepared_campus_lookup
+from shelfscope.operators.lookup import campus_lookup
 from shelfscope.operators.rules import first_reason, positive, rule_set, union_inputs
 from shelfscope.operators.weeks import book_calendar_rows, week_at, week_index
 from shelfscope.plans import finished_goods as fg
@@ -39,7 +39,7 @@ def _book_inputs(x: Extracts) -> DataFrame:
         F.when(is_fg, trimmed("item")).otherwise(canonical_id("item")).alias("item"),
         F.lit(1).alias("stock_line"), quantity("current_inventory_balance").alias("stock_qty"),
     )
-    lookup = prepared_campus_lookup(x.site_campus)
+    lookup = campus_lookup(x.site_campus)
     fg_shape = has_shape("item_number", FG_ITEM_SHAPE)
     rm_listed = F.col("mpf_or_line").isin(*rm.RM_CLASSES) & has_shape("item_number", RM_ITEM_SHAPE)
     listed = x.exception_report.where(fg_shape | rm_listed).select(

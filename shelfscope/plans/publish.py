@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import health, history
 from shelfscope.plans import raw_materials as rm
-from shelfscope.sources.sinks import VersionedTable, ensure_checkpoint_dir, path_exists, write_partitions
+from shelfscope.sources.sinks import VersionedTable, ensure_checkpoint_dir, inputs_version, path_exists, replace_partition, write_partitions
 from shelfscope.sources.tables import Extracts, open_extracts
 
 BOOKS = ("FG", "RM", "FG_HEALTH", "RM_HEALTH")
@@ -85,7 +85,7 @@ def weekly_review_run(spark: SparkSession, root: str, output: str, run_date: dt.
     """Build, write and return the four review lists of one week.
 
     Written layout: `<output>/<book>/week=<date>/` for each list and
-    `<output>/_finished/<book>/week=<date>/` as the restart record.  Returns
+    `<output>/_finished/<book>/week=<date>/inputs=<version>/` as the restart record.  Returns
     (book, run_date, ref), one row per distinct book and ref.
     """
     x = open_extracts(spark, root)
@@ -93,7 +93,8 @@ def weekly_review_run(spark: SparkSession, root: str, output: str, run_date: dt.
     day = run_date or latest_snapshot(x)
     if day is None:
         raise ValueError("no snapshot date found in inventory_lines")
-    pending = [b for b in BOOKS if not path_exists(spark, f"{_finished(output, b, day)}/_SUCCESS")]
+    version = inputs_version(spark, [x.table(name) for name in WEEKLY_SOURCES])
+    pending = [b for b in BOOKS if not path_exists(spark, f"{_finished(output, b, day, version)}/_SUCCESS")]
     week = OneWeek(x, day)
     lists = {}
     if "FG" in pending or "RM" in pending:
@@ -105,15 +106,16 @@ def weekly_review_run(spark: SparkSession, root: str, output: str, run_date: dt.
             scope = lists[book].where(F.col("book") == book)
         else:
             scope = book_scope(week, book, day)
-        publish_scope(scope.select(F.lit(day).alias("week"), "ref"), f"{output}/{book}", "week")
+        replace_partition(scope.select("ref"), f"{output}/{book}", "week", day.isoformat())
         spark.createDataFrame([(book, day)], "book string, week date").write.mode("overwrite").parquet(
-            _finished(output, book, day)
+            _finished(output, book, day, version)
         )
     return written_run(spark, output, day)
 
 
-def _finished(output: str, book: str, day: dt.date) -> str:
-    return f"{output}/_finished/{book}/week={day.isoformat()}"
+def _finished(output: str, book: str, day: dt.date, version: str) -> str:
+    """Where a finished list is recorded; corrected extracts have another version and are built anew."""
+    return f"{output}/_finished/{book}/week={day.isoformat()}/inputs={version}"
 
 
 def written_run(spark: SparkSession, output: str, day: dt.date) -> DataFrame:

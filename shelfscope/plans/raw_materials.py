@@ -34,7 +34,7 @@ from shelfscope.functions.text import (
     split_piece,
     trimmed,
 )
-from shelfscope.operators.lookup import bounded_broadcast, mapped_sites, prepared_campus_lookup, roll_up_to_campus
+from shelfscope.operators.lookup import mapped_sites, campus_lookup, roll_up_to_campus
 from shelfscope.operators.rules import first_reason, positive, union_inputs
 
 KEY = ["snapshot_date", "campus", "item"]
@@ -75,7 +75,7 @@ def demand_total(months: list[str] = DEMAND_MONTHS) -> Column:
     """Exact six-month total of one row, null when any month is missing."""
     total = None
     for m in months:
-        v = F.col(m).try_cast(QUANTITY_TYPE)
+        v = quantity(m)
         total = v if total is None else total + v
     return total
 
@@ -124,7 +124,7 @@ def rule_measures(
     inputs = []
     lookup = None
     if label_onhand is not None or exception_report is not None:
-        lookup = prepared_campus_lookup(site_campus)
+        lookup = campus_lookup(site_campus)
     if inventory_lines is not None:
         inputs.append(stock_rows(inventory_lines))
     if label_onhand is not None:
@@ -254,7 +254,7 @@ def label_stock_campus_rollup(label_onhand: DataFrame, site_campus: DataFrame) -
         "mpf",
         quantity("on_hand").alias("_qty"),
     )
-    rolled = roll_up_to_campus(rows, "_site", prepared_campus_lookup(site_campus))
+    rolled = roll_up_to_campus(rows, "_site", campus_lookup(site_campus))
     return rolled.groupBy("snapshot_date", "campus", "item", "mpf").agg(
         as_double(F.sum("_qty")).alias("on_hand"), F.count(F.lit(1)).alias("lines")
     )
@@ -298,7 +298,7 @@ def unmapped_locations(label_onhand, exception_report, inventory_lines, site_cam
             F.lit("inventory_lines").alias("source"), "snapshot_date", canonical_id("location").alias("location")
         ),
     ])
-    known = bounded_broadcast(mapped_sites(site_campus))
+    known = mapped_sites(site_campus)
     unmapped = sites.join(known, sites["location"] == known["site"], "left_anti")
     return unmapped.groupBy("source", "snapshot_date", "location").agg(F.count(F.lit(1)).alias("rows"))
 

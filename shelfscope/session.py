@@ -29,21 +29,28 @@ RECOMMENDED = {
 
 def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 * 1024 ** 2) -> int:
     """Initial shuffle partitions for an input size; adaptive execution coalesces from there."""
-    return max(200, min(100_000, -(-input_bytes // target_bytes)))
+    return max(200, -(-input_bytes // target_bytes))
 
 
-def tune(spark: SparkSession, input_bytes: int | None = None, checkpoint_dir: str | None = None) -> SparkSession:
-    """Apply the recommended settings where the session has not set them.
+def session(builder: SparkSession.Builder, checkpoint_dir: str) -> SparkSession:
+    """The builder's session, with a folder for checkpoints and results.
 
-    `checkpoint_dir` is used only when `spark.checkpoint.dir` is unset (as on
-    a laptop); a cluster names its shared folder itself.
+    A cluster names its shared folder in `spark.checkpoint.dir` itself.  Where it
+    does not, as on a laptop, the session starts again with `checkpoint_dir`,
+    because Spark takes this setting only at its start.
     """
+    spark = builder.getOrCreate()
+    if not spark.conf.get("spark.checkpoint.dir", None):
+        spark.stop()
+        spark = builder.config("spark.checkpoint.dir", checkpoint_dir).getOrCreate()
+    return spark
+
+
+def tune(spark: SparkSession, input_bytes: int | None = None) -> SparkSession:
+    """Apply the recommended settings where the session has not set them."""
     for key, value in RECOMMENDED.items():
         if spark.conf.get(key, None) in (None, ""):
             spark.conf.set(key, value)
     if input_bytes is not None:
         spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions_for(input_bytes)))
-    if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
-        spark.conf.set("spark.checkpoint.dir", checkpoint_dir)
-        spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark

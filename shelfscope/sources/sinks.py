@@ -12,6 +12,7 @@ current table.
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,21 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     )
 
 
+def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None:
+    """Replace one partition by `df`, which lacks the partition column; without rows the partition is empty."""
+    df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
+
+
+def inputs_version(spark: SparkSession, tables: list[DataFrame]) -> str:
+    """A digest of the tables' files, their sizes and times: it changes when an extract is corrected."""
+    files = []
+    for name in sorted({f for df in tables for f in df.inputFiles()}):
+        p, fs = _fs(spark, name)
+        status = fs.getFileStatus(p)
+        files.append(f"{name} {status.getLen()} {status.getModificationTime()}")
+    return hashlib.sha256("\n".join(files).encode()).hexdigest()[:16]
+
+
 def shared_work_dir(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and written results."""
     value = spark.conf.get("spark.checkpoint.dir", None)
@@ -65,7 +81,8 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
 
 def safe_name(text: str) -> str:
     """A folder name derived from arbitrary text (such as a source path)."""
-    return re.sub(r"[^A-Za-z0-9._-]+", "_", text).strip("_") or "default"
+    readable = re.sub(r"[^A-Za-z0-9._-]+", "_", text).strip("_") or "default"
+    return f"{readable}-{hashlib.sha256(text.encode()).hexdigest()[:8]}"
 
 
 class VersionedTable:

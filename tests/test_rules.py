@@ -4,9 +4,12 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from shelfscope.functions.months import horizon_last, in_horizon, month_id
 from shelfscope.functions.names import clean_name
-from shelfscope.functions.quantity import quantity, strict_sum
+from shelfscope.functions.quantity import quantity
+from shelfscope.functions.names import clean_names
 from shelfscope.functions.text import canonical_id, make_ref, piece_count, split_piece
 from shelfscope.operators.repeat import repeat_rows
 from shelfscope.plans import finished_goods as fg
@@ -30,10 +33,24 @@ def test_quantity_rule(spark):
     assert got == [12.0, 12.5, -3.0, 30.0, 0.0, None, None, None, None, None, None, None, None, None]
 
 
-def test_strict_sum_voids_on_any_null(spark):
-    df = spark.createDataFrame([("a", 5.0), ("a", None), ("b", 5.0), ("b", -2.0)], "k string, v double")
-    got = dict(df.groupBy("k").agg(strict_sum("v").alias("s")).collect())
-    assert got == {"a": None, "b": 3.0}
+def test_numbers_keep_their_size_and_decimals(spark):
+    typed = spark.createDataFrame([(12345678.0,), (0.0005,), (float("nan"),), (None,)], "c double")
+    assert [r[0] for r in typed.select(quantity("c").cast("string")).collect()] == [
+        "12345678.0000000000", "0.0005000000", None, None]
+    padded = spark.createDataFrame([("5\t",), ("\n 7",)], "c string")
+    assert [r[0] for r in padded.select(quantity("c").cast("int")).collect()] == [5, 7]
+    months = spark.createDataFrame([(0.0000004, 0.0, 0.0, 0.0, 0.0, 0.0)], [f"mon_{m}_dep_demand" for m in "abcdef"])
+    assert months.select(rm.demand_total() > 0).first()[0]
+
+
+def test_a_number_out_of_range_fails_the_run(spark):
+    with pytest.raises(Exception, match="out of range"):
+        spark.createDataFrame([("9" * 30,)], "c string").select(quantity("c")).collect()
+
+
+def test_header_names_stay_unique(spark):
+    got = spark.createDataFrame([(["OO Cases", "OO Cases", "OO Cases 2", None],)], "c array<string>").select(clean_names("c")).first()[0]
+    assert got == ["oo_cases", "oo_cases_2", "oo_cases_2_2", "x4"]
 
 
 def test_id_rule_and_refs(spark):

@@ -19,7 +19,7 @@ def test_tune_keeps_settings_the_cluster_made(spark):
 def test_shuffle_partitions_scale_with_input():
     assert shuffle_partitions_for(10 ** 9) == 200
     assert shuffle_partitions_for(10 * 1024 ** 4) == 40_960
-    assert shuffle_partitions_for(100 * 1024 ** 4) == 100_000
+    assert shuffle_partitions_for(100 * 1024 ** 4) == 409_600
 
 
 def test_validation_names_missing_columns(spark, data_dir, scratch):
