@@ -145,5 +145,6 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents that pass the rules, with all their columns."""
-    verdicts = score_documents(docs, trusted_documents(spark, folder))
-    return docs.join(verdicts.where("kept").select("doc_id"), "doc_id", "left_semi")
+    # checkpointed, because a filter above the scores would be pushed down and compute them anew for every word
+    verdicts = score_documents(docs, trusted_documents(spark, folder)).select("doc_id", "kept").checkpoint()
+    return docs.join(verdicts.where("kept"), "doc_id", "left_semi")
