@@ -171,14 +171,17 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     every = spark.read.parquet(path)
     shapes = every.groupBy("anchor", "shape").agg(F.count(F.lit(1)).alias("copies"), F.min(F.struct("key", "start", "n", "lead")).alias("one"))
     shared = shapes.groupBy("anchor").agg(F.count(F.lit(1)).alias("shapes")).where("shapes > 1")
-    whole = every.join(shapes.where("copies > 1").select("anchor", "shape"), ["anchor", "shape"]).select("key", "start", "n")
-    unsure = shapes.join(shared, "anchor").select(
+    marked = shapes.join(shared, "anchor", "left").where("copies > 1 OR shapes > 1").checkpoint()
+    whole = every.join(marked.where("copies > 1").select("anchor", "shape"), ["anchor", "shape"]).select("key", "start", "n")
+    unsure = marked.where("shapes > 1").select(
         "anchor", "one.*", (F.col("copies") == 1).alias("alone"), (F.col("shapes") > CROWD).alias("crowded")
     )
     texts = _named_texts(docs).select("key", "text")
-    rows = unsure.join(texts, "key").select(
+    slices = new_folder(spark, "slices")
+    unsure.join(texts, "key").select(
         "anchor", "key", "start", "lead", F.expr(f"substring(text, start + 1, n + {length - 1})").alias("text"), "alone", "crowded"
-    ).checkpoint()
+    ).write.option("compression", "zstd").parquet(slices)
+    rows = spark.read.parquet(slices)
     single = _merge(rows.where("NOT crowded"), length).unionByName(_compare_digests(rows.where("crowded"), length))
     return whole.unionByName(single.withColumn("n", F.lit(1)))
 
