@@ -337,12 +337,13 @@ def publish_review_scopes(spark: SparkSession, root: str, output: str) -> None:
     x = open_extracts(spark, root)
     ensure_checkpoint_dir(spark)
     both = history.book_scopes(x).checkpoint()
+    calendar = history.book_calendar(x).select("book", F.explode("weeks").alias("snapshot_date")).checkpoint()
     for book, name in (("FG", "fg_review_scope"), ("RM", "rm_review_scope")):
         scope = both.where(F.col("book") == book).select(
             "snapshot_date", F.col("site").alias("location"), "item", "ref", "reason"
         )
-        publish.publish_scope(scope, f"{output}/{name}")
-    publish.publish_scope(health.fg_health_scope(x.fg_health_report, x.fg_item_status),
-                          f"{output}/fg_health_scope", "report_date")
-    publish.publish_scope(health.rm_health_scope(x.rm_health_report, x.rm_item_status),
-                          f"{output}/rm_health_scope", "report_date")
+        publish.publish_scope(scope, f"{output}/{name}", weeks=calendar.where(F.col("book") == book))
+    publish.publish_scope(health.fg_health_scope(x.fg_health_report, x.fg_item_status).checkpoint(),
+                          f"{output}/fg_health_scope", "report_date", x.fg_health_report)
+    publish.publish_scope(health.rm_health_scope(x.rm_health_report, x.rm_item_status).checkpoint(),
+                          f"{output}/rm_health_scope", "report_date", x.rm_health_report)

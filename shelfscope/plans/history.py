@@ -189,23 +189,25 @@ def scope_streaks(scopes: DataFrame, calendar: DataFrame) -> DataFrame:
     ).drop("_run")
 
 
-def merge_history(history: DataFrame | None, week_rows: DataFrame) -> DataFrame:
+def merge_history(history: DataFrame | None, week_rows: DataFrame, weeks: DataFrame | None = None) -> DataFrame:
     """Merge weekly list rows into the membership history (pure function).
 
-    History rows: (book, site, item, weeks array<date>, last struct<week, reason>).
-    Merging is a union of week sets and a max of the latest (week, reason), so
-    the result does not depend on merge order and re-merging a week changes
-    nothing.  Arrays hold one entry per week a pair was in scope.
+    History rows: (book, site, item, weeks array<struct<week, reason>>), one entry
+    per week a pair was in scope.  The merged weeks, (book, week) in `weeks` or by
+    default those of `week_rows`, replace what the history held of them, so a
+    corrected week leaves no old pairs or reasons, the order of merging does not
+    matter, and merging a week again changes nothing.
     """
-    incoming = week_rows.select(
-        *BOOK_KEY, F.array(F.col("snapshot_date")).alias("weeks"),
-        F.struct(F.col("snapshot_date").alias("week"), F.col("reason").alias("reason")).alias("last"),
-    )
-    rows = incoming if history is None else history.select(*BOOK_KEY, "weeks", "last").unionByName(incoming)
-    return rows.groupBy(*BOOK_KEY).agg(
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("weeks")))).alias("weeks"),
-        F.max("last").alias("last"),
-    )
+    entry = F.struct(F.col("snapshot_date").alias("week"), F.col("reason").alias("reason"))
+    rows = week_rows.select(*BOOK_KEY, F.array(entry).alias("weeks"))
+    if history is not None:
+        if weeks is None:
+            weeks = week_rows.select("book", F.col("snapshot_date").alias("week"))
+        replaced = weeks.groupBy("book").agg(F.collect_set("week").alias("_replaced"))
+        kept = F.filter("weeks", lambda w: ~F.coalesce(F.array_contains("_replaced", w["week"]), F.lit(False)))
+        rows = history.join(F.broadcast(replaced), "book", "left").select(*BOOK_KEY, kept.alias("weeks")).where(
+            F.size("weeks") > 0).unionByName(rows)
+    return rows.groupBy(*BOOK_KEY).agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("weeks")))).alias("weeks"))
 
 
 def merge_calendar(calendar: DataFrame | None, weeks: DataFrame) -> DataFrame:
@@ -223,15 +225,15 @@ def history_view(history: DataFrame, calendar: DataFrame | None = None) -> DataF
     latest week any pair was in scope stands in.
     """
     if calendar is None:
-        latest = history.groupBy("book").agg(F.max(F.array_max("weeks")).alias("_latest"))
+        latest = history.groupBy("book").agg(F.max(F.array_max("weeks")["week"]).alias("_latest"))
     else:
         latest = calendar.groupBy("book").agg(F.max("week").alias("_latest"))
     joined = history.join(F.broadcast(latest), "book", "left")
     return joined.select(
         "book", "site", "item", make_ref("site", "item").alias("ref"),
-        F.array_min("weeks").alias("first_in_scope"),
-        F.array_max("weeks").alias("last_in_scope"),
+        F.array_min("weeks")["week"].alias("first_in_scope"),
+        F.array_max("weeks")["week"].alias("last_in_scope"),
         F.size("weeks").cast("int").alias("weeks_in_scope"),
-        F.coalesce(F.array_max("weeks") == F.col("_latest"), F.lit(False)).alias("in_latest"),
-        F.col("last.reason").alias("last_reason"),
+        F.coalesce(F.array_max("weeks")["week"] == F.col("_latest"), F.lit(False)).alias("in_latest"),
+        F.array_max("weeks")["reason"].alias("last_reason"),
     )

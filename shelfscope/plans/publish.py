@@ -32,9 +32,18 @@ WEEKLY_SOURCES = [
 ]
 
 
-def publish_scope(scope: DataFrame, path: str, date_col: str = "snapshot_date") -> None:
-    """Write a review list partitioned by week; rewriting a week replaces it."""
+def publish_scope(scope: DataFrame, path: str, date_col: str = "snapshot_date", weeks: DataFrame | None = None) -> None:
+    """Write a review list partitioned by week; rewriting a week replaces it.
+
+    `weeks`, with the column `date_col`, names the weeks that the list covers:
+    those in which it has no rows are emptied if they were written before.
+    """
     write_partitions(scope, path, [date_col])
+    if weeks is not None:
+        without_rows = weeks.select(date_col).distinct().join(scope.select(date_col).distinct(), date_col, "left_anti")
+        for (week,) in without_rows.where(F.col(date_col).isNotNull()).collect():
+            if path_exists(scope.sparkSession, f"{path}/{date_col}={week.isoformat()}"):
+                replace_partition(scope.drop(date_col).limit(0), path, date_col, week.isoformat())
 
 
 def latest_snapshot(x: Extracts) -> dt.date:
@@ -137,15 +146,15 @@ def merge_weeks_into_history(spark: SparkSession, week_rows: DataFrame, path: st
     """Merge weekly list rows (book, snapshot_date, site, item, reason) into the persistent history.
 
     `weeks` (book, week) names the weeks being merged, those in which a book
-    had no pairs included; by default the weeks present in `week_rows`.  The
-    membership table and the calendar of merged weeks are each written as a
+    had no pairs included; by default the weeks present in `week_rows`.  They
+    replace what the history held of them.  The membership table and the calendar of merged weeks are each written as a
     new complete version; re-merging a week leaves both unchanged.  Returns
     the published view of the new versions.
     """
     if weeks is None:
         weeks = week_rows.select("book", F.col("snapshot_date").alias("week"))
-    members = VersionedTable(spark, f"{path}/members")
+    members = VersionedTable(spark, f"{path}/memberships")
     calendar = VersionedTable(spark, f"{path}/calendar")
-    members.commit(history.merge_history(members.current(), week_rows))
+    members.commit(history.merge_history(members.current(), week_rows, weeks))
     calendar.commit(history.merge_calendar(calendar.current(), weeks))
     return history.history_view(members.current(), calendar.current())

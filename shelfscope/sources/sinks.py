@@ -72,11 +72,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def list_children(spark: SparkSession, path: str) -> list[str]:
-    p, fs = _fs(spark, path)
-    if not fs.exists(p):
-        return []
-    return [s.getPath().getName() for s in fs.listStatus(p)]
+def complete_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """The numbers, ascending, of the folders `<prefix><number>` under `path` whose write was completed."""
+    p, fs = _fs(spark, f"{path}/{prefix}*/_SUCCESS")
+    names = [s.getPath().getParent().getName()[len(prefix):] for s in fs.globStatus(p) or []]
+    return sorted(int(n) for n in names if n.isdigit())
 
 
 def safe_name(text: str) -> str:
@@ -95,12 +95,7 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def versions(self) -> list[int]:
-        found = []
-        for name in list_children(self.spark, self.path):
-            if name.startswith(self.PREFIX) and name[len(self.PREFIX):].isdigit():
-                if path_exists(self.spark, f"{self.path}/{name}/_SUCCESS"):
-                    found.append(int(name[len(self.PREFIX):]))
-        return sorted(found)
+        return complete_numbers(self.spark, self.path, self.PREFIX)
 
     def current(self) -> DataFrame | None:
         versions = self.versions()

@@ -3,23 +3,19 @@
 Extract lines arrive over days, some long after the snapshot they belong to.
 The stream is processed in micro-batches (Structured Streaming, file source,
 checkpointed offsets).  Each batch is reduced to partial aggregates per key
-(the batch's "deltas"), logged under its batch id, and folded into the
-current totals of exactly the snapshots it touched, which then replace those
-snapshots' partitions in the result table.  Totals and deltas share one
-shape, so folding is the same aggregation as reducing.
-
-* Restart safety: offsets are checkpointed; every snapshot's totals record
-  the last batch folded in, so a replayed batch is folded only where it was
-  not yet, and a stop neither loses nor double-counts lines.
-* Late lines: a late line is simply part of a later batch; its snapshot is
-  touched again and its result updated.
-* Bounded state: nothing is held in the streaming state store; the deltas
-  are pre-aggregated per batch and key, and folding reads only the touched
-  snapshots' partitions (partition pruning on the snapshot column; a batch
-  touches a handful of snapshot dates, which are collected as a short list).
-* Closing: deltas carry each key's latest arrival, and each batch records
-  its latest arrival time; a snapshot is closed once arrivals have passed
-  its close time, and its result is then final.
+(its "deltas"), which are written to a folder of their own.  Results are the
+last merged totals and the deltas of later batches, folded together; totals and
+deltas share one shape, so folding is the same aggregation as reducing.
+
+* Restart safety: no folder with complete results is ever replaced.  A batch
+  counts once its arrival record is complete, which is written last.  A batch
+  that was stopped before that is written again, one that counts is left alone.
+* Late lines: a late line is simply part of a later batch's deltas.
+* Bounded work: every MERGE_EVERY batches the totals are written anew, as a
+  complete version beside the old one.  Folders of batches and totals before the
+  last merge are no longer read, so a retention job may remove them.
+* Closing: each arrival record holds the latest arrival time so far; a snapshot
+  is closed once arrivals have passed its close time, and its result is final.
 """
 
 from __future__ import annotations
@@ -30,7 +26,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfscope.sources.sinks import ensure_checkpoint_dir, path_exists, write_partitions
+from shelfscope.sources.sinks import complete_numbers
+
+MERGE_EVERY = 32
 
 
 class IncrementalAggregate:
@@ -46,94 +44,75 @@ class IncrementalAggregate:
                  to_deltas: Callable[[DataFrame], DataFrame],
                  finalize: Callable[[DataFrame], DataFrame],
                  snapshot_col: str = "snapshot_date",
-                 arrival_col: str = "loaded_at"):
+                 merge_every: int = MERGE_EVERY):
         self.spark = spark
         self.root = root.rstrip("/")
         self.to_deltas = to_deltas
         self.finalize = finalize
         self.snapshot_col = snapshot_col
-        self.arrival_col = arrival_col
+        self.merge_every = merge_every
 
-    @property
-    def deltas_path(self) -> str:
-        return f"{self.root}/deltas"
+    def _folder(self, kind: str, number: int) -> str:
+        """Deltas and arrivals are numbered by their batch, totals by the last batch in them."""
+        return f"{self.root}/{kind}/batch-{number}"
 
-    @property
-    def results_path(self) -> str:
-        return f"{self.root}/results"
+    def _complete(self, kind: str) -> list[int]:
+        return complete_numbers(self.spark, f"{self.root}/{kind}", "batch-")
 
-    @property
-    def checkpoint_path(self) -> str:
-        return f"{self.root}/checkpoint"
+    def _write(self, df: DataFrame, kind: str, number: int) -> None:
+        df.write.mode("overwrite").parquet(self._folder(kind, number))
 
-    @property
-    def progress_path(self) -> str:
-        return f"{self.root}/progress"
+    def _state(self) -> tuple[int, list[int]]:
+        """The last batch in the merged totals (-1 without any), and the batches that count since."""
+        merged = max(self._complete("totals"), default=-1)
+        return merged, [n for n in self._complete("arrivals") if n > merged]
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        deltas = self.to_deltas(batch).persist()
-        try:
-            touched = deltas.groupBy(self.snapshot_col).agg(F.max("last_arrival").alias("_last")).collect()
-            if not touched:
-                return
-            days = [row[0] for row in touched]
-            last_arrival = max((row[1] for row in touched if row[1] is not None), default=None)
-            self._record_progress(batch_id, last_arrival)
-            write_partitions(deltas.withColumn("batch_id", F.lit(batch_id).cast("long")), self.deltas_path,
-                             [self.snapshot_col, "batch_id"])
-            self._merge(deltas.drop("last_arrival"), days, batch_id)
-        finally:
-            deltas.unpersist()
-
-    def _record_progress(self, batch_id: int, last_arrival) -> None:
-        row = self.spark.createDataFrame([(batch_id, last_arrival)], "batch_id long, last_arrival timestamp")
-        write_partitions(row, self.progress_path, ["batch_id"])
-
-    def _merge(self, deltas: DataFrame, days: list, batch_id: int) -> None:
-        """Fold one batch's deltas into the current totals of the snapshots it touched.
-
-        Totals carry `through_batch`, the last batch folded in.  A snapshot
-        already folded through this batch (a replay after a stop) is left
-        alone; the others merge their current totals with the new deltas,
-        so each batch costs the size of the snapshots it touches, not the
-        length of the stream.  The merge is checkpointed before it replaces
-        the partitions it was read from.
-        """
-        current = self.results()
-        if current is not None:
-            current = current.where(F.col(self.snapshot_col).isin(days))
-            done = current.where(F.col("through_batch") >= batch_id).select(self.snapshot_col).distinct()
-            prior = current.join(F.broadcast(done), self.snapshot_col, "left_anti").drop("through_batch")
-            fresh = deltas.join(F.broadcast(done), self.snapshot_col, "left_anti")
-            deltas = prior.unionByName(fresh.select(*prior.columns))
-        merged = self.finalize(deltas).withColumn("through_batch", F.lit(batch_id).cast("long"))
-        ensure_checkpoint_dir(self.spark)
-        write_partitions(merged.checkpoint(), self.results_path, [self.snapshot_col])
+        merged, later = self._state()
+        if batch_id > merged and batch_id not in later:
+            self._write(self.to_deltas(batch), "deltas", batch_id)
+            arrivals = self.spark.read.parquet(self._folder("deltas", batch_id)).select("last_arrival")
+            if (before := max(self._complete("arrivals"), default=-1)) >= 0:
+                arrivals = arrivals.unionByName(self.spark.read.parquet(self._folder("arrivals", before)))
+            self._write(arrivals.agg(F.max("last_arrival").alias("last_arrival")), "arrivals", batch_id)
+            later.append(batch_id)
+        if len(later) >= self.merge_every:
+            self.merge()
+
+    def merge(self) -> None:
+        """Write the totals of all batches so far as a new complete version of the result table."""
+        _, later = self._state()
+        if later:
+            self._write(self.results(), "totals", max(later))
 
     def run(self, stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         """Start the stream; with `available_now` it stops once the source is drained."""
         writer = stream.writeStream.foreachBatch(self.process_batch).option(
-            "checkpointLocation", self.checkpoint_path
+            "checkpointLocation", f"{self.root}/checkpoint"
         )
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def results(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.results_path):
-            return None
-        return self.spark.read.parquet(self.results_path)
+        """One row per key over all batches that count; None before the first."""
+        merged, later = self._state()
+        totals = self.spark.read.parquet(self._folder("totals", merged)) if merged >= 0 else None
+        if not later:
+            return totals
+        deltas = self.spark.read.parquet(*(self._folder("deltas", n) for n in later)).drop("last_arrival")
+        return self.finalize(deltas if totals is None else totals.unionByName(deltas))
 
     def closed_snapshots(self, close: Callable[[Column], Column]) -> DataFrame | None:
         """Snapshots whose close time, `close(snapshot_col)`, the arrivals have passed.
 
-        The arrival high-water mark is the latest arrival seen in any batch
-        (one progress row per batch).  A closed snapshot's result is final:
-        lines arriving later are, by the rule, no longer applied to it.
+        A closed snapshot's result is final: lines arriving later are, by the
+        rule, no longer applied to it.
         """
         results = self.results()
-        if results is None or not path_exists(self.spark, self.progress_path):
+        if results is None:
             return None
-        mark = F.broadcast(self.spark.read.parquet(self.progress_path).agg(F.max("last_arrival").alias("_mark")))
+        last = self._folder("arrivals", max(self._complete("arrivals")))
+        mark = F.broadcast(self.spark.read.parquet(last).select(F.col("last_arrival").alias("_mark")))
         snapshots = results.select(self.snapshot_col).distinct()
         return snapshots.crossJoin(mark).where(close(F.col(self.snapshot_col)) <= F.col("_mark")).select(
             self.snapshot_col, F.col("_mark").alias("arrivals_seen_until")

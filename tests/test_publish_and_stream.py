@@ -11,6 +11,7 @@ from shelfscope.plans import history, publish
 from shelfscope.sources.schemas import SCHEMAS
 from shelfscope.sources.tables import Extracts, MissingSourceError
 from shelfscope.streaming import jobs as streams
+from shelfscope.streaming.incremental import IncrementalAggregate
 from shelfscope.plans import finished_goods as fg
 
 from compare import rows
@@ -34,6 +35,29 @@ def test_publish_replaces_a_week(spark, small, scratch):
     assert back.where(F.col("snapshot_date") != first_week).count() == others
 
 
+def test_a_week_without_rows_is_emptied(spark, small, scratch):
+    scope = jobs.fg_review_scope(spark, small)
+    publish.publish_scope(scope, f"{scratch}/fg")
+    first_week = scope.agg(F.min("snapshot_date")).first()[0]
+    later = scope.where(F.col("snapshot_date") != first_week)
+    publish.publish_scope(later, f"{scratch}/fg", weeks=scope)
+    assert rows(spark.read.parquet(f"{scratch}/fg").select(*scope.columns).toPandas()) == rows(later.toPandas())
+
+
+def test_a_corrected_week_replaces_its_history(spark, scratch):
+    columns = "book string, snapshot_date date, site string, item string, reason string"
+    one, two = dt.date(2025, 1, 7), dt.date(2025, 1, 14)
+    first = [("FG", one, "10", "1AB", "on_hand"), ("FG", two, "10", "1AB", "on_hand"), ("FG", two, "10", "2AB", "active")]
+    publish.merge_weeks_into_history(spark, spark.createDataFrame(first, columns), f"{scratch}/h")
+    corrected = [("FG", two, "10", "1AB", "forecast")]
+    view = publish.merge_weeks_into_history(spark, spark.createDataFrame(corrected, columns), f"{scratch}/h")
+    assert [(r["item"], r.first_in_scope, r.weeks_in_scope, r.last_reason) for r in view.collect()] == [("1AB", one, 2, "forecast")]
+    nothing = spark.createDataFrame([], columns)
+    week = spark.createDataFrame([("FG", two)], "book string, week date")
+    view = publish.merge_weeks_into_history(spark, nothing, f"{scratch}/h", week)
+    assert [(r["item"], r.last_in_scope, r.in_latest, r.last_reason) for r in view.collect()] == [("1AB", one, False, "on_hand")]
+
+
 def test_weekly_run_is_repeatable_and_resumes(spark, small, scratch):
     out = f"{scratch}/weekly"
     first = rows(publish.weekly_review_run(spark, small, out).toPandas())
@@ -86,6 +110,46 @@ def test_open_order_stream_matches_batch_and_replays(spark, scratch):
     assert rows(streams.open_orders_scope(job.results()).toPandas()) == want
 
 
+class Stopped(Exception):
+    pass
+
+
+def test_stream_survives_a_stop_in_any_write(spark, scratch):
+    d = dt.date(2025, 1, 7)
+    schema = SCHEMAS["open_order_lines"]
+    # made-up order lines, one per batch
+    lines = [(i, 1, d, site, "1-AB", "CO", str(i), None, d, dt.datetime(2025, 1, 7 + i)) for i, site in enumerate("121", 1)]
+    want = rows(fg.fg_open_orders(spark.createDataFrame(lines, schema)).toPandas())
+
+    class StopsOnce(IncrementalAggregate):
+        writes = 0
+
+        def _write(self, df, kind, number):
+            super()._write(df, kind, number)
+            self.writes += 1
+            if self.writes == self.stop_at:
+                if self.half_written:
+                    os.remove(f"{self._folder(kind, number)}/_SUCCESS")
+                raise Stopped
+
+    stops = 0
+    for stop_at in range(1, 8):
+        for half_written in (True, False):
+            job = StopsOnce(spark, f"{scratch}/{stop_at}{half_written}", streams.order_deltas, streams.order_totals, merge_every=2)
+            job.stop_at, job.half_written = stop_at, half_written
+            for number, line in enumerate(lines):
+                batch = spark.createDataFrame([line], schema)
+                try:
+                    job.process_batch(batch, number)
+                except Stopped:
+                    stops += 1
+                    job.process_batch(batch, number)
+            result = job.results()
+            assert rows(streams.open_orders_scope(result).toPandas()) == want
+            assert result.agg(F.sum("cases")).first()[0] == 6
+    assert stops == 14
+
+
 def test_inventory_stream_closes_snapshots(spark, scratch):
     d = dt.date(2025, 1, 7)
     schema = SCHEMAS["inventory_lines"]
