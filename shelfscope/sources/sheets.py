@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from shelfscope.functions.months import month_id
 from shelfscope.functions.names import clean_names
 from shelfscope.functions.quantity import as_double, quantity
-from shelfscope.sources.sinks import ensure_checkpoint_dir
+from shelfscope.sources.sinks import ensure_checkpoint_dir, replace_partitions
 
 # Banner rows above the header, per layout (the file-name prefix).
 BANNERS = {"open_orders": 2, "forecast": 2, "label_stock": 6, "inventory": 2}
@@ -227,31 +227,25 @@ def source_file_id(file_path: Column) -> Column:
     return F.regexp_extract(file_path, r"([^/]*?)(\.[^./]*)?$", 1)
 
 
-def write_loaded(rows: DataFrame, path: str, extra_partitions: tuple[str, ...] = ()) -> None:
+def _write_by_workbook(rows: DataFrame, path: str, extra_partitions: tuple[str, ...], grid: DataFrame | None) -> None:
+    by_workbook = rows.withColumn("snapshot_date", snapshot_of(F.col("file_path"))).withColumn(
+        "source_file", source_file_id(F.col("file_path")))
+    parts = ["snapshot_date", *extra_partitions, "source_file"]
+    replace_partitions(by_workbook, path, parts, None if grid is None else grid.select("file_path").distinct())
+
+
+def write_loaded(rows: DataFrame, path: str, extra_partitions: tuple[str, ...] = (), grid: DataFrame | None = None) -> None:
     """Write typed rows partitioned by snapshot_date (and extras) and source workbook.
 
-    Dynamic partition overwrite makes reloading a workbook replace exactly its
-    own rows.
+    Reloading a workbook replaces exactly its own rows.  With `grid`, the cells
+    that were read, this includes workbooks that no longer give any rows.
     """
-    parts = ["snapshot_date", *extra_partitions, "source_file"]
-    (
-        rows.withColumn("source_file", source_file_id(F.col("file_path")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
+    _write_by_workbook(rows, path, extra_partitions, grid)
 
 
 def write_quarantine(grid: DataFrame, path: str, heads: DataFrame | None = None) -> None:
-    (
-        quarantine_bad_sheets(grid, heads)
-        .withColumn("source_file", source_file_id(F.col("file_path")))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("layout", "source_file")
-        .parquet(path)
-    )
+    """Write the sheets that miss a column; a workbook that was repaired leaves the quarantine."""
+    _write_by_workbook(quarantine_bad_sheets(grid, heads), path, ("layout",), grid)
 
 
 # Typed loads per layout, with the extra partition columns each is written under.
@@ -277,5 +271,5 @@ def ingest_all(grid: DataFrame, out_root: str) -> None:
     grid = grid.checkpoint()
     heads = sheet_header_map(grid).checkpoint()
     for layout, (loader, extra) in LOADERS.items():
-        write_loaded(loader(grid, heads=heads), f"{out_root}/{layout}", extra)
+        write_loaded(loader(grid, heads=heads), f"{out_root}/{layout}", extra, grid)
     write_quarantine(grid, f"{out_root}/quarantine", heads)

@@ -16,6 +16,7 @@ import hashlib
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
@@ -33,6 +34,28 @@ def replace_partition(df: DataFrame, path: str, column: str, value: str) -> None
     df.write.mode("overwrite").parquet(f"{path}/{column}={value}")
 
 
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], files: DataFrame | None = None) -> None:
+    """Replace the partitions present in `df`, and empty those that only held rows of `files` and now have none.
+
+    `files` lists in `file_path` the source files that `df` was read from; `df` and the table name theirs
+    in a column of that name.
+    """
+    spark = df.sparkSession
+    emptied = []
+    if files is not None and path_exists(spark, path):
+        key = F.to_json(F.struct(*partition_cols)).alias("key")
+        written = spark.read.schema(df.schema).parquet(path).select("file_path", key, F.col("_metadata.file_path").alias("part"))
+        emptied = (
+            written.join(files, "file_path", "left_semi").join(df.select(key).distinct(), "key", "left_anti")
+            .select(F.regexp_replace("part", "/[^/]*$", "").alias("folder")).distinct().collect()
+        )
+    write_partitions(df, path, partition_cols)
+    for (folder,) in emptied:
+        jvm = spark.sparkContext._jvm
+        plain = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(folder)).toString()
+        df.drop(*partition_cols).limit(0).write.mode("overwrite").parquet(plain)
+
+
 def inputs_version(spark: SparkSession, tables: list[DataFrame]) -> str:
     """A digest of the tables' files, their sizes and times: it changes when an extract is corrected."""
     files = []

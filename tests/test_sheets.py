@@ -79,3 +79,21 @@ def test_quarantine_is_written_per_layout_and_workbook(spark, scratch):
     sheets.write_quarantine(grid(spark), out)
     got = [(r.layout, r.source_file, tuple(r.missing)) for r in spark.read.parquet(out).collect()]
     assert got == [("forecast", "forecast_3", ("forecast_month_year_id",))]
+
+
+def test_a_workbook_that_breaks_and_is_repaired(spark, scratch):
+    schema = "file_path string, sheet_name string, row_no int, cells array<string>"
+    head = ["Location", "Product Label SKU", "OO Cases", "B T Open Order Cases"]
+
+    def workbook(names):  # made-up cells of one workbook in a folder whose name needs escaping
+        cells = [["Report"], ["Run"], names, ["", "", "9", "9"], ["10", "1-AB", "9", None]]
+        path = "/in/2025-01-07/open_orders_a=b c.xlsx"
+        return spark.createDataFrame([(path, "Sheet1", i, c) for i, c in enumerate(cells, 1)], schema)
+
+    def ingested(names):
+        sheets.ingest_all(workbook(names), scratch)
+        return [spark.read.schema("file_path string").parquet(f"{scratch}/{t}").count() for t in ("open_orders", "quarantine")]
+
+    assert ingested(head) == [1, 0]
+    assert ingested(["Site", *head[1:]]) == [0, 1]
+    assert ingested(head) == [1, 0]
