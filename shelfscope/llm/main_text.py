@@ -49,10 +49,33 @@ BLOCKS = [
     (1, 9, 0.0, 6, 0.0, 60, 0.0, 1), (1, 60, 0.0, 9, 0.0, 45, 0.0, 1), (1, 2, 0.0, 80, 0.0, 70, 0.0, 1),
     (1, 120, 0.05, 2, 0.0, 35, 0.0, 1), (1, 35, 0.1, 120, 0.05, 12, 0.0, 1), (1, 1, 0.0, 30, 0.0, 40, 0.0, 1),
     (1, 12, 0.5, 40, 0.0, 50, 0.0, 1), (1, 5, 1.0, 50, 0.0, 20, 0.0, 1), (1, 200, 0.0, 0, 0.0, 8, 0.1, 1),
-    (1, 14, 0.0, 200, 0.0, 10, 0.0, 1), (0, 60, 0.0, 10, 0.0, 55, 0.0, 1), (0, 45, 0.05, 60, 0.0, 30, 0.1, 1),
+    (1, 14, 0.0, 200, 0.0, 10, 0.0, 1), (1, 3, 1.0, 2, 1.0, 2, 1.0, 1), (1, 2, 1.0, 3, 1.0, 60, 0.0, 1),
+    (1, 5, 0.8, 40, 0.0, 4, 0.9, 1), (1, 20, 0.9, 5, 0.8, 20, 0.9, 1), (1, 4, 0.0, 2, 1.0, 3, 1.0, 1),
+    (1, 6, 0.0, 3, 1.0, 0, 0.0, 1), (1, 8, 0.0, 4, 0.9, 5, 0.8, 1), (1, 30, 0.9, 2, 1.0, 25, 1.0, 1),
+    (1, 5, 0.0, 3, 1.0, 12, 1.0, 1), (1, 9, 1.0, 70, 0.0, 60, 0.0, 1), (1, 4, 1.0, 30, 0.0, 0, 0.0, 1),
+    (0, 60, 0.0, 10, 0.0, 55, 0.0, 1), (0, 45, 0.05, 60, 0.0, 30, 0.1, 1),
     (0, 30, 0.1, 45, 0.05, 70, 0.0, 1), (0, 90, 0.0, 3, 1.0, 40, 0.0, 1), (0, 25, 0.0, 90, 0.0, 3, 1.0, 1),
+    (0, 40, 0.4, 60, 0.0, 50, 0.0, 1), (0, 70, 0.0, 2, 1.0, 3, 1.0, 1), (0, 30, 0.0, 3, 1.0, 2, 1.0, 1),
+    # headings and short paragraphs beside text with few links
+    (0, 5, 0.0, 2, 1.0, 60, 0.0, 1), (0, 3, 0.0, 1, 1.0, 8, 0.0, 1), (0, 7, 0.0, 0, 0.0, 45, 0.0, 1),
+    (0, 6, 0.0, 2, 1.0, 3, 0.0, 1), (0, 9, 0.0, 4, 0.9, 20, 0.1, 1), (0, 4, 0.0, 8, 1.0, 2, 0.0, 1),
+    (0, 2, 0.0, 70, 0.0, 55, 0.0, 1), (0, 9, 0.0, 5, 0.0, 12, 0.1, 1), (0, 12, 0.1, 40, 0.0, 2, 1.0, 1),
+    (0, 6, 0.0, 8, 0.0, 3, 1.0, 1), (0, 4, 0.0, 50, 0.0, 0, 0.0, 1), (0, 15, 0.4, 30, 0.0, 9, 0.0, 1),
+    (0, 4, 0.0, 3, 0.0, 2, 1.0, 1), (0, 8, 0.0, 30, 0.0, 0, 0.0, 1), (0, 2, 0.0, 2, 0.1, 9, 1.0, 1),
+    (0, 2, 0.0, 3, 1.0, 60, 0.0, 1), (0, 1, 0.0, 9, 1.0, 30, 0.0, 1), (0, 90, 0.0, 3, 1.0, 0, 0.0, 1),
+    (0, 26, 0.0, 3, 1.0, 0, 0.0, 1),
+    # linked headings and single links between paragraphs
+    (0, 5, 1.0, 50, 0.0, 60, 0.0, 1), (0, 3, 1.0, 40, 0.1, 30, 0.0, 1), (0, 9, 1.0, 12, 0.0, 45, 0.0, 1),
+    (0, 6, 1.0, 90, 0.0, 20, 0.0, 1), (0, 4, 1.0, 60, 0.0, 12, 0.1, 1), (0, 7, 1.0, 5, 0.0, 25, 0.0, 1), (0, 2, 1.0, 200, 0.0, 150, 0.1, 1),
+    # links, and short text among links
     (0, 3, 1.0, 2, 1.0, 2, 1.0, 0), (0, 2, 1.0, 3, 1.0, 60, 0.0, 0), (0, 5, 0.8, 40, 0.0, 4, 0.9, 0),
     (0, 20, 0.9, 5, 0.8, 20, 0.9, 0), (0, 4, 0.0, 2, 1.0, 3, 1.0, 0), (0, 6, 0.0, 3, 1.0, 0, 0.0, 0),
+    (0, 8, 0.0, 4, 0.9, 5, 0.8, 0), (0, 1, 0.0, 1, 1.0, 1, 1.0, 0), (0, 30, 0.9, 2, 1.0, 25, 1.0, 0),
+    (0, 5, 0.0, 3, 1.0, 12, 1.0, 0), (0, 7, 0.0, 2, 1.0, 30, 0.9, 0), (0, 60, 1.0, 3, 1.0, 4, 1.0, 0),
+    (0, 4, 1.0, 30, 0.0, 0, 0.0, 0), (0, 12, 0.0, 3, 1.0, 2, 1.0, 0), (0, 18, 0.0, 15, 1.0, 9, 1.0, 0),
+    (0, 6, 0.0, 20, 1.0, 3, 1.0, 0), (0, 3, 0.0, 2, 1.0, 0, 0.0, 0), (0, 14, 0.0, 9, 0.9, 0, 0.0, 0),
+    (0, 9, 1.0, 2, 1.0, 50, 0.0, 0), (0, 90, 1.0, 3, 1.0, 20, 0.0, 0), (0, 80, 1.0, 3, 1.0, 0, 0.0, 0),
+    (0, 5, 1.0, 40, 0.0, 20, 1.0, 0), (0, 3, 1.0, 60, 0.0, 90, 1.0, 0),
     (-1, 1, 1.0, 1, 1.0, 1, 1.0, 0), (-1, 12, 0.0, 1, 1.0, 9, 0.0, 0), (-1, 60, 0.0, 12, 0.0, 50, 0.0, 0),
     (-1, 14, 0.0, 70, 0.0, 0, 0.0, 0), (-1, 35, 0.0, 14, 0.0, 35, 0.0, 0), (-1, 8, 0.2, 60, 0.0, 8, 0.2, 0),
     (-1, 90, 0.0, 35, 0.0, 40, 0.0, 0), (-1, 25, 0.1, 90, 0.0, 60, 0.0, 0), (-1, 5, 0.0, 9, 0.0, 80, 0.0, 0),
@@ -117,7 +140,7 @@ def main_text(page: str, tree: Tree) -> str:
 
 def extract(pages: DataFrame, table: list[tuple] = BLOCKS) -> DataFrame:
     """(page_id, url, text, n_chars) of every page."""
-    tree = train([row[:-1] for row in table], [row[-1] for row in table])
+    tree = train([row[:-1] for row in table], [row[-1] for row in table], depth=7)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

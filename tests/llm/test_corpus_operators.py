@@ -223,6 +223,15 @@ def test_main_text_leaves_out_what_stands_around_it(spark):
     assert extract(pages.limit(0)).count() == 0
 
 
+def test_main_text_of_pages_without_article_tags(spark):
+    long = "The river rose by two metres in one night, and the old bridge held although the water reached the upper stones of its arches."
+    links = '<div><a href="/">Home</a></div><div><a href="/n">News</a></div>'
+    page = (f'<body>{links}<div>Menu</div>{links}<div><h1>Flood</h1><p>By a witness.</p><p>{long}</p><h2><a href="#b">The bridge</a></h2>'
+            f'<p>{long}</p><p>It held.</p></div>{links}</body>')
+    pages = spark.createDataFrame([(1, "u", page)], "page_id long, url string, html string")
+    assert extract(pages).first().text == f"Flood By a witness. {long} The bridge {long} It held."
+
+
 def test_line_quality_on_unseen_documents(spark, docs, empty):
     good = [(i, "\n".join(sentence(1000 * i + k, 20) for k in range(5)), 1) for i in range(60)]
     bad = [(100 + i, "\n".join((sentence(i, 2).upper() + "!! ") * 9 for _ in range(4)), 0) for i in range(60)]
