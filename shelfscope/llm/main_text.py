@@ -6,7 +6,8 @@ region it stands in.  A decision tree trained on the small table BLOCKS says whi
 blocks belong to the article.
 
 Defined results: a null or empty page, and one without article blocks, has an empty
-text.  Unclosed and stray tags are passed over.  Repeated pages are each extracted.
+text.  Unclosed and stray tags are passed over; only an unclosed comment, script or style
+hides the rest of its page.  Repeated pages are each extracted.
 Columns other than page_id, url and html are not read.
 """
 
@@ -23,12 +24,16 @@ from pyspark.sql import functions as F
 from shelfscope.llm.decision_tree import Tree, train
 from shelfscope.llm.tables import read, whole_text
 
-#: What is no text (comments, scripts and the like, with all they hold), or a tag.
+#: A comment or a tag.
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|button|head|title)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<[/!?a-z][^>]*>",
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|<(?:([a-z]+)|[/!?])[^>]*>",
     re.DOTALL | re.IGNORECASE,
 )
+#: Elements that hold no text of the page, each with its closing tag.
+HIDDEN = {
+    name: re.compile(rf"</{name}\b[^>]*>", re.IGNORECASE)
+    for name in "script style noscript template svg iframe textarea select button title".split()
+}
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body caption dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6"
     " header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul".split()
@@ -36,9 +41,12 @@ BLOCK_TAGS = frozenset(
 #: Tags that hold a region; the others may stay open without harm.
 REGION_TAGS = frozenset("article aside body details dialog div fieldset footer form header main menu nav section table ul ol".split())
 BESIDES = frozenset("aside dialog footer form menu nav".split())
+#: Class names, ids and roles of what stands beside the text.  The whole name counts: 'has-sidebar' says only that there is one.
 BESIDES_NAME = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|menu|nav\w*|newsletter|notice|pagination"
-    r"|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])",
+    r"(?<!\S)(?:(?:site|page|main|global|top|bottom|post|entry|article|blog|user|primary|secondary|mobile|wp|block)[_-]+)*+"
+    r"(?:(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|legal|menu|nav|navbar|navigation|newsletter|notice|pagination"
+    r"|popup|promo\w*|related|replies|respond|share|sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widgets?)"
+    r"(?:[_-]+(?:area|articles|bar|body|box|buttons?|container|content|form|icons|inner|items?|links?|list|posts|section|slot|thread|wrap|wrapper|[0-9]+))*+(?:[_-]+|(?!\S)))++(?!\S)",
     re.IGNORECASE,
 )
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -83,11 +91,15 @@ BLOCKS = [
 
 
 def _region(tag: str, attributes: str, around: int) -> int:
+    if tag == "main":  # the page's own text, whatever the elements around it are called
+        return 1
     if around < 0 or tag in BESIDES or (tag == "header" and around < 1):
         return -1
-    if attributes and any(BESIDES_NAME.search("".join(x)) for x in NAMES.findall(attributes)):
+    if tag == "article":
+        return 1
+    if tag != "body" and attributes and any(BESIDES_NAME.search("".join(x)) for x in NAMES.findall(attributes)):
         return -1
-    return 1 if tag in ("article", "main") else around
+    return around
 
 
 def blocks(page: str) -> list[tuple[int, str, float]]:
@@ -107,21 +119,30 @@ def blocks(page: str) -> list[tuple[int, str, float]]:
         linked = 0
 
     at = 0
-    for tag in MARKUP.finditer(page):
+    unclosed: set[str] = set()
+    while tag := MARKUP.search(page, at):
         if at < tag.start():
             parts.append(text := unescape(page[at : tag.start()]))
             linked += len(text) * in_link
-        at, name = tag.end(), (tag[3] or "").lower()
-        if name in BLOCK_TAGS:
+        at, name = tag.end(), (tag[2] or tag[4] or "").lower()
+        if name in HIDDEN:
+            if not tag[1] and name not in unclosed and not (name == "svg" and tag[0].endswith("/>")):
+                if end := HIDDEN[name].search(page, at):
+                    at = end.end()
+                elif name in ("script", "style"):
+                    at = len(page)
+                else:
+                    unclosed.add(name)
+        elif name in BLOCK_TAGS:
             close()
             if name in REGION_TAGS:
-                if not tag[2]:
-                    open_regions.append((name, _region(name, tag[4], open_regions[-1][1])))
+                if not tag[1]:
+                    open_regions.append((name, _region(name, tag[3], open_regions[-1][1])))
                 elif any(name == x for x, _ in open_regions):
                     while open_regions.pop()[0] != name:
                         pass
         elif name == "a":
-            in_link = 0 if tag[2] else 1
+            in_link = 0 if tag[1] else 1
         elif name == "br":
             parts.append(" ")
     parts.append(unescape(page[at:]))

@@ -232,6 +232,19 @@ def test_main_text_of_pages_without_article_tags(spark):
     assert extract(pages).first().text == f"Flood By a witness. {long} The bridge {long} It held."
 
 
+def test_main_text_survives_layout_names_and_unclosed_elements(spark):
+    words = "The river rose by two metres in one night, and the old bridge held."
+    article = f'<article class="post comments-open"><p>{words}</p><div class="site-sidebar">Menu</div></article>'
+    pages = spark.createDataFrame(list(enumerate([
+        f'<head><title>T</title></head><body class="page has-sidebar">{article}</body>',
+        f'<head><title>T</title><meta charset="utf-8"><body>{article}',
+        f'<body><svg class="icon"/>{article}<svg><text>x</text></svg>',
+        f'<body><button>{article}',
+        f'<body class="sidebar"><div class="content-with-sidebar"><main id="comments">{words}</main></div>',
+    ])), "page_id long, html string").selectExpr("page_id", "'u' AS url", "html")
+    assert {r.page_id: r.text for r in extract(pages).collect()} == dict.fromkeys(range(5), words)
+
+
 def test_line_quality_on_unseen_documents(spark, docs, empty):
     good = [(i, "\n".join(sentence(1000 * i + k, 20) for k in range(5)), 1) for i in range(60)]
     bad = [(100 + i, "\n".join((sentence(i, 2).upper() + "!! ") * 9 for _ in range(4)), 0) for i in range(60)]
