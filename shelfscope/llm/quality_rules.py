@@ -1,7 +1,8 @@
 """Quality rules: text statistics, then a log-likelihood ratio against trusted text.
 
-Every word and every pair of neighbouring words is hashed into one of a fixed
-number of buckets.  Two multinomials over the buckets are counted: one of all
+Every word and every pair of neighbouring words is hashed into a bucket; the number
+of buckets grows with the different n-grams, so that rare text is judged alike in
+small and large corpora.  Two multinomials over the buckets are counted: one of all
 documents, one of trusted documents.  A document's score is the mean over its
 n-grams of log(trusted probability / corpus probability): around zero for text
 like the trusted one, far below for text that the trusted documents do not hold.
@@ -22,10 +23,15 @@ from shelfscope.llm.tables import read, whole_text
 WORD_GAP = r"[\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
-#: Buckets of hashed n-grams: the two multinomials hold this many numbers at any corpus size.
+#: Buckets of hashed n-grams at least.
 BUCKETS = 1 << 14
-#: Trusted documents that the target multinomial is counted from at most.
-TRUSTED_DOCUMENTS = 20_000
+#: Different n-grams for each further bucket.  With few, a document is judged mostly by whether
+#: it is itself trusted; with very many, by the average of the corpus.
+NGRAMS_PER_BUCKET = 32
+#: One n-gram hash in so many is used to count the different ones.
+COUNTED = 64
+#: Ratios of up to so many buckets are sent to every executor; more are joined by a shuffle.
+BROADCAST_BUCKETS = 1 << 21
 #: Lowest mean log ratio of a document that is kept.
 MIN_RATIO = -0.08
 
@@ -57,7 +63,7 @@ def _repeat_words(hashes: str) -> Column:
 
 
 def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per document the hashes of its words and the counts that the base rules use."""
+    """Per document the hash of its text and the counts that the base rules use."""
     lines = F.filter(F.split(F.col("text"), "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     return (
         docs.select(F.col(doc_id).alias("doc_id"), whole_text(text).alias("text"))
@@ -65,7 +71,7 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
         .withColumn("hashes", F.transform("words", lambda x: F.xxhash64(x)))
         .select(
             "doc_id",
-            "hashes",
+            F.xxhash64("text").alias("text_hash"),
             F.size("words").cast("long").alias("n_words"),
             F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
@@ -75,60 +81,74 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def _bucket(*hashes: str) -> str:
-    """SQL for the bucket of an n-gram, from the hashes of its words."""
-    return f"CAST(pmod(xxhash64({', '.join(hashes)}), {BUCKETS}) AS int)"
+def _ngrams(docs: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, ngrams): the hashes of a document's words and pairs of neighbouring words."""
+    hashes = F.transform(words_of(F.col("text")), lambda x: F.xxhash64(x))
+    return (
+        docs.select("doc_id", whole_text().alias("text"))
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.array(hashes).alias("hashes"))
+        .withColumn("ngrams", F.expr("""
+            transform(hashes, h -> concat(h, transform(slice(h, 1, greatest(size(h) - 1, 0)), (x, i) -> xxhash64(x, get(h, i + 1)))))[0]"""))
+        .drop("hashes")
+    )
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """A power of two that grows with the different n-grams of the documents."""
+    counted = _ngrams(docs).select(F.explode(F.filter("ngrams", lambda x: F.pmod(x, F.lit(COUNTED)) == 0)).alias("ngram"))
+    different = COUNTED * counted.agg(F.approx_count_distinct("ngram", 0.02)).first()[0]
+    return max(BUCKETS, 1 << max(0, (different // NGRAMS_PER_BUCKET).bit_length() - 1))
+
+
+def _in_buckets(ngrams: DataFrame, buckets: int) -> DataFrame:
+    """A row for every n-gram, with its bucket."""
+    kept = [x for x in ngrams.columns if x != "ngrams"]
+    # hashed again, because the count of different n-grams looks at the lowest bits
+    return ngrams.select(*kept, F.explode("ngrams").alias("ngram")).select(*kept, F.pmod(F.xxhash64("ngram"), F.lit(buckets)).alias("bucket"))
 
 
-def ratio_weights(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """One row holding log(trusted / corpus) of every bucket.
+def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
+    """(bucket, weight): log(trusted / corpus) of every bucket that the documents use.
 
     The trusted counts are smoothed towards the corpus, by one count for an average
     bucket, so that few trusted documents leave the ratios near zero.
 
-    `docs` has doc_id and text, `trusted` the doc_id of trusted documents.  Of
-    those at most TRUSTED_DOCUMENTS are used, by lowest hash, which bounds the
-    broadcast; the corpus counts cover every document.
+    `docs` has doc_id and text, `trusted` the doc_id of trusted documents.
     """
-    chosen = (
-        trusted.select("doc_id").where("doc_id IS NOT NULL").distinct()
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRUSTED_DOCUMENTS).withColumn("is_trusted", F.lit(1))
-    )
+    chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_trusted", F.lit(1))
     counts = (
-        docs.select("doc_id", words_of(whole_text()).alias("words"))
-        .join(F.broadcast(chosen), "doc_id", "left")
-        .select("is_trusted", F.explode(F.arrays_zip(F.col("words").alias("a"), F.expr("slice(words, 2, size(words))").alias("b"))).alias("pair"))
-        .selectExpr("is_trusted", "xxhash64(pair.a) AS a", "if(pair.b IS NULL, NULL, xxhash64(pair.b)) AS b")
-        .select("is_trusted", F.explode(F.expr(f"array({_bucket('a')}, if(b IS NULL, NULL, {_bucket('a', 'b')}))")).alias("bucket"))
-        .where("bucket IS NOT NULL")
+        _in_buckets(_ngrams(docs).join(chosen, "doc_id", "left").select("is_trusted", "ngrams"), buckets)
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("is_trusted").alias("target"))
+        .checkpoint()
+    )
+    totals = counts.agg(F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"))
+    return counts.crossJoin(F.broadcast(totals)).select("bucket", F.expr(f"""
+        if(all_target = 0, 0D,
+            ln((target + {buckets} * (corpus / all_corpus)) / (all_target + {buckets}) / (corpus / all_corpus))) AS weight"""))
+
+
+def mean_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """(doc_id, text_hash, ratio) of every different document with words; copies of a row share one mean."""
+    buckets = bucket_count(docs)
+    weights = ratio_weights(docs, trusted, buckets)
+    return (
+        _in_buckets(_ngrams(docs), buckets)
+        .join(F.broadcast(weights) if buckets <= BROADCAST_BUCKETS else weights, "bucket")
+        .groupBy("doc_id", "text_hash").agg(F.avg("weight").alias("ratio"))
     )
-    every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
-    filled = every.join(counts, "bucket", "left").fillna(0, ["corpus", "target"])
-    return filled.agg(
-        F.sum("corpus").alias("all_corpus"), F.sum("target").alias("all_target"),
-        F.array_sort(F.collect_list(F.struct("bucket", "corpus", "target"))).alias("counts"),
-    ).select(F.expr(f"""
-        transform(counts, c -> if(all_target = 0 OR c.corpus = 0, 0D,
-            ln((c.target + {BUCKETS} * (c.corpus / all_corpus)) / (all_target + {BUCKETS}) / (c.corpus / all_corpus))))
-    """).alias("weights"))
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """Statistics, base verdict, mean log ratio and final verdict of every document."""
-    mean_ratio = F.expr(f"""
-        transform(array(struct(hashes, weights)), s -> if(size(s.hashes) = 0, 0D, aggregate(
-            transform(s.hashes, (x, i) -> get(s.weights, {_bucket('x')})
-                + if(i + 1 < size(s.hashes), get(s.weights, {_bucket('x', 'get(s.hashes, i + 1)')}), 0D)),
-            0D, (sum, x) -> sum + x) / (2 * size(s.hashes) - 1)))[0]""")
+    ratios = mean_ratios(docs, trusted).select(F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "ratio")
     return (
         text_statistics(docs)
-        .withColumn("weights", ratio_weights(docs, trusted).scalar())
+        .join(ratios, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")), "left")
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words").alias("base_failed"),
-            mean_ratio.alias("ratio"),
+            F.coalesce("ratio", F.lit(0.0)).alias("ratio"),
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO))
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from shelfscope.llm import bwt, repeated_passages, simhash_dedup
+from shelfscope.llm import bwt, quality_rules, repeated_passages, simhash_dedup
 from shelfscope.llm.bitplanes import block_within, pairs_within, planes
 from shelfscope.llm.components import connected_components
 from shelfscope.llm.decontamination import find_items, remove_contaminated
@@ -203,6 +203,20 @@ def test_quality_rules_count_like_plain_loops(docs, texts, empty):
     assert score_documents(empty, empty.select("doc_id")).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 1 << 21])
+def test_junk_that_only_the_ratio_rejects(spark, monkeypatch, broadcast):
+    """Made-up prose and junk, each with its own words; few buckets at first, as if the corpus were large."""
+    monkeypatch.setattr(quality_rules, "BUCKETS", 16)
+    monkeypatch.setattr(quality_rules, "BROADCAST_BUCKETS", broadcast, raising=False)
+    rng = random.Random(5)
+    prose, junk = sentence(50, 2000).split(), [f"{x}%%" for x in sentence(51, 200).split()]
+    rows = [(i, " ".join(rng.choices(junk if i % 20 == 0 else prose, k=300))) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    got = score_documents(table, table.where("doc_id % 20 > 9").select("doc_id")).collect()
+    assert len(got) == 400 and not any(r.base_failed for r in got)
+    assert {r.doc_id for r in got if not r.kept} == set(range(0, 400, 20))
+
+
 def test_licence_texts_and_notices(spark, docs, empty):
     british = "Copyright (c) 2020 A. Writer\n\n" + MIT.replace(" ", "  ").replace("sublicense", "sublicence").lower()
     rows = [(1, british), (2, "Some words.\nReleased under the MIT Licence\nmore"), (3, None), (4, "nothing")]
