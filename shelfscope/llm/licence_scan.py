@@ -2,7 +2,8 @@
 
 The canonical form is lower case, without punctuation and copyright lines, and with
 one spelling for words that have several.  Its SHA-256 digest is joined to the
-digests of the known texts.  A whole document is looked up, and each of its lines.
+digests of the known texts.  A whole document is looked up, and each of its lines and
+paragraphs, because the notices of some licences are wrapped over several lines.
 
 Defined results: a null or empty text has no licence.  Repeated rows are each
 reported.  Columns other than doc_id and text are not read.
@@ -13,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfscope.llm.licence_texts import LICENCES
+from shelfscope.llm.licence_texts import LICENCES, LONG_TEXTS
 from shelfscope.llm.tables import read, whole_text
 
 #: Equivalent spellings, each with the one that the canonical form uses.
@@ -40,22 +41,28 @@ def canonical_line(line: Column) -> Column:
 
 
 def digests(rows: DataFrame, key: str) -> DataFrame:
-    """(key, whole, digest): of the whole text, and of each different line."""
-    lines = F.filter(F.transform(F.split("text", "\n"), canonical_line), lambda x: x != "")
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.array_join("lines", " ").alias("words")))
-    parts = F.transform(F.array_distinct("lines"), lambda x: F.struct(F.lit(False).alias("whole"), x.alias("words")))
+    """(key, whole, digest): of the whole text, and of each different line and paragraph."""
+    words = F.array_join(F.filter("lines", lambda x: x != ""), " ")
+    paragraphs = F.transform(F.split(F.array_join("lines", "\n"), "\n\n+"), lambda x: F.trim(F.translate(x, "\n", " ")))
+    parts = F.array_union(F.array_remove("lines", ""), F.array_remove(F.array_except(paragraphs, F.array("words")), ""))
     return (
         rows.select(key, whole_text().alias("text"))
-        .select(key, lines.alias("lines"))
-        .where(F.size("lines") > 0)
-        .select(key, F.explode(F.concat(whole, parts)).alias("x"))
+        .select(key, F.transform(F.split("text", "\n"), canonical_line).alias("lines"))
+        .withColumn("words", words)
+        .where("words != ''")
+        .select(key, F.explode(F.concat(
+            F.array(F.struct(F.lit(True).alias("whole"), F.col("words"))),
+            F.transform(parts, lambda x: F.struct(F.lit(False).alias("whole"), x.alias("words"))),
+        )).alias("x"))
         .select(key, "x.whole", F.sha2("x.words", 256).alias("digest"))
     )
 
 
 def known_digests(licences: DataFrame) -> DataFrame:
-    """(digest, licence) of known texts, given as (licence, text)."""
-    return digests(licences, "licence").where("whole").groupBy("digest").agg(F.min("licence").alias("licence"))
+    """(digest, licence) of known texts, given as (licence, text), and of LONG_TEXTS."""
+    long = F.array(*(F.struct(F.lit(digest).alias("digest"), F.lit(name).alias("licence")) for name, digest in LONG_TEXTS))
+    known = digests(licences, "licence").where("whole").select("digest", "licence")
+    return known.union(licences.sparkSession.range(1).select(F.inline(long))).groupBy("digest").agg(F.min("licence").alias("licence"))
 
 
 def scan(docs: DataFrame, licences: DataFrame) -> DataFrame:

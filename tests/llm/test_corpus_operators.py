@@ -4,6 +4,7 @@ import collections
 import random
 import re
 import zlib
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -225,6 +226,19 @@ def test_licence_texts_and_notices(spark, docs, empty):
     assert scan(empty, known_licences(spark)).count() == 0
 
 
+def test_wrapped_notices_and_long_licence_texts(spark):
+    apache = '# Copyright 2020 A. Writer\n#\n# Licensed under the Apache License, Version 2.0 (the "License");\n# you may not use this file except in compliance with the License.\n\ncode'
+    gpl = (" * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+           " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n *\n * More.")
+    rows, expected = [("apache", apache), ("gpl", gpl)], {"apache": (None, ["Apache-2.0"]), "gpl": (None, ["GPL-3.0-or-later"])}
+    for name, licence in {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "LGPL-2.1": "LGPL-2.1-only", "MPL-2.0": "MPL-2.0", "CC0-1.0": "CC0-1.0"}.items():
+        if (path := Path("/usr/share/common-licenses", name)).exists():
+            rows.append((name, path.read_text()))
+            expected[name] = licence
+    got = {r.doc_id: (r.licence, r.notices) for r in scan(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()}
+    assert {k: v if k in ("apache", "gpl") else v[0] for k, v in got.items()} == expected
+
+
 def test_main_text_leaves_out_what_stands_around_it(spark):
     words = "The river rose by two metres in one night, and the old bridge held."
     page = (f'<html><head><title>T</title></head><body><header><a href="/">Home</a></header><nav><li><a href="x">News</a></nav>'
