@@ -215,9 +215,9 @@ def tree_sum(vectors: DataFrame) -> np.ndarray:
                 part = np.frombuffer(vector.as_buffer(), np.int64)
                 total = part.copy() if total is None else np.add(total, part, out=total)
         if total is not None:
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], vectors.columns)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names)
 
-    width = vectors.rdd.getNumPartitions()
+    names, width = vectors.columns, vectors.rdd.getNumPartitions()
     while width > 1:
         width = -(-width // FAN_IN)
         vectors = vectors.repartition(width).mapInArrow(add, vectors.schema)
