@@ -18,10 +18,10 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterable, Iterator
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,13 +36,13 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)
 #: White space and the word after it.  No token of either vocabulary reaches into the next
 #: unit if that begins with one of these.
 UNIT, UNIT_STARTS = re.compile(r"\s+\S*"), " \t\n\v\f\r"
-#: Memory for the units that a worker remembers, and what one takes besides its characters.
-REMEMBERED_BYTES, UNIT_BYTES, CHARACTER_BYTES = 144 << 20, 350, 8
-#: Texts are aligned together up to so many characters.
-CHARACTERS_AT_ONCE = 1 << 20
+#: Texts are aligned together up to so many characters, each different unit once.
+CHARACTERS_AT_ONCE = 8 << 20
 #: Vectors that one task adds up.
 FAN_IN = 16
 PIECE_SPACE = "▁"
+#: Stands for tokens without text; no text holds this byte, so that they never match.
+NO_TEXT = b"\xff"
 
 Unit = tuple[int, int, int, bytes, str]  # tokens of A, tokens of B, groups, numbers of the links, groups as text
 
@@ -91,8 +91,43 @@ def pairs_that_can_end_together(a: list[bytes], b: list[bytes | None]) -> np.nda
     return np.array(pairs, np.int64)
 
 
+class Aligned:
+    """Token ids of both vocabularies over the same bytes, with the places where they end together."""
+
+    def __init__(self, own: Aligner, a: list[int], b: list[int]):
+        (size_a, size_b), self.a, self.b = own.sizes, np.array(a), np.array(b)
+        end_a, end_b = np.cumsum(size_a[self.a]), np.cumsum(size_b[self.b])
+        at = np.searchsorted(end_b, end_a)
+        last_a = np.flatnonzero(end_b[at] == end_a)
+        last_b = at[last_a]
+        self.ends = end_a[last_a]
+        self.links = own.pairs.numbers(self.a[last_a] * len(size_b) + self.b[last_b])
+        # tokens before each group and, at last, in all
+        self.done_a, self.done_b = np.append(0, last_a + 1), np.append(0, last_b + 1)
+
+    def write(self, own: Aligner) -> list[str]:
+        """The ids in the order of their groups, A's before B's, each with the mark that follows it."""
+        n_a, n_b = (len(size) for size in own.sizes)
+        closes_a, closes_b = np.zeros(len(self.a), np.int64), np.zeros(len(self.b), np.int64)
+        closes_a[self.done_a[1:] - 1] = closes_b[self.done_b[1:] - 1] = 1
+        order = np.empty(len(self.a) + len(self.b), np.int64)
+        order[np.arange(len(self.a)) + self.done_b[np.cumsum(closes_a) - closes_a]] = self.a + n_a * closes_a
+        order[np.arange(len(self.b)) + self.done_a[np.cumsum(closes_b) - closes_b + 1]] = 2 * n_a + self.b + n_b * closes_b
+        return own.written[order].tolist()
+
+    def cut(self, own: Aligner, ends: np.ndarray) -> list[Unit]:
+        """The parts that end at these byte offsets."""
+        groups = np.searchsorted(self.ends, ends) + 1
+        written, links, found = self.write(own), self.links.astype("<i4"), []
+        a = b = g = 0
+        for to_a, to_b, to_g in zip(self.done_a[groups].tolist(), self.done_b[groups].tolist(), groups.tolist()):
+            found.append((to_a - a, to_b - b, to_g - g, links[g:to_g].tobytes(), "".join(written[a + b : to_a + to_b])))
+            a, b, g = to_a, to_b, to_g
+        return found
+
+
 class Aligner:
-    """Aligns texts unit by unit, each different unit once."""
+    """Both vocabularies, and the numbers of the pairs of tokens that can end together."""
 
     def __init__(self, byte_file: str, piece_file: str):
         import sentencepiece
@@ -106,103 +141,86 @@ class Aligner:
         b_bytes = piece_bytes(pieces)
         self.prefix = pieces.piece_to_id(PIECE_SPACE)
         self.pairs = PerfectHash(pairs_that_can_end_together(a_bytes, b_bytes))
-        self.token_bytes = a_bytes, [b"\0" * 99 if x is None else x for x in b_bytes]
-        self.sizes = [np.array([len(x) for x in tokens]) for tokens in self.token_bytes]
-        # how an id is written inside a group and where it ends one, A first
-        self.written = np.array(
-            [f"{i}{end}" for tokens, ends in zip(self.token_bytes, (",|", ",;")) for end in ends for i in range(len(tokens))], object
-        )
-        self.units: dict[str, Unit | None] = {}
-        self.held = 0
-
-    def _align(self, text: str, a: list[int], b: list[int], ends: list[int]) -> list[Unit] | None:
-        """The parts of a text that end at these byte offsets; None if the tokens are not the bytes of the text."""
-        whole = text.encode()
-        if any(b"".join(map(own.__getitem__, ids)) != whole for own, ids in zip(self.token_bytes, (a, b))):
+        self.b_bytes = [NO_TEXT if x is None else x for x in b_bytes]
+        self.sizes = [np.array([len(x) for x in tokens]) for tokens in (a_bytes, self.b_bytes)]
+        self.written = np.array([f"{i}{end}" for size, ends in zip(self.sizes, (",|", ",;")) for end in ends for i in range(len(size))], object)
+
+    def _align(self, text: str, b: list[int]) -> Aligned | None:
+        """None if B's tokens are not the bytes of the text; A's always are, as it has every byte and changes none."""
+        if b"".join(map(self.b_bytes.__getitem__, b)) != text.encode():
             return None
-        (size_a, size_b), a, b = self.sizes, np.array(a), np.array(b)
-        end_a, end_b = np.cumsum(size_a[a]), np.cumsum(size_b[b])
-        at = np.searchsorted(end_b, end_a)
-        last_a = np.flatnonzero(end_b[at] == end_a)  # the last token of each group
-        last_b = at[last_a]
-        links = self.pairs.numbers(a[last_a] * len(size_b) + b[last_b]).astype("<i4")
-        # groups stand one after another, A's ids before B's
-        done_a, done_b = np.append(0, last_a + 1), np.append(0, last_b + 1)
-        group_a, group_b = np.searchsorted(last_a, np.arange(len(a))), np.searchsorted(last_b, np.arange(len(b)))
-        order = np.empty(len(a) + len(b), np.int64)
-        order[np.arange(len(a)) + done_b[group_a]] = a + len(size_a) * np.isin(np.arange(len(a)), last_a, assume_unique=True)
-        order[np.arange(len(b)) + done_a[group_b + 1]] = (
-            2 * len(size_a) + b + len(size_b) * np.isin(np.arange(len(b)), last_b, assume_unique=True)
-        )
-        written = self.written[order].tolist()
-        found, x = [], (0, 0, 0)
-        cut = np.searchsorted(end_a[last_a], ends) + 1
-        for y in zip(done_a[cut].tolist(), done_b[cut].tolist(), cut.tolist()):
-            text = "".join(written[x[0] + x[1] : y[0] + y[1]])[:-1]
-            found.append((y[0] - x[0], y[1] - x[1], y[2] - x[2], links[x[2] : y[2]].tobytes(), text))
-            x = y
-        return found
+        return Aligned(self, self.encode_a(text), b)
 
-    def _learn(self, units: list[str]) -> None:
-        """Align new units together; None is kept for those that depend on what stands around them."""
+    def _learn(self, units: list[str]) -> Iterator[tuple[list[str], np.ndarray, Aligned]]:
+        """Units aligned together, with the byte offsets of their ends; some depend on what stands around them and are missing."""
+        if not units:
+            return
         # the piece vocabulary puts a space of its own before every text
         ids = self.encode_b([u[1:] if u[0] == " " else u for u in units], num_threads=1)
         b = [i for u, own in zip(units, ids) for i in (own if u[0] == " " else own[1:] if own[0] == self.prefix else [0])]
-        ends = np.cumsum([len(u.encode()) for u in units])
-        if b and (found := self._align(text := "".join(units), self.encode_a(text), b, ends.tolist())):
-            self.units.update(zip(units, found))
-            self.held += UNIT_BYTES * len(units) + CHARACTER_BYTES * len(text)
+        if found := self._align("".join(units), b):
+            yield units, np.cumsum([len(u.encode()) for u in units]), found
         elif len(units) > 1:
-            self._learn(units[: len(units) // 2])
-            self._learn(units[len(units) // 2 :])
-        else:
-            self.units[units[0]] = None
+            yield from self._learn(units[: len(units) // 2])
+            yield from self._learn(units[len(units) // 2 :])
 
-    def align(self, texts: list[str]) -> list[list[Unit]]:
-        """The units of each text; none if it has no tokens."""
-        if self.held > REMEMBERED_BYTES:
-            self.units, self.held = {}, 0
+    def align(self, texts: list[str]) -> tuple[list[list[str]], Counter, list, dict[int, Aligned | None]]:
+        """The units of each text, how often each occurs, their alignments, and those of texts that only align as a whole."""
         split = [UNIT.findall(" " + text) if text else [] for text in texts]
-        new = [u for u in set().union(*split) if u not in self.units]
-        self.units.update((u, None) for u in new if u[0] not in UNIT_STARTS)
+        counts = Counter(chain.from_iterable(split))
         # white space at the end of a text is aligned on its own, as other units would change it
-        for units in ([u for u in new if u[0] in UNIT_STARTS and not u[-1].isspace()], *([u] for u in new if u[0] in UNIT_STARTS and u[-1].isspace())):
-            if units:
-                self._learn(units)
-        found = []
-        for text, units in zip(texts, split):
-            own = list(map(self.units.get, units))
-            if None in own:
-                whole = " " + text
-                own = self._align(whole, self.encode_a(whole), self.encode_b(text), [len(whole.encode())]) or []
-            found.append(own)
-        return found
+        ends = {units[-1] for units in split if units and units[-1].isspace()}
+        odd = {u for u in counts if u[0] not in UNIT_STARTS}
+        parts = [part for units in ([u for u in counts if u not in ends and u not in odd], *([u] for u in ends - odd)) for part in self._learn(units)]
+        whole = {}
+        if sum(len(units) for units, *_ in parts) < len(counts):
+            odd = set(counts).difference(*(units for units, *_ in parts))
+            for i, units in enumerate(split):
+                if not odd.isdisjoint(units):
+                    counts.subtract(units)
+                    whole[i] = self._align(" " + texts[i], self.encode_b(texts[i]))
+        return split, counts, parts, whole
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The links of all these texts, by the number of their pair."""
+        _, counts, parts, whole = self.align(texts)
+        total = np.zeros(len(self.pairs), np.int64)
+        for units, ends, found in parts:
+            groups = np.searchsorted(found.ends, ends) + 1
+            times = np.repeat([counts[u] for u in units], np.diff(groups, prepend=0))
+            total += np.bincount(found.links, times, len(total)).astype(np.int64)
+        for found in filter(None, whole.values()):
+            total += np.bincount(found.links, minlength=len(total))
+        return total
+
+    def texts(self, texts: list[str]) -> Iterator[list[Unit]]:
+        """Each text in parts; none if it has no tokens."""
+        split, _, parts, whole = self.align(texts)
+        known = {u: part for units, ends, found in parts for u, part in zip(units, found.cut(self, ends))}
+        for i, units in enumerate(split):
+            if i not in whole:
+                yield list(map(known.__getitem__, units))
+            else:
+                yield whole[i].cut(self, whole[i].ends[-1:]) if whole[i] else []
 
 
 @lru_cache(maxsize=1)
 def aligner(byte_file: str, piece_file: str) -> Aligner:
-    """The aligner of this process, kept from task to task with the units it knows."""
+    """The aligner of this process, kept from task to task."""
     return Aligner(byte_file, piece_file)
 
 
-LINKS = itemgetter(3)
-
-
-def _links(units: Iterable[Unit]) -> np.ndarray:
-    return np.frombuffer(b"".join(map(LINKS, units)), "<i4")
-
-
-def _aligned(own: Aligner, texts: pa.Array) -> Iterator[list[list[Unit]]]:
-    """The units of the texts of a batch, as many texts at a time as memory allows."""
+def _some(texts: pa.Array) -> Iterator[list[str]]:
+    """The texts of a batch, as many at a time as are aligned together."""
     some, size = [], 0
     for text in texts:
         some.append(text.as_py())
         size += len(some[-1])
         if size > CHARACTERS_AT_ONCE:
-            yield own.align(some)
+            yield some
             some, size = [], 0
     if some:
-        yield own.align(some)
+        yield some
 
 
 def tree_sum(vectors: DataFrame) -> np.ndarray:
@@ -232,8 +250,8 @@ def count_links(docs: DataFrame, byte_file: str, piece_file: str) -> np.ndarray:
         own = aligner(byte_file, piece_file)
         total = np.zeros(len(own.pairs), np.int64)
         for batch in batches:
-            for texts in _aligned(own, batch.column(0)):
-                total += np.bincount(_links(chain.from_iterable(texts)), minlength=len(total))
+            for texts in _some(batch.column(0)):
+                total += own.count(texts)
         if total.any():
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["counts"])
 
@@ -260,13 +278,13 @@ def align_documents(docs: DataFrame, byte_file: str, piece_file: str) -> DataFra
         own, (count, best) = aligner(byte_file, piece_file), shared.value
         for batch in batches:
             done = 0
-            for texts in _aligned(own, batch.column(1)):
+            for texts in _some(batch.column(1)):
                 numbers, groups = [], []
-                for units in texts:
-                    n_a, n_b, n_groups, _, written = zip(*units) if units else ((),) * 5
-                    links = _links(units)
+                for units in own.texts(texts):
+                    n_a, n_b, n_groups, links, written = zip(*units) if units else ((),) * 5
+                    links = np.frombuffer(b"".join(links), "<i4")
                     numbers.append((sum(n_a), sum(n_b), sum(n_groups), len(links), int(best[links].sum()), int(count[links].sum())))
-                    groups.append(";".join(written))
+                    groups.append("".join(written)[:-1])
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(texts)), *(pa.array(c, pa.int64()) for c in zip(*numbers)), pa.array(groups, pa.string())],
                     ["doc_id", *names, "groups"],
