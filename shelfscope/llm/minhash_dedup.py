@@ -78,7 +78,7 @@ def candidate_tiles(classes: DataFrame) -> DataFrame:
 
     Bands that bring together the same documents count once.
     """
-    members = classes.select("node", "n_shingles", "signature", F.posexplode("keys").alias("band", "key"))
+    members = classes.select("node", "n_shingles", F.posexplode("keys").alias("band", "key"))
     hashed = [F.expr(f"bit_xor(xxhash64(node, {i}))").alias(f"group_{i}") for i in (1, 2)]
     groups = members.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n"), F.sum("n_shingles").alias("size"), *hashed)
     groups = groups.where("n > 1").groupBy("group_1", "group_2").agg(
@@ -88,7 +88,7 @@ def candidate_tiles(classes: DataFrame) -> DataFrame:
         members.join(groups.select("at.*", "tiles"), ["band", "key"])
         .withColumn("own", F.expr("CAST(pmod(xxhash64(node), tiles) AS int)"))
         .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-        .select("band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node", "signature",
+        .select("band", "key", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "node",
                 (F.col("own") > F.col("other")).alias("upper"))
     )
 
@@ -146,7 +146,8 @@ def links(docs: DataFrame, classes: DataFrame, signatures: Signatures, similarit
         a, b = np.array(found, np.int64).reshape(-1, 2).T
         return pa.table([node.take(pa.array(a)), node.take(pa.array(b))], ["a", "b"])
 
-    tiles = candidate_tiles(classes).join(with_node(docs), "node")
+    # most documents are in no tile, so that their signatures and texts join last
+    tiles = candidate_tiles(classes).join(classes.select("node", "signature"), "node").join(with_node(docs), "node")
     kind = tiles.schema["node"].dataType.simpleString()
     return tiles.groupBy("band", "key", "low", "high").applyInArrow(compare, f"a {kind}, b {kind}")
 
