@@ -81,12 +81,12 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def _ngrams(docs: DataFrame) -> DataFrame:
-    """(doc_id, text_hash, ngrams): the hashes of a document's words and pairs of neighbouring words."""
+def _ngrams(docs: DataFrame, *others: str) -> DataFrame:
+    """(doc_id, text_hash, ngrams, others): the hashes of a document's words and pairs of neighbouring words."""
     hashes = F.transform(words_of(F.col("text")), lambda x: F.xxhash64(x))
     return (
-        docs.select("doc_id", whole_text().alias("text"))
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.array(hashes).alias("hashes"))
+        docs.select("doc_id", whole_text().alias("text"), *others)
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.array(hashes).alias("hashes"), *others)
         .withColumn("ngrams", F.expr("""
             transform(hashes, h -> concat(h, transform(slice(h, 1, greatest(size(h) - 1, 0)), (x, i) -> xxhash64(x, get(h, i + 1)))))[0]"""))
         .drop("hashes")
@@ -116,8 +116,10 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFram
     `docs` has doc_id and text, `trusted` the doc_id of trusted documents.
     """
     chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_trusted", F.lit(1))
+    # ids are joined to the texts, which take a fraction of the room of their n-grams
+    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
     counts = (
-        _in_buckets(_ngrams(docs).join(chosen, "doc_id", "left").select("is_trusted", "ngrams"), buckets)
+        _in_buckets(_ngrams(marked, "is_trusted"), buckets).drop("doc_id", "text_hash")
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("is_trusted").alias("target"))
         .checkpoint()
