@@ -14,6 +14,7 @@ replaces that week's partition, so reruns never duplicate rows.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,10 @@ from pyspark.sql import functions as F
 from shelfscope.plans import finished_goods as fg
 from shelfscope.plans import health, history
 from shelfscope.plans import raw_materials as rm
+from shelfscope.sources.sheets import write_extracts
 from shelfscope.sources.sinks import VersionedTable, ensure_checkpoint_dir, inputs_version, path_exists, replace_partition, write_partitions
 from shelfscope.sources.tables import Extracts, open_extracts
+from shelfscope.sources.workbooks import read_workbooks
 
 BOOKS = ("FG", "RM", "FG_HEALTH", "RM_HEALTH")
 WEEKLY_SOURCES = [
@@ -158,3 +161,21 @@ def merge_weeks_into_history(spark: SparkSession, week_rows: DataFrame, path: st
     members.commit(history.merge_history(members.current(), week_rows, weeks))
     calendar.commit(history.merge_calendar(calendar.current(), weeks))
     return history.history_view(members.current(), calendar.current())
+
+
+def review_lists_from_workbooks(spark: SparkSession, workbooks: str, extracts: str) -> DataFrame:
+    """All four review lists, from the workbooks under a folder: (book, run_date, ref), each once.
+
+    The typed tables and the quarantined sheets are written to `extracts`, a new
+    folder, which the lists are then built from.
+    """
+    write_extracts(read_workbooks(spark, workbooks), extracts)
+    x = Extracts(spark, extracts)
+    lists = {
+        "FG": (fg.fg_review_scope(x.inventory_lines, x.open_order_lines, x.demand_forecast, x.exception_report), "snapshot_date"),
+        "RM": (rm.rm_review_scope(x.inventory_lines, x.label_onhand, x.component_demand, x.exception_report, x.site_campus), "snapshot_date"),
+        "FG_HEALTH": (health.fg_health_scope(x.fg_health_report, x.fg_item_status), "report_date"),
+        "RM_HEALTH": (health.rm_health_scope(x.rm_health_report, x.rm_item_status), "report_date"),
+    }
+    rows = [scope.select(F.lit(book).alias("book"), F.col(day).alias("run_date"), "ref") for book, (scope, day) in lists.items()]
+    return reduce(DataFrame.unionByName, rows).distinct()

@@ -29,10 +29,26 @@ from pyspark.sql import functions as F
 from shelfscope.functions.months import month_id
 from shelfscope.functions.names import clean_names
 from shelfscope.functions.quantity import as_double, quantity
+from shelfscope.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
 from shelfscope.sources.sinks import ensure_checkpoint_dir, replace_partitions
+from shelfscope.sources.tables import table_path
 
 # Banner rows above the header, per layout (the file-name prefix).
-BANNERS = {"open_orders": 2, "forecast": 2, "label_stock": 6, "inventory": 2}
+BANNERS = {
+    "open_orders": 2, "forecast": 2, "label_stock": 6, "inventory": 2, "exceptions": 3, "component_demand": 0,
+    "site_campus": 0, "fg_health": 3, "rm_health": 3, "fg_master": 7, "rm_master": 6,
+}
+
+# The extract table that each layout fills.
+TABLES = {
+    "open_orders": "open_order_lines", "forecast": "demand_forecast", "label_stock": "label_onhand",
+    "inventory": "inventory_lines", "exceptions": "exception_report", "component_demand": "component_demand",
+    "site_campus": "site_campus", "fg_health": "fg_health_report", "rm_health": "rm_health_report",
+    "fg_master": "fg_item_status", "rm_master": "rm_item_status",
+}
+
+# Columns that follow from the workbook's folder and the sheet's name, not from a cell.
+FROM_PLACE = ("snapshot_date", "report_date", "sheet")
 
 # Non-empty rows that can matter for locating header and totals rows.
 LEADING_ROWS = max(BANNERS.values()) + 2
@@ -44,6 +60,10 @@ REQUIRED = {
     "label_stock": ["bp", "item_number", "mpf", "on_hand"],
     "inventory": ["item", "current_inventory_balance"],
 }
+REQUIRED |= {
+    layout: [c for c in REQUIRED_COLUMNS[table] if c not in FROM_PLACE]
+    for layout, table in TABLES.items() if layout not in REQUIRED
+}
 INVENTORY_SITE = {"FG": "location", "RM": "campus_no"}
 
 # Layouts with a totals row directly under the header.
@@ -55,7 +75,7 @@ SHEET = ["file_path", "sheet_name"]
 def layout_of(file_path: Column) -> Column:
     """Layout named by the file-name prefix, or null for an unknown file."""
     name = F.regexp_extract(file_path, r"([^/]*)$", 1)
-    prefix = F.regexp_extract(name, r"^(open_orders|forecast|label_stock|inventory)_", 1)
+    prefix = F.regexp_extract(name, f"^({'|'.join(BANNERS)})_", 1)
     return F.when(prefix != "", prefix)
 
 
@@ -273,3 +293,34 @@ def ingest_all(grid: DataFrame, out_root: str) -> None:
     for layout, (loader, extra) in LOADERS.items():
         write_loaded(loader(grid, heads=heads), f"{out_root}/{layout}", extra, grid)
     write_quarantine(grid, f"{out_root}/quarantine", heads)
+
+
+def extract_rows(grid: DataFrame, heads: DataFrame, layout: str) -> DataFrame:
+    """The rows of one layout's complete sheets, as its extract table declares them.
+
+    Text is trimmed and blank text null; columns that a sheet lacks are null.
+    """
+    rows = _data_rows(grid, heads.where((F.col("layout") == layout) & (F.size("missing") == 0)))
+    place = {"sheet": F.col("sheet_name"), "snapshot_date": snapshot_of(F.col("file_path")), "report_date": snapshot_of(F.col("file_path"))}
+
+    def value(name: str, kind: str) -> Column:
+        if name in place:
+            return place[name]
+        # a sheet may write a whole number as 10.0
+        return cell(name).try_cast("decimal(38,10)").try_cast(kind) if kind == "bigint" else cell(name).try_cast(kind)
+
+    return rows.select(*[value(f.name, f.dataType.simpleString()).alias(f.name) for f in SCHEMAS[TABLES[layout]].fields])
+
+
+def write_extracts(grid: DataFrame, root: str) -> None:
+    """Fill a new folder with the extract tables of a set of workbooks, and with the sheets that could not be loaded.
+
+    The review jobs read the folder as they read any other.  The grid and its
+    header map are checkpointed, so that each workbook is decoded once.
+    """
+    ensure_checkpoint_dir(grid.sparkSession)
+    grid = grid.checkpoint()
+    heads = sheet_header_map(grid).checkpoint()
+    for layout, table in TABLES.items():
+        extract_rows(grid, heads, layout).write.parquet(table_path(root, table))
+    quarantine_bad_sheets(grid, heads).write.parquet(table_path(root, "quarantine"))

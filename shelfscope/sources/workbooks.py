@@ -16,6 +16,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree
 
 import pandas as pd
@@ -25,6 +26,10 @@ MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 RELS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 PACKAGE_RELS = "{http://schemas.openxmlformats.org/package/2006/relationships}"
 
+ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
+# Rows handed on at a time.
+ROWS_AT_ONCE = 20_000
+
 GRID_SCHEMA = "file_path string, sheet_name string, row_no bigint, cells array<string>"
 
 
@@ -37,7 +42,9 @@ def _column_index(ref: str) -> int:
 
 
 def _text(node) -> str:
-    return "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    """Text of a string cell; characters that XML cannot hold are written _x000B_."""
+    text = "".join(t.text or "" for t in node.iter(f"{MAIN}t"))
+    return ESCAPED.sub(lambda m: chr(int(m[1], 16)), text) if "_x" in text else text
 
 
 def decode_workbook(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
@@ -54,6 +61,7 @@ def decode_workbook(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
             target = targets[sheet.get(f"{RELS}id")]
             part = target.lstrip("/") if target.startswith("/") else f"xl/{target}"
             with book.open(part) as stream:
+                row_no = 0
                 for _, row in ElementTree.iterparse(stream):
                     if row.tag != f"{MAIN}row":
                         continue
@@ -74,17 +82,17 @@ def decode_workbook(data: bytes) -> Iterator[tuple[str, int, list[str | None]]]:
                     values = [cells.get(i) for i in range(max(cells) + 1)] if cells else []
                     while values and (values[-1] is None or values[-1] == ""):
                         values.pop()
-                    yield sheet.get("name"), int(row.get("r")), values
+                    row_no = int(row.get("r") or row_no + 1)
+                    yield sheet.get("name"), row_no, values
                     row.clear()
 
 
 def _decode_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["path"], batch["content"]):
-            for sheet_name, row_no, cells in decode_workbook(bytes(content)):
-                out.append((path, sheet_name, row_no, cells))
-        yield pd.DataFrame(out, columns=["file_path", "sheet_name", "row_no", "cells"])
+            rows = ((path, *row) for row in decode_workbook(content))
+            while part := list(islice(rows, ROWS_AT_ONCE)):
+                yield pd.DataFrame(part, columns=["file_path", "sheet_name", "row_no", "cells"])
 
 
 def read_workbooks(spark: SparkSession, path: str, glob: str = "*.xlsx") -> DataFrame:
