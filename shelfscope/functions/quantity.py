@@ -3,10 +3,11 @@
 Spreadsheet extracts carry every quantity as text: '12', ' 30  ', '-3', '0.0',
 but also '', 'NaN', 'n/a', '#N/A', '1,250' and null.  A quantity is the text
 with surrounding white space removed, read as a plain decimal number; anything
-else is null.  A number too large for the exact type fails the run: a balance that
-silently became null would drop out of the lists.  Values are read as exact decimals so that sums do not depend on the
-order rows reach an aggregate (floating-point totals can land either side of
-zero for balances that net to nothing).
+else is null.  A number too large for the exact type counts as the largest that it
+holds, with its sign: it neither ends the run nor drops out of the lists.  Values
+are read as exact decimals so that sums do not depend on the order rows reach an
+aggregate (floating-point totals can land either side of zero for balances that
+net to nothing).
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 # Exact type quantities are read as.  Six digits are left free, so that adding columns and
 # summing rows keeps all ten decimals.
 QUANTITY_TYPE = DecimalType(32, 10)
+LARGEST = "9" * 22
 
 WHITE_SPACE = " \t\n\r\x0b\x0c\u00a0"
 
@@ -46,7 +48,7 @@ def quantity(col: ColumnLike) -> Column:
     typed = F.typeof(c).isin("double", "float")
     finite = ~F.isnan(c.try_cast("double")) & (F.abs(c.try_cast("double")) != float("inf"))
     text = trimmed_cell(c)
-    too_large = F.raise_error(F.concat(F.lit("quantity out of range: "), text)).cast(QUANTITY_TYPE)
+    too_large = F.when(text.startswith("-"), F.lit(f"-{LARGEST}")).otherwise(F.lit(LARGEST)).cast(QUANTITY_TYPE)
     return F.when(typed, F.when(finite, F.coalesce(c.try_cast(QUANTITY_TYPE), too_large))).when(
         text.rlike(DECIMAL_TEXT), F.coalesce(text.try_cast(QUANTITY_TYPE), too_large)
     )

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans import finished_goods as fg
-from shelfscope.plans import analysis, health, history, publish, quality
+from shelfscope.plans import analysis, bill_of_material, coverage, health, history, publish, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources import sheets
 from shelfscope.sources.sinks import ensure_checkpoint_dir, safe_name, shared_work_dir
@@ -60,6 +60,21 @@ def fg_review_scope(spark: SparkSession, root: str) -> DataFrame:
     return fg.fg_review_scope(x.inventory_lines, x.open_order_lines, x.demand_forecast, x.exception_report)
 
 
+def fg_stock_coverage(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return coverage.fg_stock_coverage(x.inventory_lines, x.demand_forecast)
+
+
+def safety_stock_compliance(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return coverage.safety_stock_compliance(x.inventory_lines, x.fg_item_status, x.rm_item_status)
+
+
+def multi_level_component_explosion(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return bill_of_material.multi_level_component_explosion(x.demand_forecast, x.bom_lines, x.site_campus)
+
+
 # ------------------------------------------------------------- raw materials
 
 def rm_on_hand(spark: SparkSession, root: str) -> DataFrame:

@@ -134,6 +134,7 @@ def rule_measures(
         F.sum("stock_qty").alias("_net_readable"),
         F.sum("customer_qty").alias("_customer"),
         F.sum("transfer_qty").alias("_transfer"),
+        F.sum(F.col("customer_qty") + F.col("transfer_qty")).alias("_orders"),
         F.coalesce(F.sum("order_line"), F.lit(0)).cast("long").alias("order_lines"),
         F.sum("forecast_qty").alias("_forecast"),
         F.bit_count(F.bit_or("month_bit")).cast("int").alias("forecast_months"),
@@ -152,7 +153,7 @@ def rule_measures(
         "forecast_months",
         "listed_rows",
         (positive(F.col("_net")) & (F.col("stock_lines") > 0)).alias("on_hand"),
-        positive(F.col("_customer") + F.col("_transfer")).alias("open_orders"),
+        positive(F.col("_orders")).alias("open_orders"),
         positive(F.col("_forecast")).alias("forecast"),
         (F.col("listed_rows") > 0).alias("active"),
         positive(F.col("_net_readable")).alias("on_hand_skip_nulls"),

@@ -82,7 +82,7 @@ def book_measures(x: Extracts) -> DataFrame:
     stock_lines = F.sum("stock_line")
     m = rows.groupBy("book", "snapshot_date", "site", "item").agg(
         F.when(stock_lines == F.count("stock_qty"), F.sum("stock_qty")).alias("_net"),
-        (F.sum("customer_qty") + F.sum("transfer_qty")).alias("_orders"),
+        F.sum(F.col("customer_qty") + F.col("transfer_qty")).alias("_orders"),
         F.sum("forecast_qty").alias("_forecast"),
         F.sum("label_line").alias("_labels"),
         F.sum("demand_hit").alias("_demand_hits"),

@@ -75,6 +75,9 @@ SCHEMAS: dict[str, StructType] = {
     "rm_item_status": _schema(
         ("loc_sku", S), ("product_status", S), ("safety_stock_qty", S), ("updated_at", T),
     ),
+    "bom_lines": _schema(
+        ("bom_line_id", L), ("parent_item", S), ("component_item", S), ("quantity_per", F64), ("uom", S),
+    ),
     "sheet_rows": _schema(
         ("file_path", S), ("sheet_name", S), ("row_no", L), ("cells", ArrayType(S, True)),
     ),

@@ -19,10 +19,11 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _value(v):
-    if v is None:
+    if v is None or v is pd.NA:
         return None
     if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+        # whole numbers are compared as such: a column of integers with nulls arrives as floats
+        return None if math.isnan(v) else int(v) if v.is_integer() else round(v, 6)
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from shelfscope import jobs
+from shelfscope.plans import coverage_sql
 from shelfscope.plans import finished_goods_sql as fg_sql
 from shelfscope.plans import health_sql, history_sql, quality_sql
 from shelfscope.plans import raw_materials_sql as rm_sql
@@ -13,6 +14,8 @@ from shelfscope.sources import sheets_sql
 from compare import assert_same, duck
 
 CASES = {
+    "fg_stock_coverage": coverage_sql.FG_STOCK_COVERAGE_SQL,
+    "safety_stock_compliance": coverage_sql.SAFETY_STOCK_COMPLIANCE_SQL,
     "fg_on_hand": fg_sql.FG_ON_HAND_SQL,
     "fg_on_hand_skip_nulls": fg_sql.FG_ON_HAND_SKIP_NULLS_SQL,
     "fg_net_stock": fg_sql.FG_NET_STOCK_SQL,

@@ -43,9 +43,15 @@ def test_numbers_keep_their_size_and_decimals(spark):
     assert months.select(rm.demand_total() > 0).first()[0]
 
 
-def test_a_number_out_of_range_fails_the_run(spark):
-    with pytest.raises(Exception, match="out of range"):
-        spark.createDataFrame([("9" * 30,)], "c string").select(quantity("c")).collect()
+def test_a_number_out_of_range_keeps_its_sign(spark):
+    cells = [("9" * 30,), ("-" + "1" * 23,), ("7",)]
+    got = [r[0] for r in spark.createDataFrame(cells, "c string").select(quantity("c").cast("double")).collect()]
+    assert got == [1e22, -1e22, 7.0]
+
+
+def test_the_smallest_order_counts(spark):
+    rows = [{"snapshot_date": D1, "location": "10", "product_label_sku": "1A", "oo_cases": "0.0000000001"}]
+    assert fg.fg_open_orders(frame(spark, "open_order_lines", rows)).count() == 1
 
 
 def test_header_names_stay_unique(spark):
