@@ -136,19 +136,20 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with every span replaced by its kind in brackets; n_chars follows the new text."""
-    spans = (
-        find_personal_data(docs).where("size(spans) > 0")
-        .groupBy(F.col("doc_id").alias("id"), "text_hash").agg(F.first("spans").alias("spans"))
+    found = (
+        find_personal_data(docs.select("doc_id", "text")).where("size(spans) > 0")
+        .groupBy("doc_id", "text_hash").agg(F.first("spans").alias("spans"))
+        .select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_text"), "spans")
     )
     names = ", ".join(f"'[{k.upper()}]'" for k in KINDS)
     masked = F.expr(f"""
         aggregate(spans, struct(0 AS upto, '' AS out),
             (a, x) -> if(x.start < a.upto, struct(greatest(a.upto, x.end) AS upto, a.out AS out), struct(x.end AS upto,
-                concat(a.out, substring(text, a.upto + 1, x.start - a.upto), get(array({names}), x.kind)) AS out)),
-            a -> concat(a.out, substring(text, a.upto + 1)))""")
-    marked = docs.withColumn("hash_of_text", F.xxhash64(whole_text()))
-    joined = marked.join(spans, F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("hash_of_text") == F.col("text_hash")), "left")
-    text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(masked)
-    columns = [text.alias("text") if c == "text" else F.col(c) for c in docs.columns]
-    out = joined.select(*columns)
+                concat(a.out, substring(row.text, a.upto + 1, x.start - a.upto), get(array({names}), x.kind)) AS out)),
+            a -> concat(a.out, substring(row.text, a.upto + 1)))""")
+    # a document travels as one column, so that its own columns may have any name
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.xxhash64(whole_text()).alias("text_hash"))
+    same = F.col("row.doc_id").eqNullSafe(F.col("found_id")) & (F.col("text_hash") == F.col("found_text"))
+    text = F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(masked)
+    out = rows.join(found, same, "left").select(*[(text if c == "text" else F.col(f"row.`{c}`")).alias(c) for c in docs.columns])
     return out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else out

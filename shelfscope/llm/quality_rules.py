@@ -150,7 +150,7 @@ def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:
         .select(
             "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
             F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > 50 * n_words").alias("base_failed"),
-            F.coalesce("ratio", F.lit(0.0)).alias("ratio"),
+            F.coalesce("ratio", F.lit(0.0)).alias("ratio"), "text_hash",
         )
         .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= MIN_RATIO))
     )
@@ -166,7 +166,9 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents that pass the rules, with all their columns."""
+    """The documents that pass the rules, with all their columns; documents without an id and repeated ones too."""
     # checkpointed, because a filter above the scores would be pushed down and compute them anew for every word
-    verdicts = score_documents(docs, trusted_documents(spark, folder)).select("doc_id", "kept").checkpoint()
-    return docs.join(verdicts.where("kept"), "doc_id", "left_semi")
+    verdicts = score_documents(docs, trusted_documents(spark, folder)).select("doc_id", "text_hash", "kept").checkpoint()
+    good = verdicts.where("kept").select(F.col("doc_id").alias("good_id"), F.col("text_hash").alias("good_text"))
+    same = docs["doc_id"].eqNullSafe(good["good_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == good["good_text"])
+    return docs.join(good, same, "left_semi")

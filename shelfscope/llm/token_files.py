@@ -62,7 +62,8 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     parts = rows.groupBy("part").agg(F.max(F.col("part_start") + F.size("ids")).alias("n"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     starts = parts.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("part_from"))
-    return rows.join(starts, "part").select("doc_id", (F.col("part_from") + F.col("part_start")).alias("start"), "ids")
+    # one row for each file that was written
+    return rows.join(F.broadcast(starts), "part").select("doc_id", (F.col("part_from") + F.col("part_start")).alias("start"), "ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -13,7 +14,7 @@ WORD_START = re.compile(r"(?<=\S) ")
 #: Marks that the split always separates from a letter before them.
 MARKS = ".,;:!?"
 #: Words whose ids a worker remembers before it starts afresh.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 500_000
 END = np.zeros(1, "<u4").tobytes()
 
 
@@ -66,7 +67,8 @@ class Encoder:
         self.newline = self.ids("\n")
 
     def ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        # unlike encode, this leaves out the offsets of the tokens
+        return array("I", self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids).tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids of a text and the end id, 0."""
