@@ -300,7 +300,8 @@ def extract_rows(grid: DataFrame, heads: DataFrame, layout: str) -> DataFrame:
 
     Text is trimmed and blank text null; columns that a sheet lacks are null.
     """
-    rows = _data_rows(grid, heads.where((F.col("layout") == layout) & (F.size("missing") == 0)))
+    own = grid.where(layout_of(F.col("file_path")) == layout)
+    rows = _data_rows(own, heads.where((F.col("layout") == layout) & (F.size("missing") == 0)))
     place = {"sheet": F.col("sheet_name"), "snapshot_date": snapshot_of(F.col("file_path")), "report_date": snapshot_of(F.col("file_path"))}
 
     def value(name: str, kind: str) -> Column:
