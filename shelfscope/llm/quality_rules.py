@@ -32,6 +32,8 @@ NGRAMS_PER_BUCKET = 32
 COUNTED = 64
 #: Ratios of up to so many buckets are sent to every executor; more are joined by a shuffle.
 BROADCAST_BUCKETS = 1 << 21
+#: Up to so many trusted ids, some 100 MB, are sent to every executor; more are joined by a shuffle.
+SENT_IDS = 4_000_000
 #: Lowest mean log ratio of a document that is kept.
 MIN_RATIO = -0.08
 
@@ -117,7 +119,8 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFram
     """
     chosen = trusted.select("doc_id").where("doc_id IS NOT NULL").distinct().withColumn("is_trusted", F.lit(1))
     # ids are joined to the texts, which take a fraction of the room of their n-grams
-    marked = docs.select("doc_id", "text").join(chosen, "doc_id", "left")
+    small = chosen.limit(SENT_IDS + 1).count() <= SENT_IDS
+    marked = docs.select("doc_id", "text").join(F.broadcast(chosen) if small else chosen, "doc_id", "left")
     counts = (
         _in_buckets(_ngrams(marked, "is_trusted"), buckets).drop("doc_id", "text_hash")
         .groupBy("bucket")
