@@ -1,7 +1,7 @@
 """Quality rules: text statistics, then a log-likelihood ratio against trusted text.
 
 Every word and every pair of neighbouring words is hashed into a bucket; the number
-of buckets grows with the different n-grams, so that rare text is judged alike in
+of buckets grows with the size of the texts, so that rare text is judged alike in
 small and large corpora.  Two multinomials over the buckets are counted: one of all
 documents, one of trusted documents.  A document's score is the mean over its
 n-grams of log(trusted probability / corpus probability): around zero for text
@@ -15,21 +15,21 @@ the id and the text are never read, whatever their names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.llm.tables import read, whole_text
 
-WORD_GAP = r"[\x20\x09-\x0D]+"
+OTHER_GAPS = "\t\n\x0b\x0c\r"
 SYMBOLS = "[#*$%&|<>]"
 MIN_WORDS = 50
 #: Buckets of hashed n-grams at least.
 BUCKETS = 1 << 14
-#: Different n-grams for each further bucket.  With few, a document is judged mostly by whether
-#: it is itself trusted; with very many, by the average of the corpus.
-NGRAMS_PER_BUCKET = 32
-#: One n-gram hash in so many is used to count the different ones.
-COUNTED = 64
+#: Bytes of text for each further bucket, which hold about 30 n-grams not seen before.  With few, a
+#: document is judged mostly by whether it is itself trusted; with very many, by the average of the corpus.
+TEXT_PER_BUCKET = 512
 #: Ratios of up to so many buckets are sent to every executor; more are joined by a shuffle.
 BROADCAST_BUCKETS = 1 << 21
 #: Up to so many trusted ids, some 100 MB, are sent to every executor; more are joined by a shuffle.
@@ -38,29 +38,38 @@ SENT_IDS = 4_000_000
 MIN_RATIO = -0.08
 
 
+def _replaced(text: Column, characters: str, by: str) -> Column:
+    return reduce(lambda so_far, x: F.replace(so_far, F.lit(x), F.lit(by)), characters, text)
+
+
 def words_of(text: Column) -> Column:
-    return F.array_remove(F.split(text, WORD_GAP), "")
+    """The words between white space; a split at single spaces takes half the time of a pattern."""
+    return F.array_remove(F.split(_replaced(text, OTHER_GAPS, " "), " "), "")
 
 
 def _repeat_words(hashes: str) -> Column:
     """Words inside a three-word window whose words occur as a window twice or more.
 
-    `hashes` names the 64-bit hashes of the words; windows are compared by a
-    hash of those.  Only texts with a repeated window sort theirs, which puts
-    equal ones side by side.
+    `hashes` names the 64-bit hashes of the words; windows are compared by a hash of
+    those.  Only texts with a repeated window sort theirs: first as numbers that hold 34
+    bits of the hash and the position, which sorts fast and leaves few windows to compare in full.
     """
     windows = f"""transform(slice({hashes}, 1, greatest(size({hashes}) - 2, 0)),
         (x, i) -> xxhash64(x, get({hashes}, i + 1), get({hashes}, i + 2)))"""
     return F.expr(f"""
         transform(array({windows}), h ->
             CASE WHEN size(array_distinct(h)) = size(h) THEN 0L
-                 ELSE transform(array(sort_array(transform(h, (x, i) -> struct(x AS h, i AS at)))), s ->
+                 ELSE transform(array(sort_array(transform(h, (x, i) -> shiftleft(shiftright(x, 30), 30) + i))), near ->
+                    transform(array(sort_array(transform(
+                        filter(near, (x, i) -> shiftright(x, 30) = shiftright(get(near, i - 1), 30)
+                                            OR shiftright(x, 30) = shiftright(get(near, i + 1), 30)),
+                        x -> struct(get(h, cast(x & {(1 << 30) - 1} AS int)) AS h, cast(x & {(1 << 30) - 1} AS int) AS at)))), s ->
                     aggregate(
                         sort_array(array_remove(
                             transform(s, (x, i) -> if(x.h = get(s, i - 1).h OR x.h = get(s, i + 1).h, x.at, -1)), -1)),
                         struct(0L AS n, 0 AS upto),
                         (a, at) -> struct(a.n + at + 3 - greatest(a.upto, at) AS n, at + 3 AS upto),
-                        a -> a.n))[0]
+                        a -> a.n))[0])[0]
             END)[0]""")
 
 
@@ -75,7 +84,7 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
             "doc_id",
             F.xxhash64("text").alias("text_hash"),
             F.size("words").cast("long").alias("n_words"),
-            F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
+            F.length(_replaced(F.col("text"), OTHER_GAPS + " ", "")).cast("long").alias("word_chars"),
             F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
             F.transform(F.array(lines), lambda x: F.size(x) - F.size(F.array_distinct(x)))[0].cast("long").alias("n_dup_lines"),
             _repeat_words("hashes").alias("n_repeat_words"),
@@ -96,17 +105,15 @@ def _ngrams(docs: DataFrame, *others: str) -> DataFrame:
 
 
 def bucket_count(docs: DataFrame) -> int:
-    """A power of two that grows with the different n-grams of the documents."""
-    counted = _ngrams(docs).select(F.explode(F.filter("ngrams", lambda x: F.pmod(x, F.lit(COUNTED)) == 0)).alias("ngram"))
-    different = COUNTED * counted.agg(F.approx_count_distinct("ngram", 0.02)).first()[0]
-    return max(BUCKETS, 1 << max(0, (different // NGRAMS_PER_BUCKET).bit_length() - 1))
+    """The number of buckets; it grows with the texts."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(BUCKETS, size // TEXT_PER_BUCKET)
 
 
 def _in_buckets(ngrams: DataFrame, buckets: int) -> DataFrame:
     """A row for every n-gram, with its bucket."""
     kept = [x for x in ngrams.columns if x != "ngrams"]
-    # hashed again, because the count of different n-grams looks at the lowest bits
-    return ngrams.select(*kept, F.explode("ngrams").alias("ngram")).select(*kept, F.pmod(F.xxhash64("ngram"), F.lit(buckets)).alias("bucket"))
+    return ngrams.select(*kept, F.explode("ngrams").alias("ngram")).select(*kept, F.pmod("ngram", F.lit(buckets)).alias("bucket"))
 
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
