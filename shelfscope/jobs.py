@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans import finished_goods as fg
-from shelfscope.plans import analysis, bill_of_material, coverage, health, history, publish, quality
+from shelfscope.plans import allocation, analysis, bill_of_material, coverage, health, history, master_history, publish, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources import sheets
 from shelfscope.sources.sinks import ensure_checkpoint_dir, safe_name, shared_work_dir
@@ -295,6 +295,28 @@ def approx_site_item_pairs(spark: SparkSession, root: str) -> DataFrame:
     return analysis.approx_site_item_pairs(open_extracts(spark, root).demand_forecast)
 
 
+# --------------------------------------------------- allocation and purchases
+
+def open_order_fill(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return allocation.open_order_fill(x.inventory_lines, x.open_order_lines)
+
+
+def stock_transfer_proposals(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return allocation.stock_transfer_proposals(x.inventory_lines, x.demand_forecast)
+
+
+def component_purchase_needs(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return allocation.component_purchase_needs(x.inventory_lines, x.label_onhand, x.component_demand, x.site_campus)
+
+
+def master_status_as_of_report(spark: SparkSession, root: str) -> DataFrame:
+    x = open_extracts(spark, root)
+    return master_history.master_status_as_of_report(x.fg_health_report, x.fg_item_status, x.rm_health_report, x.rm_item_status)
+
+
 # ------------------------------------------------------------ workbook grids
 
 def sheet_header_map(spark: SparkSession, root: str) -> DataFrame:

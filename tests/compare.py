@@ -19,7 +19,7 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _value(v):
-    if v is None or v is pd.NA:
+    if v is None or v is pd.NA or v is pd.NaT:
         return None
     if isinstance(v, float):
         # whole numbers are compared as such: a column of integers with nulls arrives as floats

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from shelfscope import jobs
-from shelfscope.plans import coverage_sql
+from shelfscope.plans import allocation_sql, coverage_sql
 from shelfscope.plans import finished_goods_sql as fg_sql
 from shelfscope.plans import health_sql, history_sql, quality_sql
 from shelfscope.plans import raw_materials_sql as rm_sql
@@ -14,6 +14,10 @@ from shelfscope.sources import sheets_sql
 from compare import assert_same, duck
 
 CASES = {
+    "open_order_fill": allocation_sql.OPEN_ORDER_FILL_SQL,
+    "stock_transfer_proposals": allocation_sql.STOCK_TRANSFER_PROPOSALS_SQL,
+    "component_purchase_needs": allocation_sql.COMPONENT_PURCHASE_NEEDS_SQL,
+    "master_status_as_of_report": allocation_sql.MASTER_STATUS_AS_OF_REPORT_SQL,
     "fg_stock_coverage": coverage_sql.FG_STOCK_COVERAGE_SQL,
     "safety_stock_compliance": coverage_sql.SAFETY_STOCK_COMPLIANCE_SQL,
     "fg_on_hand": fg_sql.FG_ON_HAND_SQL,
