@@ -33,10 +33,19 @@ def canonical_id(col: ColumnLike) -> Column:
     Non-numeric text is kept as trimmed.  The rule runs on text, so an id never
     passes through a floating-point number and large codes print in full.
     """
-    t = trimmed(col)
-    stripped = F.ltrim(t, F.lit("0"))
+    return without_leading_zeros(trimmed(col))
+
+
+def item_code(col: ColumnLike) -> Column:
+    """An item number however it is written: trimmed, without '-', and without leading zeros if all digits."""
+    return without_leading_zeros(strip_hyphens(col))
+
+
+def without_leading_zeros(text: Column) -> Column:
+    """All-digit text without leading zeros ('000' -> '0'); other text as it is."""
+    stripped = F.ltrim(text, F.lit("0"))
     no_zeros = F.when(stripped == "", F.lit("0")).otherwise(stripped)
-    return F.when(is_all_digits(t), no_zeros).otherwise(t)
+    return F.when(is_all_digits(text), no_zeros).otherwise(text)
 
 
 def is_all_digits(text: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfscope.plans import finished_goods as fg
-from shelfscope.plans import allocation, analysis, bill_of_material, coverage, health, history, master_history, publish, quality
+from shelfscope.plans import allocation, analysis, bill_of_material, coverage, health, history, item_matches, master_history, publish, quality
 from shelfscope.plans import raw_materials as rm
 from shelfscope.sources import sheets
 from shelfscope.sources.sinks import ensure_checkpoint_dir, safe_name, shared_work_dir
@@ -312,6 +312,14 @@ def component_purchase_needs(spark: SparkSession, root: str) -> DataFrame:
     return allocation.component_purchase_needs(x.inventory_lines, x.label_onhand, x.component_demand, x.site_campus)
 
 
+def component_shortage_impact(spark: SparkSession, root: str) -> DataFrame:
+    return bill_of_material.component_shortage_impact(component_demand_without_stock(spark, root), open_extracts(spark, root).bom_lines)
+
+
+def unknown_item_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return item_matches.unknown_item_suggestions(open_extracts(spark, root))
+
+
 def master_status_as_of_report(spark: SparkSession, root: str) -> DataFrame:
     x = open_extracts(spark, root)
     return master_history.master_status_as_of_report(x.fg_health_report, x.fg_item_status, x.rm_health_report, x.rm_item_status)

@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfscope.functions.text import FG_ITEM_SHAPE, canonical_id, has_shape, strip_hyphens
+from shelfscope.functions.text import FG_ITEM_SHAPE, canonical_id, has_shape, item_code, strip_hyphens
 from shelfscope.operators.lookup import campus_lookup, roll_up_to_campus
 from shelfscope.plans.finished_goods import forecast_rows
 from shelfscope.sources.sinks import ensure_checkpoint_dir
@@ -87,3 +87,33 @@ def multi_level_component_explosion(demand_forecast: DataFrame, bom_lines: DataF
         "snapshot_date", "campus", F.col("component").alias("item"),
         F.date_format(F.add_months(F.trunc("snapshot_date", "month"), F.col("month_no")), "yyyyMM").cast("int").alias("month"),
     ).agg(F.sum(F.col("cases") * F.col("quantity")).alias("demand"))
+
+
+def finished_goods_above(items: DataFrame, bom_lines: DataFrame) -> DataFrame:
+    """(item, finished_item, levels): every finished good that contains an item, and the fewest lines between them.
+
+    Goes up the bill of material one level at a time from the given items alone.  A parent
+    found before is not followed again, so loops end; an item never contains itself.
+    """
+    ensure_checkpoint_dir(bom_lines.sparkSession)
+    lines = (
+        bom_lines.where("quantity_per > 0 AND NOT isnan(quantity_per) AND parent_item IS NOT NULL AND component_item IS NOT NULL")
+        .select(item_code("component_item").alias("above"), item_code("parent_item").alias("parent")).distinct().checkpoint()
+    )
+    level = items.select("item", F.col("item").alias("above")).distinct().checkpoint()
+    found, levels = level.withColumn("levels", F.lit(0)), 0
+    while not level.isEmpty():
+        levels += 1
+        parents = level.join(lines, "above").select("item", F.col("parent").alias("above")).distinct()
+        level = parents.join(found, ["item", "above"], "left_anti").checkpoint()
+        found = found.unionByName(level.withColumn("levels", F.lit(levels)))
+    return found.where((F.col("levels") > 0) & F.col("above").rlike(FG_ITEM_SHAPE)).select("item", F.col("above").alias("finished_item"), "levels")
+
+
+def component_shortage_impact(missing: DataFrame, bom_lines: DataFrame) -> DataFrame:
+    """The finished goods that each missing component holds up, per week and campus.
+
+    `missing` has snapshot_date, campus and item.
+    """
+    known = missing.where("item IS NOT NULL").select("snapshot_date", "campus", "item").distinct()
+    return known.join(finished_goods_above(known, bom_lines), "item").select("snapshot_date", "campus", "item", "finished_item", "levels")

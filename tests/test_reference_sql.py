@@ -7,13 +7,14 @@ import pytest
 from shelfscope import jobs
 from shelfscope.plans import allocation_sql, coverage_sql
 from shelfscope.plans import finished_goods_sql as fg_sql
-from shelfscope.plans import health_sql, history_sql, quality_sql
+from shelfscope.plans import health_sql, history_sql, item_matches_sql, quality_sql
 from shelfscope.plans import raw_materials_sql as rm_sql
 from shelfscope.sources import sheets_sql
 
 from compare import assert_same, duck
 
 CASES = {
+    "unknown_item_suggestions": item_matches_sql.UNKNOWN_ITEM_SUGGESTIONS_SQL,
     "open_order_fill": allocation_sql.OPEN_ORDER_FILL_SQL,
     "stock_transfer_proposals": allocation_sql.STOCK_TRANSFER_PROPOSALS_SQL,
     "component_purchase_needs": allocation_sql.COMPONENT_PURCHASE_NEEDS_SQL,
