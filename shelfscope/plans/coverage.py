@@ -15,6 +15,8 @@ from shelfscope.plans.finished_goods import KEY, forecast_rows, stock_rows
 
 # Running totals are kept in this type: one more addition still has all ten decimals.
 TOTAL = DecimalType(37, 10)
+# Input rows for each partition of the coverage: a pair's twelve totals take far more memory than its compressed rows.
+ROWS_TOGETHER = 500_000
 
 
 def _running_totals(months: list[Column]) -> Column:
@@ -31,9 +33,11 @@ def fg_stock_coverage(inventory_lines: DataFrame, demand_forecast: DataFrame) ->
     """Pairs with stock: the month their forecast outgrows it, and what is left after twelve months.
 
     Stock lines and forecast rows meet in one aggregation per pair, which adds up
-    each month on its own; the totals then run over twelve columns.
+    each month on its own; the totals then run over twelve columns.  The number of
+    partitions follows from the rows, so that the pairs of one task stay few.
     """
-    rows = union_inputs([stock_rows(inventory_lines), forecast_rows(demand_forecast)])
+    parts = 8 + (inventory_lines.count() + demand_forecast.count()) // ROWS_TOGETHER
+    rows = union_inputs([stock_rows(inventory_lines), forecast_rows(demand_forecast)]).repartition(parts, *KEY)
     by_month = [F.sum(F.when(F.col("month_bit") == 1 << i, F.col("forecast_qty"))).alias(f"month_{i}") for i in range(HORIZON_MONTHS)]
     pairs = rows.groupBy(*KEY).agg(
         F.when(F.sum("stock_line") == F.count("stock_qty"), F.sum("stock_qty")).alias("net"), *by_month

@@ -71,6 +71,15 @@ def requirements(lines):
     return found
 
 
+def test_coverage_is_split_by_its_rows(spark, monkeypatch):
+    monkeypatch.setattr(coverage, "ROWS_TOGETHER", 10)
+    stock = frame(spark, "inventory_lines", [
+        {"snapshot_date": DAY, "sheet": "FG", "location": "10", "item": f"{i}A", "current_inventory_balance": "5"} for i in range(300)])
+    pairs = coverage.fg_stock_coverage(stock, frame(spark, "demand_forecast", []))
+    assert pairs.rdd.getNumPartitions() == 8 + 300 // 10
+    assert pairs.count() == 300
+
+
 @pytest.mark.parametrize("seed", [1, 2])
 def test_requirements_equal_a_recursive_expansion(spark, seed):
     rng = random.Random(seed)
