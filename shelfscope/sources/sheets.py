@@ -23,6 +23,8 @@ join whose skewed partitions it splits.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,7 +32,7 @@ from shelfscope.functions.months import month_id
 from shelfscope.functions.names import clean_names
 from shelfscope.functions.quantity import as_double, quantity
 from shelfscope.sources.schemas import REQUIRED_COLUMNS, SCHEMAS
-from shelfscope.sources.sinks import ensure_checkpoint_dir, replace_partitions
+from shelfscope.sources.sinks import ensure_checkpoint_dir, replace_partitions, shared_work_dir
 from shelfscope.sources.tables import table_path
 
 # Banner rows above the header, per layout (the file-name prefix).
@@ -53,6 +55,9 @@ FROM_PLACE = ("snapshot_date", "report_date", "sheet")
 # Non-empty rows that can matter for locating header and totals rows.
 LEADING_ROWS = max(BANNERS.values()) + 2
 
+# Rows of a sheet that are searched for them first.
+TOP_ROWS = 64
+
 # Names each layout must carry; inventory sheets also need their site column.
 REQUIRED = {
     "open_orders": ["location", "product_label_sku", "oo_cases", "b_t_open_order_cases"],
@@ -74,8 +79,7 @@ SHEET = ["file_path", "sheet_name"]
 
 def layout_of(file_path: Column) -> Column:
     """Layout named by the file-name prefix, or null for an unknown file."""
-    name = F.regexp_extract(file_path, r"([^/]*)$", 1)
-    prefix = F.regexp_extract(name, f"^({'|'.join(BANNERS)})_", 1)
+    prefix = F.regexp_extract(F.substring_index(file_path, "/", -1), f"^({'|'.join(BANNERS)})_", 1)
     return F.when(prefix != "", prefix)
 
 
@@ -86,7 +90,7 @@ def snapshot_of(file_path: Column) -> Column:
 
 
 def is_empty_row(cells: Column) -> Column:
-    return F.forall(cells, lambda c: c.isNull() | (F.trim(c) == ""))
+    return F.trim(F.array_join(cells, "")) == ""
 
 
 def _banner_count(layout: Column) -> Column:
@@ -111,11 +115,14 @@ def _required_names(layout: Column, sheet_name: Column) -> Column:
 
 def leading_rows(grid: DataFrame) -> DataFrame:
     """The first non-empty rows of each banner-headed sheet, numbered from 1."""
-    rows = grid.select(*SHEET, "row_no", "cells", layout_of(F.col("file_path")).alias("layout")).where(
-        F.col("layout").isNotNull() & ~is_empty_row(F.col("cells"))
-    )
+    every = grid.select(*SHEET, "row_no", "cells").where(~is_empty_row(F.col("cells")))
+    # nearly all sheets have them at their top, so that only those rows are sorted
+    few = every.groupBy(*SHEET).agg(F.count_if(F.col("row_no") <= TOP_ROWS).alias("_top")).where(F.col("_top") < LEADING_ROWS)
+    rows = every.where(F.col("row_no") <= TOP_ROWS).unionByName(
+        every.where(F.col("row_no") > TOP_ROWS).join(few.select(*SHEET), SHEET, "left_semi"))
     order = Window.partitionBy(*SHEET).orderBy("row_no")
-    return rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= LEADING_ROWS)
+    leading = rows.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= LEADING_ROWS)
+    return leading.withColumn("layout", layout_of(F.col("file_path"))).where("layout IS NOT NULL")
 
 
 def header_cells(grid: DataFrame) -> DataFrame:
@@ -123,9 +130,8 @@ def header_cells(grid: DataFrame) -> DataFrame:
     lead = leading_rows(grid).withColumn("_banners", _banner_count(F.col("layout")))
     is_header = F.col("_n") == F.col("_banners") + 1
     is_totals = F.col("_n") == F.col("_banners") + 2
-    sheets = grid.select(*SHEET, layout_of(F.col("file_path")).alias("layout"), "cells").where(
-        F.col("layout").isNotNull()
-    ).groupBy(*SHEET, "layout").agg(F.count_if(~is_empty_row(F.col("cells"))).alias("_nonempty_rows"))
+    rows = grid.groupBy(*SHEET).agg(F.count_if(~is_empty_row(F.col("cells"))).alias("_nonempty_rows"))
+    sheets = rows.select(*SHEET, layout_of(F.col("file_path")).alias("layout"), "_nonempty_rows").where("layout IS NOT NULL")
     found = lead.groupBy(*SHEET).agg(
         F.max(F.when(is_header, F.col("row_no"))).alias("header_row_no"),
         F.first(F.when(is_header, F.col("cells")), ignorenulls=True).alias("raw"),
@@ -296,13 +302,13 @@ def ingest_all(grid: DataFrame, out_root: str) -> None:
 
 
 def extract_rows(grid: DataFrame, heads: DataFrame, layout: str) -> DataFrame:
-    """The rows of one layout's complete sheets, as its extract table declares them.
+    """The rows of one layout's complete sheets, as its extract table declares them; `grid` holds that layout.
 
     Text is trimmed and blank text null; columns that a sheet lacks are null.
     """
-    own = grid.where(layout_of(F.col("file_path")) == layout)
-    rows = _data_rows(own, heads.where((F.col("layout") == layout) & (F.size("missing") == 0)))
-    place = {"sheet": F.col("sheet_name"), "snapshot_date": snapshot_of(F.col("file_path")), "report_date": snapshot_of(F.col("file_path"))}
+    complete = heads.where((F.col("layout") == layout) & (F.size("missing") == 0)).withColumn("_day", snapshot_of(F.col("file_path")))
+    rows = _data_rows(grid, complete)
+    place = {"sheet": F.col("sheet_name"), "snapshot_date": F.col("_day"), "report_date": F.col("_day")}
 
     def value(name: str, kind: str) -> Column:
         if name in place:
@@ -316,12 +322,17 @@ def extract_rows(grid: DataFrame, heads: DataFrame, layout: str) -> DataFrame:
 def write_extracts(grid: DataFrame, root: str) -> None:
     """Fill a new folder with the extract tables of a set of workbooks, and with the sheets that could not be loaded.
 
-    The review jobs read the folder as they read any other.  The grid and its
-    header map are checkpointed, so that each workbook is decoded once.
+    The review jobs read the folder as they read any other.  The grid is stored
+    once, a folder for each layout, so that each workbook is decoded once and
+    each table reads the rows of its own layout only.
     """
-    ensure_checkpoint_dir(grid.sparkSession)
-    grid = grid.checkpoint()
+    spark = grid.sparkSession
+    ensure_checkpoint_dir(spark)
+    stored = f"{shared_work_dir(spark)}/grid-{uuid.uuid4().hex}"
+    grid.withColumn("of_layout", layout_of(F.col("file_path"))).where("of_layout IS NOT NULL").write.partitionBy("of_layout").parquet(stored)
+    grid = spark.read.schema(grid.schema.add("of_layout", "string")).parquet(stored)
     heads = sheet_header_map(grid).checkpoint()
     for layout, table in TABLES.items():
-        extract_rows(grid, heads, layout).write.parquet(table_path(root, table))
+        own = grid.where(F.col("of_layout") == layout).drop("of_layout")
+        extract_rows(own, heads, layout).write.parquet(table_path(root, table))
     quarantine_bad_sheets(grid, heads).write.parquet(table_path(root, "quarantine"))

@@ -97,3 +97,13 @@ def test_a_workbook_that_breaks_and_is_repaired(spark, scratch):
     assert ingested(head) == [1, 0]
     assert ingested(["Site", *head[1:]]) == [0, 1]
     assert ingested(head) == [1, 0]
+
+
+def test_header_far_below_the_top(spark):
+    # a made-up sheet whose first hundred rows are blank
+    path = "2024-09-03/open_orders_000009.xlsx"
+    cells = [["Title"], ["Run"], ["Location", "Product Label SKU", "OO Cases", "B/T Open Order Cases"], ["Total"], ["10", "1-A", "2", "3"]]
+    rows = [(path, "Sheet1", i, [None, " "]) for i in range(1, 101)] + [(path, "Sheet1", 101 + i, c) for i, c in enumerate(cells)]
+    far = spark.createDataFrame(rows, "file_path string, sheet_name string, row_no long, cells array<string>")
+    assert sheets.sheet_header_map(far).first().header_row_no == 103
+    assert [r.oo_cases for r in sheets.load_open_order_sheets(far).collect()] == [2.0]

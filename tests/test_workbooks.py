@@ -1,10 +1,11 @@
 """Workbook decoding round trip: a small .xlsx written here (made-up contents) read back as a grid."""
 
+import io
 import os
 import zipfile
 
 from shelfscope.sources import sheets
-from shelfscope.sources.workbooks import read_workbooks
+from shelfscope.sources.workbooks import _parsed_rows, _sheet_rows, read_workbooks
 
 NS = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 RNS = 'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"'
@@ -66,3 +67,16 @@ def test_ingest_writes_typed_tables_and_quarantine(spark, scratch):
     sheets.ingest_all(read_workbooks(spark, os.path.join(scratch, "extracts")), out)
     orders = spark.read.parquet(os.path.join(out, "open_orders"))
     assert orders.count() == 2 and {"snapshot_date", "source_file"} <= set(orders.columns)
+
+
+def test_quick_reading_equals_the_xml_parser():
+    # made-up sheets: the usual form, and forms that only the parser understands
+    usual = ('<row><c t="inlineStr"><is><t xml:space="preserve"> a &amp;lt; b_x000B_ </t></is></c><c/><c><v>1.50</v></c></row>'
+             '<row r="7" spans="1:4"><c r="B7" s="3" t="s"><v>1</v></c><c r="AA7" t="b"><v>1</v></c><c r="AB7" t="str"><v>&quot;x&gt;</v></c></row>')
+    shared = ["none", "R&amp;D"]
+    for rows in (usual, usual * 2000, "", '<row r="2"/>', usual + '<row spans="1:2" r="9"><c t="n" r="C9"><f>1+1</f><v>2</v></c></row>',
+                 usual + "<row><c><v>&#65;</v></c></row>", "<row>\r\n<c><v><![CDATA[5]]></v></c>\r\n</row>"):
+        for sheet in (f"<worksheet {NS}><sheetData>{rows}</sheetData></worksheet>",
+                      f'<?xml version="1.0" encoding="UTF-8"?>\r\n<worksheet {NS}><cols><col min="1"/></cols><sheetData>{rows}</sheetData><pageMargins/></worksheet>'):
+            expected = list(_parsed_rows(io.BytesIO(sheet.encode()), shared))
+            assert list(_sheet_rows(io.BytesIO(sheet.encode()), shared)) == expected
