@@ -30,8 +30,13 @@ BUCKETS = 1 << 14
 #: Bytes of text for each further bucket, which hold about 30 n-grams not seen before.  With few, a
 #: document is judged mostly by whether it is itself trusted; with very many, by the average of the corpus.
 TEXT_PER_BUCKET = 512
-#: Ratios of up to so many buckets are sent to every executor; more are joined by a shuffle.
-BROADCAST_BUCKETS = 1 << 21
+#: Buckets whose texts, some 256 MB, one task counts.  A task sends on one row for each bucket that it
+#: meets, so few large tasks shuffle far less than many small ones.
+BUCKETS_PER_TASK = 1 << 19
+#: Neighbouring buckets whose ratios travel as one array, at four bytes each.
+SPAN = 1 << 12
+#: Ratios of up to so many buckets, half a gigabyte, are sent to every executor; more are joined by a shuffle.
+BROADCAST_BUCKETS = 1 << 27
 #: Up to so many trusted ids, some 100 MB, are sent to every executor; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 #: Lowest mean log ratio of a document that is kept.
@@ -128,8 +133,9 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFram
     # ids are joined to the texts, which take a fraction of the room of their n-grams
     small = chosen.limit(SENT_IDS + 1).count() <= SENT_IDS
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen) if small else chosen, "doc_id", "left")
+    tasks = max(docs.sparkSession.sparkContext.defaultParallelism, buckets // BUCKETS_PER_TASK)
     counts = (
-        _in_buckets(_ngrams(marked, "is_trusted"), buckets).drop("doc_id", "text_hash")
+        _in_buckets(_ngrams(marked.coalesce(tasks), "is_trusted"), buckets).drop("doc_id", "text_hash")
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("is_trusted").alias("target"))
         .checkpoint()
@@ -140,15 +146,30 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFram
             ln((target + {buckets} * (corpus / all_corpus)) / (all_target + {buckets}) / (corpus / all_corpus))) AS weight"""))
 
 
+def in_spans(weights: DataFrame) -> DataFrame:
+    """(span, weights): the weights of SPAN neighbouring buckets by their place, zero for buckets without one."""
+    placed = F.struct(F.expr(f"cast(bucket % {SPAN} AS int) AS at"), F.col("weight").cast("float").alias("weight"))
+    return (
+        weights.groupBy(F.expr(f"bucket div {SPAN}").alias("span")).agg(F.sort_array(F.collect_list(placed)).alias("used"))
+        .select("span", F.expr("""
+            flatten(transform(used, (x, i) ->
+                concat(array_repeat(0F, x.at - coalesce(get(used, i - 1).at, -1) - 1), array(x.weight)))) AS weights"""))
+    )
+
+
 def mean_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, text_hash, ratio) of every different document with words; copies of a row share one mean."""
     buckets = bucket_count(docs)
     weights = ratio_weights(docs, trusted, buckets)
-    return (
-        _in_buckets(_ngrams(docs), buckets)
-        .join(F.broadcast(weights) if buckets <= BROADCAST_BUCKETS else weights, "bucket")
-        .groupBy("doc_id", "text_hash").agg(F.avg("weight").alias("ratio"))
-    )
+    ngrams = _in_buckets(_ngrams(docs), buckets)
+    if buckets <= BROADCAST_BUCKETS:
+        weighted = (
+            ngrams.withColumn("span", F.expr(f"bucket div {SPAN}")).join(F.broadcast(in_spans(weights)), "span")
+            .withColumn("weight", F.expr(f"get(weights, cast(bucket % {SPAN} AS int))"))
+        )
+    else:
+        weighted = ngrams.join(weights, "bucket")
+    return weighted.groupBy("doc_id", "text_hash").agg(F.avg("weight").alias("ratio"))
 
 
 def score_documents(docs: DataFrame, trusted: DataFrame) -> DataFrame:

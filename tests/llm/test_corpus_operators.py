@@ -218,6 +218,33 @@ def test_junk_that_only_the_ratio_rejects(spark, monkeypatch, broadcast):
     assert {r.doc_id for r in got if not r.kept} == set(range(0, 400, 20))
 
 
+def test_ratios_of_many_buckets_are_sent_in_spans(spark, monkeypatch):
+    """Most of the buckets stay unused; the n-grams themselves are not shuffled."""
+    monkeypatch.setattr(quality_rules, "BUCKETS", 1 << 22)
+    table = spark.createDataFrame([(i, sentence(i % 7, 60 + i)) for i in range(40)], "doc_id long, text string")
+    trusted = table.where("doc_id % 3 = 0").select("doc_id")
+    sent = quality_rules.mean_ratios(table, trusted)
+    assert "SortMergeJoin" not in sent._jdf.queryExecution().executedPlan().toString()
+    monkeypatch.setattr(quality_rules, "BROADCAST_BUCKETS", 0)
+    shuffled = {r.doc_id: r.ratio for r in quality_rules.mean_ratios(table, trusted).collect()}
+    assert {r.doc_id: r.ratio for r in sent.collect()} == pytest.approx(shuffled, abs=1e-6) and len(set(shuffled.values())) > 7
+
+
+def test_texts_in_many_parts_are_counted_by_few_tasks(spark):
+    """Each task sends on a count for nearly every bucket, so their number must not follow the parts of the table."""
+    parts = 8 * spark.sparkContext.defaultParallelism
+    table = spark.createDataFrame([(i, sentence(i, 60)) for i in range(2 * parts)], "doc_id long, text string").repartition(parts).checkpoint()
+    trusted = spark.range(5).withColumnRenamed("id", "doc_id")
+    spark.sparkContext.setJobGroup("counting", "n-gram counts")
+    try:
+        quality_rules.ratio_weights(table, trusted, 1 << 14)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(i) for job in tracker.getJobIdsForGroup("counting") for i in tracker.getJobInfo(job).stageIds]
+    assert stages and max(x.numTasks for x in stages if x) < parts
+
+
 def test_licence_texts_and_notices(spark, docs, empty):
     british = "Copyright (c) 2020 A. Writer\n\n" + MIT.replace(" ", "  ").replace("sublicense", "sublicence").lower()
     rows = [(1, british), (2, "Some words.\nReleased under the MIT Licence\nmore"), (3, None), (4, "nothing")]
