@@ -33,10 +33,10 @@ TEXT_PER_BUCKET = 512
 #: Buckets whose texts, some 256 MB, one task counts.  A task sends on one row for each bucket that it
 #: meets, so few large tasks shuffle far less than many small ones.
 BUCKETS_PER_TASK = 1 << 19
-#: Neighbouring buckets whose ratios travel as one array, at four bytes each.
+#: Neighbouring buckets whose ratios travel as one array, at eight bytes each.
 SPAN = 1 << 12
-#: Ratios of up to so many buckets, half a gigabyte, are sent to every executor; more are joined by a shuffle.
-BROADCAST_BUCKETS = 1 << 27
+#: Ratios of up to so many buckets, just under a gigabyte, are sent to every executor; more are joined by a shuffle.
+BROADCAST_BUCKETS = 120_000_000
 #: Up to so many trusted ids, some 100 MB, are sent to every executor; more are joined by a shuffle.
 SENT_IDS = 4_000_000
 #: Lowest mean log ratio of a document that is kept.
@@ -97,28 +97,29 @@ def text_statistics(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     )
 
 
-def _ngrams(docs: DataFrame, *others: str) -> DataFrame:
-    """(doc_id, text_hash, ngrams, others): the hashes of a document's words and pairs of neighbouring words."""
-    hashes = F.transform(words_of(F.col("text")), lambda x: F.xxhash64(x))
-    return (
-        docs.select("doc_id", whole_text().alias("text"), *others)
-        .select("doc_id", F.xxhash64("text").alias("text_hash"), F.array(hashes).alias("hashes"), *others)
-        .withColumn("ngrams", F.expr("""
-            transform(hashes, h -> concat(h, transform(slice(h, 1, greatest(size(h) - 1, 0)), (x, i) -> xxhash64(x, get(h, i + 1)))))[0]"""))
-        .drop("hashes")
-    )
-
-
 def bucket_count(docs: DataFrame) -> int:
     """The number of buckets; it grows with the texts."""
     size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
     return max(BUCKETS, size // TEXT_PER_BUCKET)
 
 
-def _in_buckets(ngrams: DataFrame, buckets: int) -> DataFrame:
-    """A row for every n-gram, with its bucket."""
-    kept = [x for x in ngrams.columns if x != "ngrams"]
-    return ngrams.select(*kept, F.explode("ngrams").alias("ngram")).select(*kept, F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+def _in_buckets(docs: DataFrame, buckets: int, *others: str) -> DataFrame:
+    """(doc_id, text_hash, others, bucket): a row for every word and every pair of neighbouring words.
+
+    Words become rows before they are hashed, which is faster than hashing inside arrays.
+    """
+    kept = ["doc_id", "text_hash", *others]
+    return (
+        docs.select("doc_id", whole_text().alias("text"), *others)
+        .select("doc_id", F.xxhash64("text").alias("text_hash"), *others, words_of(F.col("text")).alias("words"))
+        .select(*kept, "words", F.posexplode("words").alias("at", "word"))
+        .select(*kept, F.explode(F.array(
+            F.xxhash64("word"),
+            F.expr("if(at + 1 < size(words), xxhash64(xxhash64(word), xxhash64(get(words, at + 1))), null)"),
+        )).alias("ngram"))
+        .where("ngram IS NOT NULL")
+        .select(*kept, F.pmod("ngram", F.lit(buckets)).alias("bucket"))
+    )
 
 
 def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFrame:
@@ -135,7 +136,7 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFram
     marked = docs.select("doc_id", "text").join(F.broadcast(chosen) if small else chosen, "doc_id", "left")
     tasks = max(docs.sparkSession.sparkContext.defaultParallelism, buckets // BUCKETS_PER_TASK)
     counts = (
-        _in_buckets(_ngrams(marked.coalesce(tasks), "is_trusted"), buckets).drop("doc_id", "text_hash")
+        _in_buckets(marked.coalesce(tasks), buckets, "is_trusted")
         .groupBy("bucket")
         .agg(F.count(F.lit(1)).alias("corpus"), F.count("is_trusted").alias("target"))
         .checkpoint()
@@ -148,12 +149,12 @@ def ratio_weights(docs: DataFrame, trusted: DataFrame, buckets: int) -> DataFram
 
 def in_spans(weights: DataFrame) -> DataFrame:
     """(span, weights): the weights of SPAN neighbouring buckets by their place, zero for buckets without one."""
-    placed = F.struct(F.expr(f"cast(bucket % {SPAN} AS int) AS at"), F.col("weight").cast("float").alias("weight"))
+    placed = F.struct(F.expr(f"cast(bucket % {SPAN} AS int) AS at"), "weight")
     return (
         weights.groupBy(F.expr(f"bucket div {SPAN}").alias("span")).agg(F.sort_array(F.collect_list(placed)).alias("used"))
         .select("span", F.expr("""
             flatten(transform(used, (x, i) ->
-                concat(array_repeat(0F, x.at - coalesce(get(used, i - 1).at, -1) - 1), array(x.weight)))) AS weights"""))
+                concat(array_repeat(0D, x.at - coalesce(get(used, i - 1).at, -1) - 1), array(x.weight)))) AS weights"""))
     )
 
 
@@ -161,7 +162,7 @@ def mean_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """(doc_id, text_hash, ratio) of every different document with words; copies of a row share one mean."""
     buckets = bucket_count(docs)
     weights = ratio_weights(docs, trusted, buckets)
-    ngrams = _in_buckets(_ngrams(docs), buckets)
+    ngrams = _in_buckets(docs, buckets)
     if buckets <= BROADCAST_BUCKETS:
         weighted = (
             ngrams.withColumn("span", F.expr(f"bucket div {SPAN}")).join(F.broadcast(in_spans(weights)), "span")

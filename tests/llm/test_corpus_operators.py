@@ -227,7 +227,7 @@ def test_ratios_of_many_buckets_are_sent_in_spans(spark, monkeypatch):
     assert "SortMergeJoin" not in sent._jdf.queryExecution().executedPlan().toString()
     monkeypatch.setattr(quality_rules, "BROADCAST_BUCKETS", 0)
     shuffled = {r.doc_id: r.ratio for r in quality_rules.mean_ratios(table, trusted).collect()}
-    assert {r.doc_id: r.ratio for r in sent.collect()} == pytest.approx(shuffled, abs=1e-6) and len(set(shuffled.values())) > 7
+    assert {r.doc_id: r.ratio for r in sent.collect()} == pytest.approx(shuffled, abs=1e-12) and len(set(shuffled.values())) > 7
 
 
 def test_texts_in_many_parts_are_counted_by_few_tasks(spark):
